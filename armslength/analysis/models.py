@@ -47,7 +47,7 @@ _TRAIT_COLUMNS = (
     "annual_income",
     "prior_delinquency",
 )
-_PREDICTION_TOLERANCE = 1e-3
+_PREDICTION_TOLERANCE = 1e-2
 
 
 def trait_terms() -> dict[str, Column]:

@@ -47,11 +47,14 @@ class LogisticFit:
             return
         self._loss, self._step = loss, covariance @ gradient
         self.coefficients = self.coefficients + self._step
-        self.std_errors = np.sqrt(np.diag(covariance))
-        # Steps are measured against the standard errors too, or a term of huge scale would seem
-        # settled from the start.
-        settled = np.abs(self._step) <= tolerance * np.minimum(1.0, 1e3 * self.std_errors)
-        self.finished = self.converged = bool(settled.all())
+        # A small step alone proves nothing: while an outlier's weight is still fading, steps are
+        # tiny but the standard errors keep growing.
+        earlier, self.std_errors = self.std_errors, np.sqrt(np.diag(covariance))
+        self.finished = self.converged = (
+            earlier is not None
+            and np.allclose(self.std_errors, earlier, rtol=tolerance, atol=0)
+            and np.allclose(self._step, 0, atol=tolerance)
+        )
 
 
 def fit_logistic(
@@ -63,12 +66,13 @@ def fit_logistic(
     fold: Column | None = None,
     folds: int = 1,
     ridge: float = 0.0,
-    tolerance: float = 1e-8,
+    tolerance: float = 1e-5,
 ) -> list[LogisticFit]:
     """Model the log-odds of the 0/1 ``label`` as a weighted sum of the non-null ``terms``.
 
     Returns ``folds`` models, of which model k never sees the rows whose ``fold`` is k. Rows with a
-    null label are left out. Each scan brings back only one gradient and one matrix per model.
+    null label are left out. Each scan brings back only one gradient and one matrix per model. The
+    error that remains is about the square of ``tolerance``.
     """
     design = materialize(
         df.where(label.isNotNull()).select(

@@ -64,7 +64,7 @@ def approx_arm_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _every_result(spark: SparkSession, data_dir: str) -> DataFrame:
-    main = inputs.metrics(spark, data_dir).withColumn("experiment", F.lit("main"))
-    archive = inputs.archive_metrics(spark, data_dir)
+    main = analyze(inputs.metrics(spark, data_dir)).withColumn("experiment", F.lit("main"))
+    archive = analyze(inputs.archive_metrics(spark, data_dir), inputs.PER_EXPERIMENT)
     named = archive.withColumn("experiment", F.col("experiment_id").cast("string"))
-    return analyze(main.unionByName(named.drop("experiment_id")), ["experiment"])
+    return main.unionByName(named.drop("experiment_id"))

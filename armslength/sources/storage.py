@@ -52,6 +52,10 @@ class VersionedFolder:
     spark: SparkSession
     path: str
 
+    def __post_init__(self) -> None:
+        if set(self.path) & set("*?[]{}\\"):
+            raise ValueError(f"Spark would read {self.path!r} as a pattern, not as a folder.")
+
     def versions(self) -> dict[int, str]:
         """The folder of each complete version, in rising order."""
         complete: dict[int, str] = {}

@@ -25,6 +25,7 @@ STAGE_COUNTS = Relation("raw", "stage_counts")
 STAGING = Relation("staging", "experiment_events", "view")
 INTERMEDIATE = Relation("intermediate", "borrower_metrics", "view")
 RESULT = Relation("marts", "experiment_results")
+TEST_OUTCOMES = Relation("audit", "data_tests")
 KEPT = Relation("audit", "staged_events")
 QUARANTINE = Relation("audit", "quarantined_events")
 DASHBOARD = Relation("reports", "dashboard_extract")
@@ -113,12 +114,12 @@ def check_layers(warehouse: Warehouse) -> DataFrame:
     return staging.unionByName(raw)
 
 
-def require_clean_staging(warehouse: Warehouse) -> None:
-    """Raise ``DataQualityError`` if the staging view fails a data test."""
-    failed = quality.run_data_tests(warehouse.read(STAGING)).where("NOT passed").collect()
+def require_passed(outcomes: DataFrame) -> None:
+    """Raise ``DataQualityError`` if any of these data tests failed."""
+    failed = outcomes.where("NOT passed").collect()
     if failed:
         summary = ", ".join(f"{test.test_name} ({test.failures})" for test in failed)
-        raise DataQualityError(f"Staging failed its data tests: {summary}")
+        raise DataQualityError(f"Failed data tests: {summary}")
 
 
 def publish_quarantine(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
@@ -154,7 +155,7 @@ def run_experiment(
     """Go from loan files to the stored result and its reports. A failed data test stops the run."""
     land_loan_files(warehouse, loan_files)
     publish_views(warehouse, prepare_raw(warehouse, seed))
-    require_clean_staging(warehouse)
+    require_passed(quality.run_data_tests(warehouse.read(STAGING)))
     result = publish_result(warehouse)
     publish_reports(warehouse)
     return result
