@@ -73,7 +73,7 @@ def covariate_balance(staged: DataFrame) -> DataFrame:
 
 
 def arm_conflicts(archive: DataFrame) -> DataFrame:
-    """Borrowers recorded in both arms of one experiment, and the arm that staging leaves them in."""
+    """Borrowers recorded in both arms of one experiment, and the arm staging leaves them in."""
     key = ["borrower_id", "experiment_id"]
     labelled = archive.where("borrower_id IS NOT NULL").withColumn(
         "experiment_group", normalize_label(F.col("experiment_group"))

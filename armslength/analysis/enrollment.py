@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from armslength.functions.lending import SEVERE_DAYS
 from armslength.functions.parsing import normalize_label
-from armslength.operators.skew import LANE, HotKeys
+from armslength.operators.skew import LANE, HotKeys, join_lookup
 from armslength.spec import OUTREACH
 
 ENROLLMENT = ("experiment_id", "borrower_id", "experiment_group", "assigned_at", "window_end")
@@ -27,22 +27,22 @@ def first_assignments(assignments: DataFrame, experiments: DataFrame) -> DataFra
     control_at, treatment_at = F.col("control_at"), F.col("treatment_at")
     assigned_at = F.least(control_at, treatment_at)
     arm = F.when(control_at == assigned_at, OUTREACH.control).otherwise(OUTREACH.treatment)
-    return (
+    earliest = (
         assignments.where(F.col("borrower_id").isNotNull() & label.isin(*OUTREACH.arms))
         .groupBy("borrower_id", "experiment_id")
         .agg(
             F.min(F.when(label == OUTREACH.control, F.col("assigned_at"))).alias("control_at"),
             F.min(F.when(label == OUTREACH.treatment, F.col("assigned_at"))).alias("treatment_at"),
         )
-        .join(experiments.select("experiment_id", "window_days"), "experiment_id")
-        .select(
-            "experiment_id",
-            "borrower_id",
-            arm.alias("experiment_group"),
-            assigned_at.alias("assigned_at"),
-            (assigned_at + F.make_dt_interval("window_days")).alias("window_end"),
-            (control_at.isNotNull() & treatment_at.isNotNull()).alias("switched"),
-        )
+    )
+    windows = experiments.select("experiment_id", "window_days")
+    return join_lookup(earliest, windows, ["experiment_id"]).select(
+        "experiment_id",
+        "borrower_id",
+        arm.alias("experiment_group"),
+        assigned_at.alias("assigned_at"),
+        (assigned_at + F.make_dt_interval("window_days")).alias("window_end"),
+        (control_at.isNotNull() & treatment_at.isNotNull()).alias("switched"),
     )
 
 
@@ -97,8 +97,8 @@ def payment_outcomes(enrollments: DataFrame, payments: DataFrame) -> DataFrame:
     earlier = F.expr(
         f"paid_at >= assigned_at - make_dt_interval({HISTORY_DAYS}) AND paid_at < assigned_at"
     )
-    prior_amount = F.sum(F.when(earlier, F.col("amount")).otherwise(0.0))
-    return summarize_activity(enrollments, payments, **payment_measures(), prior_amount=prior_amount)
+    prior = F.sum(F.when(earlier, F.col("amount")).otherwise(0.0))
+    return summarize_activity(enrollments, payments, **payment_measures(), prior_amount=prior)
 
 
 def window_outcomes(enrollments: DataFrame, payments: DataFrame, arrears: DataFrame) -> DataFrame:

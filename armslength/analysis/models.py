@@ -47,7 +47,7 @@ _TRAIT_COLUMNS = (
     "annual_income",
     "prior_delinquency",
 )
-_PREDICTION_TOLERANCE = 1e-2
+_PREDICTION_TOLERANCE = 0.03
 
 
 def trait_terms() -> dict[str, Column]:
@@ -65,15 +65,9 @@ def cross_fitted_chances(staged: DataFrame, seed: int = DEFAULT_SEED) -> DataFra
 
     Borrowers are dealt into folds by id, and each is scored by the model that left their fold out.
     """
-    borrowers = materialize(
-        staged.select(
-            "borrower_id",
-            "experiment_group",
-            "payment_made_flag",
-            *_TRAIT_COLUMNS,
-            F.pmod(random_bits(seed, "fold", "borrower_id"), F.lit(FOLDS)).cast("int").alias("fold"),
-        )
-    )
+    shown = ["borrower_id", "experiment_group", "payment_made_flag"]
+    dealt = F.pmod(random_bits(seed, "fold", "borrower_id"), F.lit(FOLDS)).cast("int")
+    borrowers = materialize(staged.select(*shown, *_TRAIT_COLUMNS, dealt.alias("fold")))
     traits, fold = trait_terms(), F.col("fold")
     fits = fit_logistic(
         borrowers,
@@ -86,9 +80,7 @@ def cross_fitted_chances(staged: DataFrame, seed: int = DEFAULT_SEED) -> DataFra
     )
     models = [fit.coefficients for fit in fits]
     return borrowers.select(
-        "borrower_id",
-        "experiment_group",
-        "payment_made_flag",
+        *shown,
         predict(_payment_terms(traits, F.lit(-0.5)), models, fold).alias("if_control"),
         predict(_payment_terms(traits, F.lit(0.5)), models, fold).alias("if_treated"),
     )

@@ -17,7 +17,7 @@ ATTRIBUTION_LOOKBACK = timedelta(hours=168)
 
 def contact_history(enrollments: DataFrame, messages: DataFrame, payments: DataFrame) -> DataFrame:
     """For each enrollment, how far its own experiment's messages got within the window."""
-    sent = messages.where("experiment_id IS NOT NULL").withColumnRenamed("experiment_id", "sent_for")
+    sent = messages.withColumnRenamed("experiment_id", "sent_for").where("sent_for IS NOT NULL")
     own = (F.col("sent_for") == F.col("experiment_id")) & in_window("sent_at")
     delivered = own & F.col("delivered")
     opened = delivered & (F.col("opened_at") >= F.col("sent_at")) & in_window("opened_at")

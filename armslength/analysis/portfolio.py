@@ -62,8 +62,8 @@ def win_probability(metrics: DataFrame) -> DataFrame:
     Each arm's Beta posterior, from a flat prior, is laid on a fine grid around its own mean. One
     sweep over both grids in order integrates them, with no random draws.
     """
-    paid = F.col("payment_made_flag")
-    counts = per_arm(metrics, ["experiment_id"], yes=F.count_if(paid == 1), no=F.count_if(paid == 0))
+    paid = F.col("payment_made_flag") == 1
+    counts = per_arm(metrics, ["experiment_id"], yes=F.count_if(paid), no=F.count_if(~paid))
     points = (
         counts.fillna(0)
         .selectExpr(
@@ -121,7 +121,7 @@ def shrink_lifts(staged: DataFrame) -> DataFrame:
 
 
 def borrower_sketches(archive: DataFrame) -> DataFrame:
-    """One HyperLogLog ``sketch`` of borrower ids per experiment, of about 8 KB at most.
+    """One HyperLogLog ``sketch`` of borrower ids per experiment, of 16 KB at most.
 
     Ids are hashed first because the sketch would skip an empty text.
     """

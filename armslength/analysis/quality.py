@@ -40,9 +40,9 @@ def coercion_audit(loans: DataFrame) -> DataFrame:
 
     Equal texts are counted first, so each distinct text is parsed only once.
     """
-    text, n = F.col("text"), F.col("n")
+    field, text, n = F.col("column_name"), F.col("text"), F.col("n")
     number = F.coalesce(
-        *[F.when(F.col("column_name") == name, parse(text)) for name, parse in NUMBER_PARSERS.items()]
+        *[F.when(field == name, parse(text)) for name, parse in NUMBER_PARSERS.items()]
     )
     rejected = text.isNotNull() & F.isnull("number")
     audit = (

@@ -20,7 +20,7 @@ def mean_test(metrics: DataFrame) -> DataFrame:
     caps = caps.selectExpr("experiment_id", "explode(array(NULL, effective_recovery)) AS cap")
     amount = F.least("effective_recovery", "cap")
     arms = per_arm(
-        join_lookup(amounts, caps, ["experiment_id"]),
+        join_lookup(amounts, materialize(caps), ["experiment_id"]),
         ["experiment_id", "cap"],
         n=F.count("*"),
         mean=F.avg(amount),
@@ -90,7 +90,8 @@ def quantile_effects(metrics: DataFrame) -> DataFrame:
     """Each arm's exact percentiles 1 to 99, and treatment's shift at each."""
     percents = range(1, 100)
     amounts = metrics.select("experiment_group", F.col("effective_recovery").alias("value"))
-    arms = side_by_side(exact_percentiles(amounts, ["experiment_group"], "value", percents), ["pct"])
+    percentiles = exact_percentiles(amounts, ["experiment_group"], "value", percents)
+    arms = side_by_side(percentiles, ["pct"])
     return with_every(arms, pct=percents).withColumn("difference", gap("value"))
 
 
@@ -101,18 +102,18 @@ def history_adjusted(amounts: DataFrame) -> DataFrame:
     Deng, Xu, Kohavi and Walker, 2013) narrows the error without biasing the estimate.
     """
     y, x = F.col("recovery_amount"), F.col("prior_amount")
-    moments = {"theta": F.coalesce(F.try_divide(F.covar_samp(x, y), sample_variance(x)), F.lit(0.0))}
+    theta = F.coalesce(F.try_divide(F.covar_samp(x, y), sample_variance(x)), F.lit(0.0))
+    moments = {"theta": theta}
     for side, arm in (("ctrl", "control"), ("trt", "treatment")):
         own_y, own_x = (F.when(F.col("experiment_group") == arm, value) for value in (y, x))
-        var_y, covariance = sample_variance(own_y), F.covar_samp(own_x, own_y)
+        var_y, var_x = sample_variance(own_y), sample_variance(own_x)
+        covariance = F.covar_samp(own_x, own_y)
         moments |= {
             f"n_{side}": F.count(own_y),
             f"raw_{side}": F.avg(own_y),
             f"raw_var_{side}": var_y,
-            f"adjusted_{side}": F.avg(own_y) - moments["theta"] * F.avg(own_x),
-            f"adjusted_var_{side}": residual_variance(
-                var_y, sample_variance(own_x), covariance, moments["theta"]
-            ),
+            f"adjusted_{side}": F.avg(own_y) - theta * F.avg(own_x),
+            f"adjusted_var_{side}": residual_variance(var_y, var_x, covariance, theta),
         }
     return (
         amounts.groupBy("experiment_id")

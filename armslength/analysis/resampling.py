@@ -105,7 +105,8 @@ def aa_calibration(staged: DataFrame, splits: int = 200, seed: int = DEFAULT_SEE
         .groupBy("draw", coins.alias("coins"))
         .agg(F.count("*").alias("n"), F.sum("payment_made_flag").alias("payers"))
         .withColumn("coin", F.expr(f"explode(sequence(0, {_COINS_PER_DRAW - 1}))"))
-        .selectExpr("*", f"{_COINS_PER_DRAW} * draw + coin + 1 AS split_no", "getbit(coins, coin) b")
+        .withColumn("split_no", F.expr(f"{_COINS_PER_DRAW} * draw + coin + 1"))
+        .withColumn("b", F.getbit("coins", "coin"))
         .where(F.col("split_no") <= splits)
         .groupBy("split_no")
         .agg(

@@ -9,7 +9,7 @@ from armslength.analysis.staging import SEGMENT_COLUMNS
 from armslength.functions import inference
 from armslength.functions.parsing import parse_month
 from armslength.operators.arms import gap, observed_rates, per_arm, side_by_side, z_test
-from armslength.operators.ranking import row_numbers
+from armslength.operators.ranking import with_tile
 from armslength.operators.reshape import stack, with_every
 from armslength.sources.storage import materialize
 
@@ -123,18 +123,16 @@ def gain_curve(staged: DataFrame, rankings: Sequence[str] = RANKINGS) -> DataFra
     known = staged.where("payment_made_flag IS NOT NULL")
     known = materialize(known.select("borrower_id", *_OUTCOME, *rankings))
     rows = stack(known, rankings, ["borrower_id", *_OUTCOME], "ranked_by", "value", "double")
-    # The top t tenths end at place ceil(t * n / 10); this is the first t that covers a place.
-    tenth = F.expr("int(10 * (place - 1) DIV group_size) + 1").alias("tenth")
     key = ["ranked_by", "tenths"]
     tops = (
-        row_numbers(rows, ["ranked_by"], [F.desc("value"), "borrower_id"])
-        .groupBy("ranked_by", "experiment_group", tenth)
+        with_tile(rows, ["ranked_by"], -F.col("value"), "borrower_id", tiles=10)
+        .groupBy("ranked_by", "experiment_group", "tile")
         .agg(
             F.count("*").alias("n"),
             F.sum("payment_made_flag").alias("payers"),
             F.min("value").alias("lowest"),
         )
-        .withColumn("tenths", F.expr("explode(sequence(tenth, 10))"))
+        .withColumn("tenths", F.expr("explode(sequence(tile, 10))"))
         .groupBy(*key, "experiment_group")
         .agg(
             F.sum("n").alias("n"),

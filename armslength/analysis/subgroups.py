@@ -74,8 +74,8 @@ def responder_subgroups(staged: DataFrame, depth: int = 3, seed: int = DEFAULT_S
         )
     )
     rules = _grow(borrowers.where("NOT held_out"), depth)
-    labels = F.lit([str(rule) for rule in rules])
-    halves = observed_rates(borrowers.withColumn("rule", labels[_leaf(rules)]), ["held_out", "rule"])
+    own_rule = F.lit([str(rule) for rule in rules])[_leaf(rules)]
+    halves = observed_rates(borrowers.withColumn("rule", own_rule), ["held_out", "rule"])
     halves = _against_rest(halves.fillna(0, list(_COUNTS)), Window.partitionBy("held_out"))
 
     found = halves.where("NOT held_out").selectExpr(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from armslength.functions.randomness import fingerprint, uniform
 from armslength.operators.arms import gap, mean_std_error, per_arm
 from armslength.operators.skew import join_lookup
+from armslength.sources.storage import materialize, temporary_steps
 from armslength.spec import DEFAULT_SEED, OUTREACH, ExperimentSpec
 
 DRAWS_PER_PASS = 20
@@ -52,7 +53,7 @@ def assign_arms(
         .where("(_seats > 0 OR _below = 0) AND _seats <= _rows")
         .select("_stratum", "stratum_size", "_seats", F.col("_band").alias("_cut"))
     )
-    placed = join_lookup(drawn, cuts, ["_stratum"])
+    placed = join_lookup(drawn, materialize(cuts), ["_stratum"])
     seated = F.row_number().over(stratum.orderBy(ticket, *key)) <= F.col("_seats")
     clear = placed.where("_band != _cut").withColumn("_control", F.expr("_band < _cut"))
     close = placed.where("_band = _cut").withColumn("_control", seated)
@@ -68,6 +69,7 @@ class BalancedDraw(NamedTuple):
     balanced: bool
 
 
+@temporary_steps()
 def find_balanced_draw(
     df: DataFrame,
     key: Sequence[str],

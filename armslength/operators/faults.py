@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from armslength.operators.sampling import sample_keys
 from armslength.operators.skew import join_lookup
+from armslength.sources.storage import materialize
 
 COPY_NO = "copy_no"
 
@@ -39,4 +40,5 @@ def overwrite_field(
 
 
 def _with_picks(df: DataFrame, key: Sequence[str], count: int, seed: int) -> DataFrame:
-    return join_lookup(df, sample_keys(df, key, count, seed), key, "left")
+    picks = materialize(sample_keys(df, key, count, seed))
+    return join_lookup(df, picks, key, "left", max_rows=count)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armslength.functions import kernels
-from armslength.sources.storage import materialize
+from armslength.sources.storage import materialize, temporary_steps
 
 MAX_SCANS = 60
 _SINGULAR = 1e-12
@@ -57,6 +57,7 @@ class LogisticFit:
         )
 
 
+@temporary_steps()
 def fit_logistic(
     df: DataFrame,
     terms: Mapping[str, Column],

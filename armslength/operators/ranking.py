@@ -10,10 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from armslength.functions.randomness import fingerprint
 from armslength.operators.reshape import array_of
 from armslength.operators.skew import join_lookup
 from armslength.sources.storage import materialize
 
+_TIE = ("_group", "_value")
+
 
 def row_numbers(df: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add each row's ``place`` in its group, from 1, and the ``group_size``.
@@ -32,7 +35,7 @@ def row_numbers(df: DataFrame, by: Sequence[str], order: Sequence[Column | str])
         )
     )
     place = F.col("_serial") + F.col("_shift")
-    shifted = join_lookup(sliced, starts, ["_slice"])
+    shifted = join_lookup(sliced, materialize(starts), ["_slice"])
     return shifted.select(*df.columns, place.alias("place"), "group_size")
 
 
@@ -80,14 +83,47 @@ def exact_percentiles(
     df: DataFrame, by: Sequence[str], value: str, percents: Sequence[int]
 ) -> DataFrame:
     """For each group and ``pct``, the k-th smallest non-null ``value``, k = ceil(pct * n / 100)."""
-    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("n"))
+    ends = _tile_ends(df.where(F.col(value).isNotNull()), by, value, 100)
+    wanted = F.array_contains(array_of(percents), F.col("tile"))
+    return ends.where(wanted).select(*by, value, F.col("tile").alias("pct"))
+
+
+def with_tile(
+    df: DataFrame, by: Sequence[str], value: Column, tie_break: str, tiles: int
+) -> DataFrame:
+    """Add each row's ``tile`` by non-null ``value``; tile t ends at place ceil(t * n / tiles).
+
+    The tile ends are found on counts per value. A row's value then tells its tile, unless the rows
+    with that value lie on both sides of an end. Only those are sorted. ``df`` should be stored.
+    """
+    valued = df.withColumns({"_group": fingerprint(F.lit(0), *by), "_value": value})
+    ends = materialize(_tile_ends(valued, ["_group"], "_value", tiles))
+    limits = ends.groupBy("_group").agg(
+        *[F.expr(f"max(_value) FILTER (WHERE tile = {t}) AS _end{t}") for t in range(1, tiles + 1)]
+    )
+    placed = join_lookup(valued, limits, ["_group"])
+    passed = F.expr(" + ".join(["1", *[f"int(_value > _end{t})" for t in range(1, tiles)]]))
+    on_an_end = F.expr(" OR ".join(["false", *[f"_value = _end{t}" for t in range(1, tiles)]]))
+
+    tied = row_numbers(placed.where(on_an_end).select(valued.columns), _TIE, [tie_break])
+    offsets = ends.selectExpr(*_TIE, "n_upto - n AS _before", "n_total AS _total").distinct()
+    by_place = F.expr(f"int({tiles} * (_before + place - 1) DIV _total) + 1")
+    return (
+        placed.where(~on_an_end)
+        .select(*df.columns, passed.alias("tile"))
+        .unionByName(join_lookup(tied, offsets, _TIE).select(*df.columns, by_place.alias("tile")))
+    )
+
+
+def _tile_ends(df: DataFrame, by: Sequence[str], value: str, tiles: int) -> DataFrame:
+    """The last ``value`` of each ``tile``, with that value's count and its running totals."""
+    counts = df.groupBy(*by, value).agg(F.count("*").alias("n"))
     return (
         running_totals(counts, by, [value], ["n"])
-        .withColumn("_low", F.expr("100 * (n_upto - n) DIV n_total + 1"))
-        .withColumn("_high", F.expr("100 * n_upto DIV n_total"))
-        .where("_low <= _high")
-        .select(*by, value, F.expr("explode(sequence(int(_low), int(_high)))").alias("pct"))
-        .where(F.array_contains(array_of(percents), F.col("pct")))
+        .withColumn("_first", F.expr(f"int({tiles} * (n_upto - n) DIV n_total) + 1"))
+        .withColumn("_last", F.expr(f"int({tiles} * n_upto DIV n_total)"))
+        .where("_first <= _last")
+        .withColumn("tile", F.explode(F.sequence("_first", "_last")))
     )
 
 

@@ -62,5 +62,5 @@ def sample_rows(df: DataFrame, sizes_by_seed: Mapping[int, int]) -> DataFrame:
     ]
     picks = reduce(DataFrame.unionByName, samples)
     picks = materialize(picks.select("seed", F.struct("high", "low").alias("_content")))
-    drawn = join_lookup(labelled, picks, ["_content"], "left_semi").distinct()
-    return picks.join(drawn, "_content").select("seed", *df.columns)
+    drawn = join_lookup(labelled, picks, ["_content"], "left_semi", sum(sizes_by_seed.values()))
+    return picks.join(drawn.distinct(), "_content").select("seed", *df.columns)

@@ -7,8 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from armslength.sources.storage import materialize
-
 ROWS_PER_LANE = 20_000
 BROADCAST_ROWS = 200_000
 LANE = "_lane"
@@ -98,10 +96,16 @@ def salted_join(
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    max_rows: int | None = None,
 ) -> DataFrame:
-    """Join to a narrow table that is usually small: broadcast it if it is, and salt if not."""
-    stored = materialize(lookup)
-    if stored.count() <= BROADCAST_ROWS:
-        return facts.join(F.broadcast(stored), list(keys), how)
-    return salted_join(facts, stored, keys, how)
+    """Join to a narrow table that is usually small: broadcast it if it is, and salt if not.
+
+    ``lookup`` is counted unless ``max_rows`` is known to bound it, so it should be stored.
+    """
+    if (lookup.count() if max_rows is None else max_rows) <= BROADCAST_ROWS:
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(facts, lookup, keys, how)

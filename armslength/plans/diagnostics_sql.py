@@ -4,7 +4,8 @@ from armslength.plans.inputs_sql import ARCHIVE_METRICS, CONTROL, LABEL, STAGED,
 
 SAMPLE_RATIO_CHECK = f"""
     SELECT * EXCLUDE (n), n_ctrl / n AS observed_share,
-        pow(n_ctrl - n * control_share, 2) / (n * control_share * (1 - control_share)) AS chi_square,
+        pow(n_ctrl - n * control_share, 2) / (n * control_share * (1 - control_share))
+            AS chi_square,
         chi_square > 10.828 AS mismatch
     FROM (
         SELECT experiment_id, count(*) {CONTROL} AS n_ctrl, count(*) {TREATED} AS n_trt,
@@ -46,7 +47,8 @@ EXPERIMENT_OVERLAP = f"""
             / nullif(CAST(cc + ct AS DOUBLE) * (tc + tt) * (cc + tc) * (ct + tt), 0) AS chi_square,
         coalesce(chi_square > 10.828, false) AS entangled
     FROM (
-        SELECT a.experiment_id AS experiment_a, b.experiment_id AS experiment_b, count(*) AS n_shared,
+        SELECT a.experiment_id AS experiment_a, b.experiment_id AS experiment_b,
+            count(*) AS n_shared,
             count(*) FILTER (a.arm || b.arm = 'cc') AS cc,
             count(*) FILTER (a.arm || b.arm = 'ct') AS ct,
             count(*) FILTER (a.arm || b.arm = 'tc') AS tc,

@@ -175,8 +175,7 @@ ENROLLMENTS = f"""
     FROM (SELECT *, {LABEL} AS arm FROM assignments) JOIN experiments USING (experiment_id)
     WHERE borrower_id IS NOT NULL AND arm IN ({TWO_ARMS})
     WINDOW everything AS (PARTITION BY experiment_id, borrower_id)
-    QUALIFY row_number() OVER (PARTITION BY experiment_id, borrower_id ORDER BY assigned_at, arm) = 1
-"""
+    QUALIFY row_number() OVER (everything ORDER BY assigned_at, arm) = 1"""
 
 COUNTED_PAYMENTS = f"""
     SELECT * FROM ({ENROLLMENTS}) JOIN (SELECT DISTINCT * FROM payments) USING (borrower_id)

@@ -15,7 +15,7 @@ def scorecard_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_treatment_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate treatment's effect on the odds of paying, with score, balance and risk held fixed."""
+    """Estimate treatment's effect on the odds of paying, at equal score, balance and risk."""
     return models.treatment_odds(inputs.staged(spark, data_dir))
 
 

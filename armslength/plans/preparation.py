@@ -1,7 +1,6 @@
 """Queries that set an experiment up: ingest, cohort, arms, scores, draws and planted faults."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from armslength import workflow
 from armslength.analysis import preparation

@@ -24,7 +24,8 @@ STAGE_COUNTS = f"""
     SELECT unnest(['loaded', 'cohort', 'final']) AS stage,
         unnest([loaded, cohort, cohort + least(cohort, 40)]) AS n
     FROM (
-        SELECT count(*) AS loaded, count(*) FILTER ({IS_LATE}) AS cohort FROM ({LOAN_FILE_INGEST}))"""
+        SELECT count(*) AS loaded, count(*) FILTER ({IS_LATE}) AS cohort
+        FROM ({LOAN_FILE_INGEST}))"""
 
 LATE_COHORT = f"""
     SELECT * REPLACE (coalesce(recoveries, 0) AS recoveries),

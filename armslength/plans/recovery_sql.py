@@ -10,8 +10,8 @@ RECOVERY_MEAN_TEST = f"""
         FROM borrowers GROUP BY experiment_id)
     SELECT experiment_id, version, cap, avg(y) {CONTROL} AS mean_ctrl, avg(y) {TREATED} AS mean_trt,
         mean_trt - mean_ctrl AS difference,
-        sqrt(var_samp(y) {CONTROL} / count(*) {CONTROL} + var_samp(y) {TREATED} / count(*) {TREATED})
-            AS std_error,
+        sqrt(var_samp(y) {CONTROL} / count(*) {CONTROL}
+            + var_samp(y) {TREATED} / count(*) {TREATED}) AS std_error,
         difference / nullif(std_error, 0) AS t_statistic,
         difference - 1.96 * std_error AS ci_lower, difference + 1.96 * std_error AS ci_upper,
         difference * count(*) {TREATED} AS incremental_dollars
@@ -33,7 +33,8 @@ RECOVERY_PER_BALANCE = f"""
         GROUP BY tier, experiment_group
         UNION ALL BY NAME SELECT 'All' AS tier)
     SELECT tier AS fico_tier, max(ratio) {CONTROL} AS ratio_ctrl, max(ratio) {TREATED} AS ratio_trt,
-        ratio_trt - ratio_ctrl AS difference, sqrt(max(v) {CONTROL} + max(v) {TREATED}) AS std_error,
+        ratio_trt - ratio_ctrl AS difference,
+        sqrt(max(v) {CONTROL} + max(v) {TREATED}) AS std_error,
         difference / nullif(std_error, 0) AS z_score
     FROM arms GROUP BY tier"""
 

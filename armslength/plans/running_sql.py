@@ -139,7 +139,8 @@ LAST_TOUCH_ATTRIBUTION = """
     FROM payments AS p LEFT JOIN (SELECT * FROM outreach_messages WHERE delivered) AS m
         ON m.borrower_id = p.borrower_id AND sent_at BETWEEN paid_at - INTERVAL 168 HOUR AND paid_at
     WHERE amount > 0 AND p.borrower_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY sent_at DESC, message_id DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY payment_id ORDER BY sent_at DESC, message_id DESC) = 1"""
 
 LINKED_BORROWER_CLUSTERS = f"""
     WITH RECURSIVE contacts AS (

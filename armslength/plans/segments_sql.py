@@ -39,7 +39,8 @@ SEGMENT_SCAN = f"""
         FROM ranked)"""
 
 SEGMENT_HETEROGENEITY = f"""
-    WITH usable AS (SELECT * FROM ({rates(_by_segment(METRICS), "dimension, segment")}) WHERE v > 0),
+    WITH usable AS (
+        SELECT * FROM ({rates(_by_segment(METRICS), "dimension, segment")}) WHERE v > 0),
     pooled AS (
         SELECT dimension, sum(d / v) / sum(1 / v) AS pooled_lift FROM usable
         GROUP BY dimension HAVING count(*) > 1)
@@ -63,7 +64,8 @@ STRATIFIED_LIFT = f"""
 
 def _months_back(months: int) -> str:
     rows = f"""
-    SELECT * FROM months JOIN dated ON date_diff('month', cohort_month, as_of) BETWEEN 0 AND {months}"""
+    SELECT * FROM months JOIN dated
+        ON date_diff('month', cohort_month, as_of) BETWEEN 0 AND {months}"""
     return results(rows, "as_of")
 
 

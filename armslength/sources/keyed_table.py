@@ -1,5 +1,6 @@
 """Upserts on plain Parquet, for clusters without a table format that can MERGE."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,9 +8,12 @@ from pyspark.sql.types import StructType
 
 from armslength.operators.dedup import keep_first
 from armslength.operators.skew import join_lookup
-from armslength.sources.storage import VersionedFolder
+from armslength.sources.storage import VersionedFolder, materialize
 from armslength.sources.tables import conform, read_folders
 
+# ``lookup`` can go back at least this many batches.
+KEPT_HISTORY = 16
+
 _INITIAL = -1
 
 
@@ -32,8 +36,10 @@ class KeyedTable:
     ) -> None:
         self._spark, self._schema, self._keys, self._order = spark, schema, list(keys), order
         self._compact_every = compact_every
-        self._batches = VersionedFolder(spark, f"{folder}/batches")
-        self._snapshots = VersionedFolder(spark, f"{folder}/snapshots")
+        # Recent history outlives its compaction, for slow readers and for replayed batches.
+        generations = 1 + math.ceil(KEPT_HISTORY / compact_every)
+        self._batches = VersionedFolder(spark, f"{folder}/batches", generations * compact_every)
+        self._snapshots = VersionedFolder(spark, f"{folder}/snapshots", generations)
 
     def initialize(self, rows: DataFrame) -> None:
         """Store the starting rows, one per key, unless an earlier run already has."""
@@ -66,7 +72,7 @@ class KeyedTable:
         """The rows that match ``wanted``, a table of key columns, as of just ``before`` a batch."""
         snapshot, batches = self._parts(before)
         history = self._load(snapshot, *batches.values())
-        found = join_lookup(history, wanted.distinct(), wanted.columns, "left_semi")
+        found = join_lookup(history, materialize(wanted.distinct()), wanted.columns, "left_semi")
         return keep_first(found, self._keys, self._order).select(*self._schema.names)
 
     def compact(self) -> None:

@@ -36,34 +36,21 @@ def read_loan_files(
     lines = materialize(
         spark.read.text(paths, recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("block"),
+            (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line"),
         )
     )
-    headers = materialize(
-        lines.groupBy("path")
-        .agg(F.min(F.struct("block", "position", "line")).alias("first"))
-        .select("path", F.col("first.position").alias("header_position"), "first.line")
-    )
-    width = headers.agg(F.max(F.size(F.split("line", ",")))).first()[0] or 1
-    wanted = F.lit(list(columns))
-    layouts = _with_fields(headers, width).select(
-        "path",
-        "header_position",
-        _file_name(F.col("path")).alias("file_name"),
-        F.transform(wanted, lambda name: F.array_position("fields", name)).alias("places"),
-        F.array_except(wanted, "fields").alias("missing_columns"),
-    )
-    usable = F.size("missing_columns") == 0
-    body = join_lookup(lines, layouts.where(usable), ["path"]).where(
-        "position != header_position AND trim(line) != ''"
-    )
-    loans = _with_fields(body, width).selectExpr(
+    layouts = _layouts(lines, columns)
+    usable = layouts.where("size(missing_columns) = 0")
+    body = join_lookup(lines, usable, ["path"]).where("position != start AND trim(line) != ''")
+    last_needed = usable.agg(F.max(F.array_max("places"))).first()[0] or 1
+    loans = _with_fields(body, last_needed).selectExpr(
         "file_name",
         *[f"element_at(fields, int(places[{i}])) AS `{name}`" for i, name in enumerate(columns)],
     )
-    return Delivery(loans, layouts.where(~usable).select("file_name", "missing_columns").distinct())
+    rejected = layouts.where("size(missing_columns) > 0").select("file_name", "missing_columns")
+    return Delivery(loans, rejected.distinct())
 
 
 def write_loan_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
@@ -90,6 +77,21 @@ def write_loan_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES
     )
 
 
+def _layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each file, where it starts and which ``places`` its header gives to ``columns``."""
+    starts = lines.where("in_first_split").groupBy("path").agg(F.min("position").alias("position"))
+    headers = materialize(lines.join(materialize(starts), "position", "left_semi"))
+    widest = headers.agg(F.max(F.size(F.split("line", ",")))).first()[0] or 1
+    wanted = F.lit(list(columns))
+    return _with_fields(headers, widest).select(
+        "path",
+        F.col("position").alias("start"),
+        _file_name(F.col("path")).alias("file_name"),
+        F.transform(wanted, lambda name: F.array_position("fields", name)).alias("places"),
+        F.array_except(wanted, "fields").alias("missing_columns"),
+    )
+
+
 def _with_fields(lines: DataFrame, width: int) -> DataFrame:
     """Replace ``line`` by the array of its first ``width`` fields."""
     names = [f"_field{i}" for i in range(width)]

@@ -1,16 +1,21 @@
 """Folders that every executor can reach, and the two ways in which jobs write to them.
 
-Nothing here deletes or overwrites a file. Every write goes to a new folder, so a job that stops
-halfway leaves the last good data in place.
+Every write goes to a new folder, so a job that stops halfway leaves the last good data in place.
+The only folders ever removed are ones that this same process created.
 """
 
 import tempfile
 import uuid
-from dataclasses import dataclass
+from collections import deque
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+_scoped_steps: ContextVar[list[tuple[JavaObject, JavaObject]]] = ContextVar("scoped_steps")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -34,27 +39,45 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and continue from a Parquet copy in the shared folder.
 
     The copy survives the loss of any executor. Unlike a row checkpoint, it also lets later steps
-    read only the columns they need and tells the planner its true size.
+    read only the columns they need and tells the planner its true size. It is removed when the
+    enclosing ``temporary_steps`` block ends, or else when the application does.
     """
-    path = new_folder(df.sparkSession, "step")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = new_folder(df.sparkSession, "step")
+    df.write.parquet(folder)
+    files, path = _locate(df.sparkSession, folder)
+    scope = _scoped_steps.get(None)
+    if scope is None:
+        files.deleteOnExit(path)
+    else:
+        scope.append((files, path))
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove what is materialized inside, for a job whose outcome no longer depends on it."""
+    steps: list[tuple[JavaObject, JavaObject]] = []
+    outer = _scoped_steps.set(steps)
+    try:
+        yield
+    finally:
+        _scoped_steps.reset(outer)
+        for files, path in steps:
+            files.delete(path, True)
 
 
-@dataclass(frozen=True)
 class VersionedFolder:
     """Numbered Parquet folders under ``path``, each visible only once it is completely written.
 
     If a number is written again, as when a stream replays a batch, the first complete write
-    stands.
+    stands. With ``keep``, this object removes its own older writes, but nobody else's.
     """
 
-    spark: SparkSession
-    path: str
-
-    def __post_init__(self) -> None:
-        if set(self.path) & set("*?[]{}\\"):
-            raise ValueError(f"Spark would read {self.path!r} as a pattern, not as a folder.")
+    def __init__(self, spark: SparkSession, path: str, keep: int | None = None) -> None:
+        if set(path) & set("*?[]{}\\"):
+            raise ValueError(f"Spark would read {path!r} as a pattern, not as a folder.")
+        self.path, self._spark, self._keep = path, spark, keep
+        self._own_writes: deque[str] = deque()
 
     def versions(self) -> dict[int, str]:
         """The folder of each complete version, in rising order."""
@@ -75,20 +98,26 @@ class VersionedFolder:
         if number is None:
             number = max(self.versions(), default=0) + 1
         attempt = len(self._glob(f"v{number}_*"))
-        writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/v{number}_{attempt:04d}")
+        folder = f"{self.path}/v{number}_{attempt:04d}"
+        df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        if self._keep is not None:
+            self._own_writes.append(folder)
+            if len(self._own_writes) > self._keep:
+                files, oldest = _locate(self._spark, self._own_writes.popleft())
+                files.delete(oldest, True)
         return self.versions()[number]
 
     def mark(self, number: int) -> None:
         """Record ``number`` as complete without storing any rows."""
-        files, marker = self._locate(f"v{number}_{uuid.uuid4().hex}/_SUCCESS")
+        files, marker = _locate(self._spark, f"{self.path}/v{number}_{uuid.uuid4().hex}/_SUCCESS")
         files.create(marker, False).close()
 
     def _glob(self, pattern: str) -> list[str]:
-        files, path = self._locate(pattern)
+        files, path = _locate(self._spark, f"{self.path}/{pattern}")
         return sorted(match.getPath().toString() for match in files.globStatus(path) or [])
 
-    def _locate(self, child: str) -> tuple[JavaObject, JavaObject]:
-        """The Hadoop file system and path of ``child``."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{child}")
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of ``location``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -8,9 +8,9 @@ from armslength.analysis.staging import clean, has_required_fields, has_valid_ar
 from armslength.operators.arms import TALLIES, arm_tallies, decide, rounded
 from armslength.operators.dedup import keep_first
 from armslength.sources.keyed_table import KeyedTable
-from armslength.sources.storage import VersionedFolder, materialize
-from armslength.sources.tables import BOOLEAN, DATE, LONG, SCHEMAS, read_folders, schema_of
-from armslength.streaming.job import StreamJob
+from armslength.sources.storage import materialize
+from armslength.sources.tables import DATE, LONG, SCHEMAS, read_folders, schema_of
+from armslength.streaming.job import StreamJob, TotalsJob, first_arrivals
 
 
 class StagedEventsJob(StreamJob):
@@ -47,8 +47,8 @@ class LiveResultJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, staged: DataFrame) -> None:
         super().__init__(spark, folder)
         self.borrowers = CorrectedTable(spark, f"{folder}/borrowers")
-        self._tallies = VersionedFolder(spark, f"{folder}/tallies")
-        self._results = VersionedFolder(spark, f"{folder}/result")
+        self._tallies = self._replaced_table("tallies")
+        self._results = self._replaced_table("result")
         if not self._results.versions():
             self.borrowers.initialize(staged)
             opening = _entries(self.borrowers.versions.read(), sign=1)
@@ -75,48 +75,32 @@ class LiveResultJob(StreamJob):
         self._results.write(rounded(decide(stored)), batch_no)
 
 
-class DefectMonitorJob(StreamJob):
+class DefectMonitorJob(TotalsJob):
     """Daily counts of defective updates, with an ``alert`` when over a twentieth are invalid."""
 
-    output_mode = "complete"
-
-    _SCHEMA = schema_of(
-        change_date=DATE,
-        n_updates=LONG,
-        n_missing_field=LONG,
-        n_bad_label=LONG,
-        n_invalid=LONG,
-        alert=BOOLEAN,
-    )
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self._days = VersionedFolder(spark, f"{folder}/days")
+    keys = schema_of(change_date=DATE)
+    sums = schema_of(n_updates=LONG, n_missing_field=LONG, n_bad_label=LONG, n_invalid=LONG)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.select(
-                "update_id",
-                F.col("changed_at").cast("date").alias("change_date"),
-                (~has_required_fields()).alias("missing_field"),
-                (~has_valid_arm()).alias("bad_label"),
-            )
-            .dropDuplicates(["update_id"])
-            .groupBy("change_date")
-            .agg(
-                F.expr("count(*) AS n_updates"),
-                F.expr("count_if(missing_field) AS n_missing_field"),
-                F.expr("count_if(bad_label) AS n_bad_label"),
-                F.expr("count_if(missing_field OR bad_label) AS n_invalid"),
-            )
-            .withColumn("alert", F.expr("20 * n_invalid > n_updates"))
+        defects = stream.select(
+            "update_id",
+            F.col("changed_at").cast("date").alias("change_date"),
+            (~has_required_fields()).alias("missing_field"),
+            (~has_valid_arm()).alias("bad_label"),
+        )
+        return first_arrivals(defects, "update_id")
+
+    def entries(self, batch: DataFrame) -> DataFrame:
+        return batch.selectExpr(
+            "change_date",
+            "1 AS n_updates",
+            "int(missing_field) AS n_missing_field",
+            "int(bad_label) AS n_bad_label",
+            "int(missing_field OR bad_label) AS n_invalid",
         )
-
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        self._days.write(batch, batch_no)
 
     def read(self) -> DataFrame:
-        return read_folders(self.spark, self._SCHEMA, self._days.latest())
+        return super().read().withColumn("alert", F.expr("20 * n_invalid > n_updates"))
 
 
 def _entries(versions: DataFrame, sign: int) -> DataFrame:

@@ -3,7 +3,35 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
+
+from armslength.sources.storage import VersionedFolder, temporary_steps
+from armslength.sources.tables import read_folders
+
+# A table that each batch replaces stays readable for this many batches.
+KEPT_VERSIONS = 20
+
+
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, in the batch that first brings it. Needs output mode 'update'.
+
+    ``dropDuplicates`` would send every copy of a row to one task; an aggregate folds the copies
+    before the shuffle. All rows of a batch share its timestamp, also when it is replayed, so a key
+    is new for as long as its earliest and latest timestamps agree.
+    """
+    others = [name for name in stream.columns if name != key]
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(key)
+        .agg(
+            F.min(F.struct(*others)).alias("row"),
+            (F.min("_batch_time") == F.max("_batch_time")).alias("is_new"),
+        )
+        .where("is_new")
+        .select(key, "row.*")
+    )
 
 
 class StreamJob(ABC):
@@ -37,10 +65,47 @@ class StreamJob(ABC):
             self.changes(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.store)
+            .foreachBatch(temporary_steps()(self.store))
         )
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the stored table."""
         self.writer(stream).trigger(availableNow=True).start().awaitTermination()
         return self.read()
+
+    def _replaced_table(self, name: str) -> VersionedFolder:
+        """Storage for a table of which only the latest version matters."""
+        return VersionedFolder(self.spark, f"{self.folder}/{name}", KEPT_VERSIONS)
+
+    def _appended_table(self, name: str) -> VersionedFolder:
+        """Storage for a table that is the sum of all its versions."""
+        return VersionedFolder(self.spark, f"{self.folder}/{name}")
+
+
+class TotalsJob(StreamJob):
+    """A job whose table is a few sums per key, to which each batch adds its own."""
+
+    output_mode = "update"
+
+    keys: StructType
+    sums: StructType
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self._totals = self._replaced_table("totals")
+
+    @abstractmethod
+    def entries(self, batch: DataFrame) -> DataFrame:
+        """What a batch adds: rows with the ``keys`` and ``sums`` columns."""
+
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        rows = self._read_totals(before=batch_no).unionByName(self.entries(batch))
+        totals = rows.groupBy(*self.keys.names).agg(*[F.sum(c).alias(c) for c in self.sums.names])
+        self._totals.write(totals, batch_no)
+
+    def read(self) -> DataFrame:
+        return self._read_totals()
+
+    def _read_totals(self, before: float = float("inf")) -> DataFrame:
+        schema = StructType([*self.keys, *self.sums])
+        return read_folders(self.spark, schema, self._totals.latest(before))

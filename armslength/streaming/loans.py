@@ -8,10 +8,9 @@ from armslength.functions.lending import LATE_DAYS, SEVERE_DAYS
 from armslength.operators.assignment import assign_arms, half
 from armslength.operators.skew import join_lookup
 from armslength.sources.keyed_table import KeyedTable
-from armslength.sources.storage import VersionedFolder
 from armslength.sources.tables import DATE, INT, LONG, TEXT, read_folders, schema_of
 from armslength.spec import DEFAULT_SEED
-from armslength.streaming.job import StreamJob
+from armslength.streaming.job import StreamJob, first_arrivals
 
 
 class EnrollmentJob(StreamJob):
@@ -20,6 +19,8 @@ class EnrollmentJob(StreamJob):
     After every batch each credit stratum has as many treated ids as controls, or one more.
     """
 
+    output_mode = "update"
+
     _ARRIVALS = schema_of(id=TEXT, fico_bucket=TEXT)
     _SIZES = schema_of(fico_bucket=TEXT, enrolled=LONG)
     _ENROLLED = schema_of(id=TEXT, fico_bucket=TEXT, experiment_group=TEXT)
@@ -27,13 +28,13 @@ class EnrollmentJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> None:
         super().__init__(spark, folder)
         self._seed = seed
-        self._arrivals = VersionedFolder(spark, f"{folder}/arrivals")
-        self._sizes = VersionedFolder(spark, f"{folder}/stratum_sizes")
-        self._enrolled = VersionedFolder(spark, f"{folder}/enrolled")
+        self._arrivals = self._replaced_table("arrivals")
+        self._sizes = self._replaced_table("stratum_sizes")
+        self._enrolled = self._appended_table("enrolled")
 
     def changes(self, stream: DataFrame) -> DataFrame:
         late = late_cohort(stream).where("id IS NOT NULL").select("id", "fico_bucket")
-        return late.dropDuplicates(["id"])
+        return first_arrivals(late, "id")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         arrivals = read_folders(self.spark, self._ARRIVALS, self._arrivals.write(batch, batch_no))

@@ -9,11 +9,11 @@ from armslength.analysis.enrollment import (
     in_window,
     successful_payments,
 )
-from armslength.operators.skew import join_lookup, salted_join
+from armslength.operators.skew import join_lookup
 from armslength.sources.keyed_table import KeyedTable
-from armslength.sources.storage import VersionedFolder, materialize
+from armslength.sources.storage import materialize
 from armslength.sources.tables import DATE, DOUBLE, LONG, TEXT, TIME, read_folders, schema_of
-from armslength.streaming.job import StreamJob
+from armslength.streaming.job import StreamJob, TotalsJob, first_arrivals
 
 
 class FirstPaymentJob(StreamJob):
@@ -38,7 +38,7 @@ class FirstPaymentJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, experiments: DataFrame) -> None:
         super().__init__(spark, folder)
         self._experiments = experiments
-        self._log = VersionedFolder(spark, f"{folder}/log")
+        self._log = self._appended_table("log")
         earliest = ["assigned_at", "experiment_group", F.asc_nulls_last("paid_at"), "payment_id"]
         key = ["borrower_id", "experiment_id"]
         self._matches = KeyedTable(spark, f"{folder}/matches", self._MATCHES, key, earliest)
@@ -56,13 +56,9 @@ class FirstPaymentJob(StreamJob):
         history = read_folders(self.spark, batch.schema, *self._log.versions().values())
 
         assigned = arrived.where("assigned_at IS NOT NULL")
-        their_payments = join_lookup(
-            successful_payments(history),
-            assigned.select("borrower_id").distinct(),
-            ["borrower_id"],
-            "left_semi",
-        )
-        of_new = first_payments(first_assignments(assigned, self._experiments), their_payments)
+        newcomers = materialize(assigned.select("borrower_id").distinct())
+        paid = join_lookup(successful_payments(history), newcomers, ["borrower_id"], "left_semi")
+        of_new = first_payments(first_assignments(assigned, self._experiments), paid)
 
         payers = successful_payments(arrived).select("borrower_id")
         of_known = first_payments(self._matches.lookup(payers, before=batch_no), arrived)
@@ -72,43 +68,26 @@ class FirstPaymentJob(StreamJob):
         return self._matches.read().where("payment_id IS NOT NULL").drop("window_end")
 
 
-class DailyRecoveryJob(StreamJob):
+class DailyRecoveryJob(TotalsJob):
     """Money recovered per experiment, arm and day of payment, for fixed ``enrollments``."""
 
-    _KEY = ("experiment_id", "experiment_group", "paid_date")
-    _TOTALS = schema_of(
-        experiment_id=LONG,
-        experiment_group=TEXT,
-        paid_date=DATE,
-        n_payments=LONG,
-        n_posted_late=LONG,
-        recovered=DOUBLE,
-    )
+    keys = schema_of(experiment_id=LONG, experiment_group=TEXT, paid_date=DATE)
+    sums = schema_of(n_payments=LONG, n_posted_late=LONG, recovered=DOUBLE)
 
     def __init__(self, spark: SparkSession, folder: str, enrollments: DataFrame) -> None:
         super().__init__(spark, folder)
         self._enrollments = materialize(enrollments)
-        self._totals = VersionedFolder(spark, f"{folder}/totals")
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return successful_payments(stream).dropDuplicates(["payment_id"])
-
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        counted = (
-            salted_join(materialize(batch), self._enrollments, ["borrower_id"])
-            .where(in_window("paid_at"))
-            .selectExpr(
-                "experiment_id",
-                "experiment_group",
-                "date(paid_at) AS paid_date",
-                "1 AS n_payments",
-                "int(posted_at - paid_at > INTERVAL 24 HOURS) AS n_posted_late",
-                "amount AS recovered",
-            )
+        return first_arrivals(successful_payments(stream), "payment_id")
+
+    def entries(self, batch: DataFrame) -> DataFrame:
+        matched = join_lookup(materialize(batch), self._enrollments, ["borrower_id"])
+        return matched.where(in_window("paid_at")).selectExpr(
+            "experiment_id",
+            "experiment_group",
+            "date(paid_at) AS paid_date",
+            "1 AS n_payments",
+            "int(posted_at - paid_at > INTERVAL 24 HOURS) AS n_posted_late",
+            "amount AS recovered",
         )
-        previous = read_folders(self.spark, self._TOTALS, self._totals.latest(before=batch_no))
-        sums = [F.sum(name).alias(name) for name in self._TOTALS.names if name not in self._KEY]
-        self._totals.write(previous.unionByName(counted).groupBy(*self._KEY).agg(*sums), batch_no)
-
-    def read(self) -> DataFrame:
-        return read_folders(self.spark, self._TOTALS, self._totals.latest())

@@ -14,6 +14,7 @@ from armslength.analysis.staging import enrich, stage, triage
 from armslength.operators.arms import analyze, rounded
 from armslength.operators.checks import count_rows
 from armslength.sources.loan_files import read_loan_files
+from armslength.sources.storage import temporary_steps
 from armslength.sources.tables import SCHEMAS, conform
 from armslength.sources.warehouse import Relation, Warehouse
 from armslength.spec import DEFAULT_SEED
@@ -39,6 +40,7 @@ class DataQualityError(RuntimeError):
     """Stored data breaks a rule that the pipeline guarantees."""
 
 
+@temporary_steps()
 def land_loan_files(warehouse: Warehouse, paths: str | list[str]) -> DataFrame:
     """Replace the landed loans with those in ``paths``, and list the files that are unusable."""
     delivery = read_loan_files(warehouse.spark, paths)
@@ -49,6 +51,7 @@ def land_loan_files(warehouse: Warehouse, paths: str | list[str]) -> DataFrame:
     return warehouse.publish(LANDED, delivery.loans)
 
 
+@temporary_steps()
 def prepare_raw(warehouse: Warehouse, seed: int = DEFAULT_SEED) -> DataFrame:
     """Replace the raw table with an experiment on the landed loans, and record the row counts."""
     landed = warehouse.read(LANDED)
@@ -122,6 +125,7 @@ def require_passed(outcomes: DataFrame) -> None:
         raise DataQualityError(f"Failed data tests: {summary}")
 
 
+@temporary_steps()
 def publish_quarantine(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Store the rows that staging keeps and those it drops, and prove that none went missing."""
     kept, dropped = triage(raw)

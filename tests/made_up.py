@@ -22,8 +22,8 @@ _LABELS = [None, "", " Control ", "TREATMENT", "ctrl", "control\t", " control",
 _LABELS += ["Treatment_C", *["control", "treatment"] * 12]
 _MONTHS = [None, "", "dec-2018", "Dec-18", "Dec-1899", "Dec-2018\n", "Foo-2018", "Jan-1900"]
 _MONTHS += ["Dec-9999", *["Sep-2015", "Dec-2018", "Jan-2018", "Nov-2019", "Dec-2019"] * 3]
-_NUMBER_TEXTS = [None, "", " ", "NaN", "inf", "1e999", "2,500", "18f", "1_0", "１２", "5\t", ".", "1e"]
-_NUMBER_TEXTS += [" 12.5 ", "+5", "-1", "5.", ".5", "1E-2", "-0", "1%3"]
+_NUMBER_TEXTS = [None, "", " ", "NaN", "inf", "1e999", "2,500", "18f", "1_0", "１２", "5\t"]
+_NUMBER_TEXTS += [".", "1e", " 12.5 ", "+5", "-1", "5.", ".5", "1E-2", "-0", "1%3"]
 
 
 def event(borrower_id="a", **changes):
@@ -111,7 +111,10 @@ def awkward_tables(seed, size=1.0):
         return {"experiment_id": experiment_id} | row | quirks.get(experiment_id, {})
 
     def loan(_):
-        good = {"fico_range_low": ["619", "670", "749", "750"], "loan_amnt": ["9e3", "20001", "25000"]}
+        good = {
+            "fico_range_low": ["619", "670", "749", "750"],
+            "loan_amnt": ["9e3", "20001", "25000"],
+        }
         return {name: pick(_NUMBER_TEXTS + good.get(name, []) * 20) for name in LOAN_COLUMNS} | {
             "id": pick(_IDS),
             "loan_status": pick(

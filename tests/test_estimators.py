@@ -77,7 +77,7 @@ def test_permutation_p_value_equals_enumerating_every_reshuffle(spark):
         extreme = sum(abs(count - mean) >= abs(observed - mean) for count in counts)
         expected[experiment_id] = pytest.approx((observed, float(mean), extreme / len(counts)))
     rows += [(98, "0", "control", 1), (99, "0", "treatment", 1), (99, "0", "control", None)]
-    schema = "experiment_id BIGINT, fico_tier STRING, experiment_group STRING, payment_made_flag INT"
+    schema = ["experiment_id", "fico_tier", "experiment_group", "payment_made_flag"]
     found = resampling.permutation_test(spark.createDataFrame(rows, schema)).collect()
     assert {row[0]: row[1:] for row in found} == expected
 
@@ -178,7 +178,7 @@ def test_approximate_percentiles_are_close_in_rank(spark, data_dir):
 
 
 def test_raked_lift_agrees_with_proportional_fitting_of_rows(metrics):
-    population = metrics.where("loan_balance > 8000 AND (credit_score < 720 OR annual_income > 9e4)")
+    population = metrics.where("loan_balance > 8e3 AND (credit_score < 720 OR annual_income > 9e4)")
     targets, expected = population.toPandas(), {}
     borrowers = metrics.where("payment_made_flag IS NOT NULL").toPandas()
     for side, (_, arm) in zip(("ctrl", "trt"), borrowers.groupby("experiment_group")):

@@ -32,7 +32,8 @@ def chances(staged):
 def labelled(scores, staged):
     """Scores beside the traits and scorecards of the borrowers whose payment is known."""
     facts = with_scores(staged).where("payment_made_flag IS NOT NULL")
-    return scores.drop("experiment_group", "payment_made_flag").join(facts, "borrower_id").toPandas()
+    own_columns = scores.drop("experiment_group", "payment_made_flag")
+    return own_columns.join(facts, "borrower_id").toPandas()
 
 
 def area_under_curve(scores, outcomes):

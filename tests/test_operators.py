@@ -11,7 +11,7 @@ from armslength.operators import skew
 from armslength.operators.asof import join_latest
 from armslength.operators.components import connected_components
 from armslength.operators.dedup import keep_first, mark_first
-from armslength.operators.ranking import exact_percentiles, row_numbers, running_totals
+from armslength.operators.ranking import exact_percentiles, row_numbers, running_totals, with_tile
 from armslength.operators.skew import LANE, HotKeys, join_lookup, salted_join
 from tests.comparing import assert_same_rows
 
@@ -66,6 +66,15 @@ def test_running_totals(skewed, at_any_size, by):
     assert_same_rows(running_totals(skewed, by, ["id"], ["value"]), skewed.withColumns(expected))
 
 
+@pytest.mark.parametrize("tiles", [1, 10])
+def test_tiles_end_at_their_share_of_each_group(skewed, at_any_size, tiles):
+    group = Window.partitionBy("key")
+    before = F.row_number().over(group.orderBy("value", "id")) - 1
+    tile = F.floor(tiles * before / F.count("*").over(group)).cast("int") + 1
+    found = with_tile(skewed, ["key"], F.col("value"), "id", tiles)
+    assert_same_rows(found, skewed.withColumn("tile", tile))
+
+
 @pytest.mark.parametrize("size", [1, 7, 100, 333])
 def test_percentiles_are_order_statistics(spark, as_if_large, size):
     values = sorted(random.Random(size).choices(range(-20, 60), k=size))
@@ -79,7 +88,7 @@ def test_as_of_join_with_a_crowd_at_one_instant(spark, at_any_size):
         return f"TIMESTAMP_NTZ'2025-01-01' + make_dt_interval(0, {expression})"
 
     probes = spark.range(300).selectExpr("'k' key", "id", f"{hour('if(id < 30, id, 10)')} AS asked")
-    events = spark.range(4).selectExpr("'k' key", "id AS event", f"{hour('10 * (id DIV 2)')} AS sent")
+    events = spark.range(4).selectExpr("'k' key", "id event", f"{hour('10 * (id DIV 2)')} AS sent")
     hot = HotKeys.find(probes, ["key"])
     joined = join_latest(probes, events, "asked", "sent", "event", timedelta(hours=5), hot)
     expected = [1] * 6 + [None] * 4 + [3] * 6 + [None] * 14 + [3] * 270
@@ -93,5 +102,6 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark, at_any_size):
     edges += [*zip(cycle, cycle[1:] + cycle[:1]), tuple(pair), tuple(reversed(pair))]
     labelled = connected_components(spark.createDataFrame(edges, "a BIGINT, b BIGINT"))
     found = labelled.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
-    assert sorted(members for _, members in found) == sorted(map(sorted, [chain, star, cycle, pair]))
+    expected = sorted(map(sorted, [chain, star, cycle, pair]))
+    assert sorted(members for _, members in found) == expected
     assert all(name in members for name, members in found)

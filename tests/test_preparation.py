@@ -72,7 +72,7 @@ def is_balanced(table, columns):
 
 def test_first_balanced_draw_is_the_one_found_by_trying_each_seed(spark, monkeypatch):
     monkeypatch.setattr(assignment, "DRAWS_PER_PASS", 3)
-    rows = spark.range(200).selectExpr("id", "id % 3 AS s", "sin(id) AS x", "nullif(id % 7, 0) AS y")
+    rows = spark.range(200).selectExpr("id", "id % 3 s", "sin(id) x", "nullif(id % 7, 0) y")
     draw = find_balanced_draw(rows, ["id"], ["s"], ["x", "y", "id"], first_seed=5)
     splits = [assign_arms(rows, ["id"], ["s"], seed).toPandas() for seed in range(5, draw.seed + 1)]
     verdicts = [is_balanced(split, ["x", "y", "id"]) for split in splits]
@@ -86,7 +86,7 @@ def test_last_draw_is_kept_when_none_is_balanced(spark):
 
 
 def test_constant_and_nearly_empty_covariates_count_as_balanced(spark):
-    rows = spark.range(21).selectExpr("id", "0 AS s", "0.1D AS same", "if(id < 3, id, NULL) AS rare")
+    rows = spark.range(21).selectExpr("id", "0 s", "0.1D same", "if(id < 3, id, NULL) rare")
     assert find_balanced_draw(rows, ["id"], ["s"], ["same", "rare"], 42) == (42, 1, True)
 
 

@@ -62,6 +62,25 @@ def test_intermediate_data_goes_to_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_temporary_steps_are_removed_and_others_are_not(spark):
+    def is_stored(df):
+        return Path(df.inputFiles()[0].removeprefix("file://")).exists()
+
+    lasting = storage.materialize(spark.range(5))
+    with storage.temporary_steps():
+        passing = storage.materialize(lasting)
+        assert is_stored(passing)
+    assert is_stored(lasting) and not is_stored(passing)
+
+
+def test_only_a_folders_own_old_writes_are_removed(spark, tmp_path):
+    storage.VersionedFolder(spark, str(tmp_path)).write(spark.range(1))
+    folder = storage.VersionedFolder(spark, str(tmp_path), keep=2)
+    for _ in range(4):
+        folder.write(spark.range(1))
+    assert list(folder.versions()) == [1, 4, 5]
+
+
 def test_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
