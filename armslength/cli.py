@@ -2,7 +2,7 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +28,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(args: argparse.Namespace) -> None:
     """Go from loan files to the stored verdict and its reports."""
-    _show("result", workflow.run_experiment(_warehouse(args), args.loan_files, args.seed), True)
+    result = workflow.run_experiment(_warehouse(args), args.loan_files, args.seed)
+    _show("result", result, vertical=True)
 
 
 def _prepare(args: argparse.Namespace) -> None:
@@ -42,7 +43,7 @@ def _build(args: argparse.Namespace) -> None:
     """Build the staging, intermediate and result layers."""
     warehouse = _warehouse(args)
     events = warehouse.spark.read.parquet(args.events) if args.events else None
-    _show("result", workflow.build_layers(warehouse, events), True)
+    _show("result", workflow.build_layers(warehouse, events), vertical=True)
 
 
 def _test(args: argparse.Namespace) -> None:
@@ -63,13 +64,16 @@ def _report(args: argparse.Namespace) -> None:
     workflow.publish_dashboard(warehouse)
 
 
+def _sql(args: argparse.Namespace) -> None:
+    """Run a SQL statement on the built layers."""
+    warehouse = _warehouse(args)
+    workflow.open_layers(warehouse)
+    _deliver("result", warehouse.spark.sql(args.statement), args.output)
+
+
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
-    result = QUERIES[args.name](_session(), args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(args.name, result)
+    _deliver(args.name, QUERIES[args.name](_session(), args.data), args.output)
 
 
 def _list(args: argparse.Namespace) -> None:
@@ -85,11 +89,13 @@ def _parser() -> argparse.ArgumentParser:
     delivered = argparse.ArgumentParser(add_help=False)
     delivered.add_argument("loan_files", nargs="+", help="CSV files, or folders of them")
     delivered.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    saved = argparse.ArgumentParser(add_help=False)
+    saved.add_argument("--output", help="new folder for the whole result; default: print its top")
 
     parser = argparse.ArgumentParser(prog="armslength")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name, handler, *parents) -> argparse.ArgumentParser:
+    def command(name: str, handler: Callable, *parents) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=handler.__doc__, parents=parents)
         subparser.set_defaults(handler=handler)
         return subparser
@@ -100,10 +106,10 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--events", help="Parquet rows to load first; default: the stored raw table")
     command("test", _test, stored)
     command("report", _report, stored)
-    query = command("query", _query)
+    command("sql", _sql, stored, saved).add_argument("statement")
+    query = command("query", _query, saved)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     query.add_argument("--data", required=True, help="folder of the Parquet input tables")
-    query.add_argument("--output", help="new folder for the whole result; default: print its top")
     command("list", _list)
     return parser
 
@@ -116,6 +122,13 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(_session(), args.warehouse, args.prefix)
 
 
+def _deliver(title: str, table: DataFrame, output: str | None) -> None:
+    if output:
+        table.write.parquet(output)
+    else:
+        _show(title, table)
+
+
 def _show(title: str, table: DataFrame, vertical: bool = False) -> None:
     print(title)
     table.show(truncate=False, vertical=vertical)

@@ -14,6 +14,7 @@ from armslength.plans import (
     quality,
     recovery,
     reports,
+    robustness,
     running,
     segments,
     steps,
@@ -32,6 +33,7 @@ MODULES = (
     recovery,
     portfolio,
     running,
+    robustness,
     models,
     streams,
     steps,

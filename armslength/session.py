@@ -10,6 +10,8 @@ SETTINGS = {
     # Recording a Python call site for every column expression makes plans four times slower to
     # build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative and streaming jobs run the same plans again; the default cache forgets their code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # The streams accept rows however late they come, so their state must be able to outgrow the
     # heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -76,10 +76,12 @@ def test_upsert_resumes_and_accepts_batches_in_any_order(spark, awkward_dir, tmp
 
 
 def test_commands_need_only_the_warehouse_folder(spark, loan_files, tmp_path, capsys):
-    for step in (["prepare", loan_files], ["build"], ["test"], ["report"]):
+    ad_hoc = "SELECT DISTINCT balance_tier FROM cli_sql_intermediate_borrower_metrics"
+    for step in (["prepare", loan_files], ["build"], ["test"], ["report"], ["sql", ad_hoc]):
         assert cli.main([*step, "--warehouse", str(tmp_path), "--prefix", f"cli_{step[0]}"]) == 0
     printed = capsys.readouterr().out
-    assert all(word in printed for word in ("verdict", "unique_borrower_id", "TREATMENT", "Prime"))
+    for expected in ("verdict", "unique_borrower_id", "TREATMENT", "Near-Prime", "Mid Balance"):
+        assert expected in printed
 
 
 def test_failed_data_test_fails_the_command(spark, awkward_dir, tmp_path, monkeypatch):
