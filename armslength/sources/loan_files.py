@@ -14,7 +14,9 @@ from armslength.operators.skew import join_lookup, task_count
 from armslength.sources.storage import materialize
 from armslength.sources.tables import LOAN_COLUMNS
 
-LINES_PER_PIECE = 100_000
+# Restored files are cut so that every task has work, within these bounds on a piece's lines.
+MIN_PIECE_LINES = 10_000
+MAX_PIECE_LINES = 2_000_000
 
 
 class Delivery(NamedTuple):
@@ -53,12 +55,15 @@ def read_loan_files(
     return Delivery(loans, rejected.distinct())
 
 
-def write_loan_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
+def write_loan_files(lines: DataFrame, folder: str, lines_per_piece: int | None = None) -> None:
     """Restore a table of (file_name, line_no, line_text) to gzip CSV files in a new ``folder``.
 
     A long file becomes several pieces that each start with its header, so that no single task has
     to pack or unpack it. ``read_loan_files`` reports the pieces under the file's own name.
     """
+    if lines_per_piece is None:
+        even_share = lines.count() // (4 * task_count(lines))
+        lines_per_piece = min(max(even_share, MIN_PIECE_LINES), MAX_PIECE_LINES)
     placed = lines.withColumn("piece", F.floor(F.col("line_no") / lines_per_piece))
     repeated_headers = (
         placed.groupBy("file_name", "piece")

@@ -97,8 +97,7 @@ class VersionedFolder:
         """Store ``df`` under ``number``, by default the next one; return that version's folder."""
         if number is None:
             number = max(self.versions(), default=0) + 1
-        attempt = len(self._glob(f"v{number}_*"))
-        folder = f"{self.path}/v{number}_{attempt:04d}"
+        folder = self._next_attempt(number)
         df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         if self._keep is not None:
             self._own_writes.append(folder)
@@ -109,9 +108,13 @@ class VersionedFolder:
 
     def mark(self, number: int) -> None:
         """Record ``number`` as complete without storing any rows."""
-        files, marker = _locate(self._spark, f"{self.path}/v{number}_{uuid.uuid4().hex}/_SUCCESS")
+        files, marker = _locate(self._spark, f"{self._next_attempt(number)}/_SUCCESS")
         files.create(marker, False).close()
 
+    def _next_attempt(self, number: int) -> str:
+        earlier = [int(folder.rpartition("_")[2]) for folder in self._glob(f"v{number}_*")]
+        return f"{self.path}/v{number}_{max(earlier, default=-1) + 1:04d}"
+
     def _glob(self, pattern: str) -> list[str]:
         files, path = _locate(self._spark, f"{self.path}/{pattern}")
         return sorted(match.getPath().toString() for match in files.globStatus(path) or [])

@@ -49,7 +49,8 @@ class FirstPaymentJob(StreamJob):
         return assignments.unionByName(successful_payments(payments), allowMissingColumns=True)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return stream.drop("posted_at")
+        # Parquet statistics on the date let a batch skip history older than its assignments.
+        return stream.drop("posted_at").withColumn("paid_date", F.col("paid_at").cast("date"))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         arrived = read_folders(self.spark, batch.schema, self._log.write(batch, batch_no))
@@ -57,7 +58,9 @@ class FirstPaymentJob(StreamJob):
 
         assigned = arrived.where("assigned_at IS NOT NULL")
         newcomers = materialize(assigned.select("borrower_id").distinct())
-        paid = join_lookup(successful_payments(history), newcomers, ["borrower_id"], "left_semi")
+        since = assigned.agg(F.min("assigned_at").cast("date")).first()[0]
+        recent = history.where(F.col("paid_date") >= F.lit(since))
+        paid = join_lookup(recent, newcomers, ["borrower_id"], "left_semi")
         of_new = first_payments(first_assignments(assigned, self._experiments), paid)
 
         payers = successful_payments(arrived).select("borrower_id")
