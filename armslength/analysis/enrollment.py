@@ -3,7 +3,6 @@
 A window includes ``assigned_at`` and excludes ``window_end``.
 """
 
-from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +10,8 @@ from pyspark.sql import functions as F
 
 from armslength.functions.lending import SEVERE_DAYS
 from armslength.functions.parsing import normalize_label
-from armslength.operators.skew import LANE, HotKeys, join_lookup
+from armslength.operators.skew import join_lookup
+from armslength.sources.storage import materialize
 from armslength.spec import OUTREACH
 
 ENROLLMENT = ("experiment_id", "borrower_id", "experiment_group", "assigned_at", "window_end")
@@ -57,64 +57,83 @@ def in_window(moment: str) -> Column:
     return F.expr(f"{at} >= assigned_at AND {at} < window_end")
 
 
-def summarize_activity(
-    enrollments: DataFrame,
-    payments: DataFrame,
-    other_logs: Sequence[DataFrame] = (),
-    **measures: Column,
+def payment_log(payments: DataFrame) -> DataFrame:
+    """Successful payments as a log for ``summarize_windows``."""
+    return successful_payments(payments).selectExpr(
+        "borrower_id", "paid_at AS moment", "payment_id", "amount"
+    )
+
+
+def summarize_windows(
+    enrollments: DataFrame, *logs: DataFrame, days_before: int = 0, **measures: Column
 ) -> DataFrame:
-    """One row per enrollment, with ``measures`` aggregated over all the borrower's log rows.
+    """One row per enrollment, with ``measures`` over the borrower's log rows in its window.
 
-    The logs are stacked, so a column is null on the rows of the other logs, and one join serves
-    them all. Each successful payment appears once. A log row meets at most one enrollment per
-    registered experiment, and the rows of a very busy borrower are spread over lanes.
+    Each log has a ``borrower_id`` and a ``moment``; ``days_before`` opens the window earlier. The
+    logs are stacked so that one join serves them all, and a column is null on the rows of the other
+    logs. Repeated rows count once. A log row meets at most one enrollment per experiment.
     """
-    stacked = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
-    paid = successful_payments(payments).select("payment_id", "borrower_id", "paid_at", "amount")
-    others = [log.where("borrower_id IS NOT NULL") for log in other_logs]
-    activity, windows = stacked([paid.distinct(), *others]), enrollments.select(*ENROLLMENT)
-
-    hot = HotKeys.find(stacked([paid, *others]), ["borrower_id"])
-    if hot:
-        joined = hot.replicate(windows).join(hot.scatter(activity), ["borrower_id", LANE], "left")
-    else:
-        joined = windows.join(activity, "borrower_id", "left")
-    return joined.groupBy(*ENROLLMENT).agg(*[m.alias(name) for name, m in measures.items()])
+    opens = F.col("assigned_at") - F.make_dt_interval(F.lit(days_before))
+    windows = materialize(enrollments.select(*ENROLLMENT))
+    span = [F.min(opens).cast("string"), F.max("window_end").cast("string")]
+    size, *bounds = windows.agg(F.count("*"), *span).first()
+
+    moment = F.col("moment")
+    activity = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), logs).where(
+        F.col("borrower_id").isNotNull()
+        & moment.between(*[F.lit(bound).cast("timestamp_ntz") for bound in bounds])
+    )
+    return (
+        join_lookup(activity, windows, ["borrower_id"], max_rows=size)
+        .where((moment >= opens) & (moment < F.col("window_end")))
+        .distinct()
+        .unionByName(windows, allowMissingColumns=True)
+        .groupBy(*ENROLLMENT)
+        .agg(*[measure.alias(name) for name, measure in measures.items()])
+    )
 
 
 def payment_measures() -> dict[str, Column]:
     """Whether, when first and how much an enrollment paid in its window, however late it posted."""
-    counted = in_window("paid_at")
     return {
-        "payment_made_flag": F.max(F.when(counted, 1).otherwise(0)),
-        "first_paid_at": F.min(F.when(counted, F.col("paid_at"))),
-        "recovery_amount": F.sum(F.when(counted, F.col("amount")).otherwise(0.0)),
+        "payment_made_flag": F.expr("int(count(amount) > 0)"),
+        "first_paid_at": F.expr("min(moment) FILTER (WHERE amount IS NOT NULL)"),
+        "recovery_amount": F.expr("coalesce(sum(amount), 0)"),
     }
 
 
 def payment_outcomes(enrollments: DataFrame, payments: DataFrame) -> DataFrame:
-    """Enrollments with their ``payment_measures`` and the ``prior_amount`` paid just before."""
-    earlier = F.expr(
-        f"paid_at >= assigned_at - make_dt_interval({HISTORY_DAYS}) AND paid_at < assigned_at"
+    """Enrollments with their ``payment_measures``."""
+    return summarize_windows(enrollments, payment_log(payments), **payment_measures())
+
+
+def amounts_before_and_after(enrollments: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each enrollment's ``recovery_amount``, and the ``prior_amount`` paid in the days before."""
+    return summarize_windows(
+        enrollments,
+        payment_log(payments),
+        days_before=HISTORY_DAYS,
+        prior_amount=F.expr("sum(if(moment < assigned_at, amount, 0))"),
+        recovery_amount=F.expr("sum(if(moment >= assigned_at, amount, 0))"),
     )
-    prior = F.sum(F.when(earlier, F.col("amount")).otherwise(0.0))
-    return summarize_activity(enrollments, payments, **payment_measures(), prior_amount=prior)
 
 
 def window_outcomes(enrollments: DataFrame, payments: DataFrame, arrears: DataFrame) -> DataFrame:
     """Each enrollment's outcomes. ``rolled_to_severe`` is null without a reading in the window."""
-    severe = (F.col("days_past_due") >= SEVERE_DAYS).cast("int")
-    return summarize_activity(
+    readings = arrears.where("days_past_due IS NOT NULL").selectExpr(
+        "borrower_id", "CAST(snapshot_date AS TIMESTAMP_NTZ) AS moment", "days_past_due"
+    )
+    return summarize_windows(
         enrollments,
-        payments,
-        [arrears.where("days_past_due IS NOT NULL")],
+        payment_log(payments),
+        readings,
         **payment_measures(),
-        rolled_to_severe=F.max(F.when(in_window("snapshot_date"), severe)),
+        rolled_to_severe=(F.max("days_past_due") >= SEVERE_DAYS).cast("int"),
     ).drop("assigned_at", "window_end")
 
 
 def first_payments(enrollments: DataFrame, payments: DataFrame) -> DataFrame:
     """Enrollments with the earliest payment in their window, or with nulls if there is none."""
-    payment = F.when(in_window("paid_at"), F.struct("paid_at", "payment_id", "amount"))
-    matched = summarize_activity(enrollments, payments, first=F.min(payment))
+    first = F.expr("min(struct(moment AS paid_at, payment_id, amount)) FILTER (WHERE amount > 0)")
+    matched = summarize_windows(enrollments, payment_log(payments), first=first)
     return matched.select(*ENROLLMENT, "first.payment_id", "first.paid_at", "first.amount")

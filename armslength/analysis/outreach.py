@@ -5,7 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from armslength.analysis.enrollment import in_window, successful_payments, summarize_activity
+from armslength.analysis.enrollment import (
+    in_window,
+    payment_log,
+    successful_payments,
+    summarize_windows,
+)
 from armslength.operators.arms import arm_counts, gap, per_arm
 from armslength.operators.asof import join_latest
 from armslength.operators.components import connected_components
@@ -17,19 +22,25 @@ ATTRIBUTION_LOOKBACK = timedelta(hours=168)
 
 def contact_history(enrollments: DataFrame, messages: DataFrame, payments: DataFrame) -> DataFrame:
     """For each enrollment, how far its own experiment's messages got within the window."""
-    sent = messages.withColumnRenamed("experiment_id", "sent_for").where("sent_for IS NOT NULL")
-    own = (F.col("sent_for") == F.col("experiment_id")) & in_window("sent_at")
+    sent = messages.where("experiment_id IS NOT NULL").selectExpr(
+        "borrower_id",
+        "sent_at AS moment",
+        "experiment_id AS sent_for",
+        "channel = 'sms' AS by_sms",
+        "delivered",
+        "if(opened_at >= sent_at, opened_at, NULL) AS opened_at",
+    )
+    own = F.col("sent_for") == F.col("experiment_id")
     delivered = own & F.col("delivered")
-    opened = delivered & (F.col("opened_at") >= F.col("sent_at")) & in_window("opened_at")
-    return summarize_activity(
+    return summarize_windows(
         enrollments,
-        payments,
-        [sent.drop("message_id", "contact_id")],
+        sent,
+        payment_log(payments),
         messaged=F.count_if(own) > 0,
         reached=F.count_if(delivered) > 0,
-        reached_by_sms=F.count_if(delivered & (F.col("channel") == "sms")) > 0,
-        first_opened_at=F.min(F.when(opened, F.col("opened_at"))),
-        last_paid_at=F.max(F.when(in_window("paid_at"), F.col("paid_at"))),
+        reached_by_sms=F.count_if(delivered & F.col("by_sms")) > 0,
+        first_opened_at=F.min(F.when(delivered & in_window("opened_at"), F.col("opened_at"))),
+        last_paid_at=F.max(F.when(F.col("amount").isNotNull(), F.col("moment"))),
     )
 
 

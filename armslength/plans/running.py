@@ -50,7 +50,7 @@ def sequential_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_adjusted_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sharpen the estimate of extra money by what each borrower paid before assignment."""
     payments = read_table(spark, data_dir, "payments")
-    amounts = enrollment.payment_outcomes(inputs.enrollments(spark, data_dir), payments)
+    amounts = enrollment.amounts_before_and_after(inputs.enrollments(spark, data_dir), payments)
     return recovery.history_adjusted(amounts)
 
 

@@ -57,11 +57,9 @@ class FirstPaymentJob(StreamJob):
         history = read_folders(self.spark, batch.schema, *self._log.versions().values())
 
         assigned = arrived.where("assigned_at IS NOT NULL")
-        newcomers = materialize(assigned.select("borrower_id").distinct())
         since = assigned.agg(F.min("assigned_at").cast("date")).first()[0]
         recent = history.where(F.col("paid_date") >= F.lit(since))
-        paid = join_lookup(recent, newcomers, ["borrower_id"], "left_semi")
-        of_new = first_payments(first_assignments(assigned, self._experiments), paid)
+        of_new = first_payments(first_assignments(assigned, self._experiments), recent)
 
         payers = successful_payments(arrived).select("borrower_id")
         of_known = first_payments(self._matches.lookup(payers, before=batch_no), arrived)

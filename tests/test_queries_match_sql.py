@@ -1,5 +1,7 @@
 """Every query that plain SQL can state returns exactly what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from armslength.plans import (
@@ -128,6 +130,7 @@ SIZE_AWARE = [
     "recovery_mean_test",
     "recovery_rank_test",
     "recovery_quantile_effects",
+    "first_assignments",
     "window_outcomes",
     "history_adjusted_recovery",
     "outreach_funnel",
@@ -138,23 +141,49 @@ SIZE_AWARE = [
     "stream_daily_recovery",
 ]
 
+OPEN_ENDED = [name for name in QUERIES if name not in STATED]
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, request):
+    """A query's result on a folder fixture's tables.
+
+    The first test of a kind runs the queries of all selected tests of that kind side by side. That
+    is several times faster, and it shows that queries in one session do not disturb each other.
+    """
+    results = {}
+
+    def run(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    def get(test, tables):
+        kind = (test.function, tables)
+        if kind not in results:
+            data_dir = request.getfixturevalue(tables)
+            selected = [item for item in request.session.items if item.function is test.function]
+            names = sorted({item.callspec.params["name"] for item in selected})
+            with ThreadPoolExecutor(max_workers=6) as pool:
+                results[kind] = {name: pool.submit(run, name, data_dir) for name in names}
+        return results[kind][test.callspec.params["name"]].result()
+
+    return get
+
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    expected = run_sql(STATED[name], data_dir)
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_query_matches_its_sql(request, result_of, name, tables):
+    expected = run_sql(STATED[name], request.getfixturevalue(tables))
+    assert_same_rows(result_of(request.node, tables), expected)
     assert expected.num_rows > 0 or tables == "empty_dir"
 
 
 @pytest.mark.parametrize("name", SIZE_AWARE)
-def test_large_input_path_matches_the_sql(spark, awkward_dir, as_if_large, name):
-    assert_same_rows(QUERIES[name](spark, awkward_dir), run_sql(STATED[name], awkward_dir))
+def test_large_input_path_matches_the_sql(request, result_of, awkward_dir, as_if_large, name):
+    assert_same_rows(result_of(request.node, "awkward_dir"), run_sql(STATED[name], awkward_dir))
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
-def test_open_ended_query_keeps_its_schema_on_odd_input(spark, awkward_dir, empty_dir, name):
-    awkward, empty = (QUERIES[name](spark, folder).toArrow() for folder in (awkward_dir, empty_dir))
+@pytest.mark.parametrize("name", OPEN_ENDED)
+def test_open_ended_query_keeps_its_schema_on_odd_input(request, result_of, name):
+    awkward, empty = (result_of(request.node, tables) for tables in ("awkward_dir", "empty_dir"))
     assert awkward.num_rows > 0
     assert (awkward.schema.names, awkward.schema.types) == (empty.schema.names, empty.schema.types)
