@@ -14,13 +14,13 @@ from armslength.spec import DEFAULT_SEED
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status: 1 if a data test failed, else 0."""
+    """Run one command. The exit status is 1 for a failed test or a missing layer, else 0."""
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("armslength").setLevel(logging.INFO)
     args = _parser().parse_args(argv)
     try:
         args.handler(args)
-    except workflow.DataQualityError as error:
+    except (workflow.DataQualityError, FileNotFoundError) as error:
         logging.getLogger(__name__).error("%s", error)
         return 1
     return 0

@@ -84,9 +84,10 @@ def test_commands_need_only_the_warehouse_folder(spark, loan_files, tmp_path, ca
         assert expected in printed
 
 
-def test_failed_data_test_fails_the_command(spark, awkward_dir, tmp_path, monkeypatch):
+def test_missing_layer_or_failed_test_fails_the_command(spark, awkward_dir, tmp_path, monkeypatch):
     where = ["--warehouse", str(tmp_path), "--prefix", "cli_failing"]
     events = table_path(awkward_dir, "raw_experiment_events")
+    assert cli.main(["build", *where]) == 1
     assert cli.main(["build", "--events", events, *where]) == 0
     monkeypatch.setattr(workflow, "stage", lambda raw: raw)
     assert cli.main(["test", *where]) == 1
