@@ -79,7 +79,7 @@ def _query(args: argparse.Namespace) -> None:
 def _list(args: argparse.Namespace) -> None:
     """List the ready-made queries."""
     for name, query in QUERIES.items():
-        print(f"{name:27} {query.__doc__}")
+        print(f"{name:27} {query.__doc__.splitlines()[0]}")
 
 
 def _parser() -> argparse.ArgumentParser:

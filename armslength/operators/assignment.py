@@ -1,6 +1,7 @@
 """Random assignment to two arms, with exact arm sizes in every stratum."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,10 +15,7 @@ from armslength.spec import DEFAULT_SEED, OUTREACH, ExperimentSpec
 
 DRAWS_PER_PASS = 20
 
-
-def half(stratum_size: Column) -> Column:
-    """Control's share of an even split. The odd row goes to treatment."""
-    return F.floor(stratum_size / 2)
+_BANDS_PER_DOUBLING = 16
 
 
 def assign_arms(
@@ -25,31 +23,43 @@ def assign_arms(
     key: Sequence[str],
     strata: Sequence[str],
     seed: int | Column = DEFAULT_SEED,
-    control_size: Callable[[Column], Column] = half,
+    control_share: float = 0.5,
+    assigned_before: str | None = None,
     spec: ExperimentSpec = OUTREACH,
 ) -> DataFrame:
-    """Add ``stratum_size`` and an arm, with exactly ``control_size`` controls in each stratum.
+    """Add ``stratum_size`` and an arm. Control gets ``control_share`` of a stratum, rounded down.
 
     Every row draws a ticket from its unique ``key``, and the lowest tickets go to control. No
     stratum is sorted to find them. Tickets are counted in bands, a row outside the band where
     control fills up is decided by its band alone, and only that one band is ranked. Bands narrow
-    towards the middle, where an even split must end, so it holds far fewer than sqrt(n) rows.
+    towards the place where the cut is expected, so it holds far fewer than sqrt(n) rows.
 
-    ``df`` is scanned three times and should be stored. ``control_size`` may use the strata.
+    To extend an earlier split, name the column with the number of the stratum's rows that were
+    ``assigned_before``; the share then holds for old and new rows together. ``df`` is scanned three
+    times and should be stored.
     """
+    if not 0 <= control_share <= 1:
+        raise ValueError(f"control_share must lie between 0 and 1, not {control_share}.")
+    share, earlier = F.lit(Decimal(str(control_share))), F.col("_earlier")
+    quota = F.floor(share * (earlier + F.col("stratum_size"))) - F.floor(share * earlier)
+
     ticket = F.col("_ticket")
-    closeness = F.floor(16 * F.log2(1 + F.abs(ticket) * float(2**53)))
+    distance = F.floor(_BANDS_PER_DOUBLING * F.log2(1 + F.abs(ticket) * float(2**53)))
     drawn = df.withColumns(
-        {"_stratum": fingerprint(F.lit(0), *strata), "_ticket": uniform(seed, "arm", *key) - 0.5}
-    ).withColumn("_band", (F.signum(ticket) * closeness).cast("int"))
+        {
+            "_stratum": fingerprint(F.lit(0), *strata),
+            "_earlier": F.col(assigned_before) if assigned_before else F.lit(0),
+            "_ticket": uniform(seed, "arm", *key) - control_share,
+        }
+    ).withColumn("_band", (F.signum(ticket) * distance).cast("int"))
 
     stratum = Window.partitionBy("_stratum")
     cuts = (
-        drawn.groupBy("_stratum", *strata, "_band")
+        drawn.groupBy("_stratum", "_earlier", "_band")
         .agg(F.count("*").alias("_rows"))
         .withColumn("stratum_size", F.sum("_rows").over(stratum))
         .withColumn("_below", F.sum("_rows").over(stratum.orderBy("_band")) - F.col("_rows"))
-        .withColumn("_seats", control_size(F.col("stratum_size")) - F.col("_below"))
+        .withColumn("_seats", quota.cast("long") - F.col("_below"))
         .where("(_seats > 0 OR _below = 0) AND _seats <= _rows")
         .select("_stratum", "stratum_size", "_seats", F.col("_band").alias("_cut"))
     )

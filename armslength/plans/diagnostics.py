@@ -8,26 +8,47 @@ from armslength.sources.tables import read_table
 
 
 def sample_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find finished experiments whose arm sizes miss the planned split."""
+    """Find finished experiments whose arm sizes miss the planned split.
+
+    A mismatch means that borrowers were lost or misrouted unevenly, which can fake a lift.
+    Experiments missing from the registry have no plan and no row.
+    """
     experiments = read_table(spark, data_dir, "experiments")
     return diagnostics.sample_ratio_check(inputs.staged_archive(spark, data_dir), experiments)
 
 
 def covariate_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the arms are alike in every borrower trait."""
+    """Check that the arms are alike in every borrower trait.
+
+    One row per trait, over its known values. The standardized difference compares means; the
+    Kolmogorov-Smirnov distance also sees differences in shape.
+    """
     return diagnostics.covariate_balance(inputs.staged(spark, data_dir))
 
 
 def arm_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List borrowers recorded in both arms of one finished experiment."""
+    """List borrowers recorded in both arms of one finished experiment.
+
+    Deduplication would hide that they may have had both kinds of outreach. ``staged_arm`` is null
+    if staging drops the borrower.
+    """
     return diagnostics.arm_conflicts(read_table(spark, data_dir, "archived_events"))
 
 
 def experiment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether experiments that share borrowers assigned them independently."""
+    """Test whether experiments that share borrowers assigned them independently.
+
+    One row per pair with a borrower in common. Columns ``cc`` to ``tt`` count them by their arm in
+    the first and the second experiment. The effects of ``entangled`` experiments cannot be told
+    apart.
+    """
     return diagnostics.experiment_overlap(inputs.staged_archive(spark, data_dir))
 
 
 def aa_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the false-alarm rate by testing the control arm against itself 200 times."""
+    """Measure the false-alarm rate by testing the control arm against itself 200 times.
+
+    No split has a true effect, so about one row in twenty should be significant. Many more would
+    mean that the z-test does not suit this data.
+    """
     return resampling.aa_calibration(inputs.staged(spark, data_dir))

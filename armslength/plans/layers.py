@@ -12,34 +12,56 @@ from armslength.sources.warehouse import Warehouse
 
 
 def raw_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the raw rows into the typed raw table and read it back by name."""
+    """Load the raw rows into the typed raw table and read it back by name.
+
+    The load replaces the table and changes no value, so the raw layer stays a faithful record of
+    what was received.
+    """
     return workflow.load_raw(Warehouse.scratch(spark), inputs.raw(spark, data_dir))
 
 
 def staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish one clean row per borrower as the staging view."""
+    """Publish one clean row per borrower as the staging view.
+
+    A borrower's latest row is chosen first and validated second. It must have an id, a balance, a
+    score and a label that names an arm once case and outer spaces are ignored.
+    """
     return Warehouse.scratch(spark).publish(workflow.STAGING, stage(inputs.raw(spark, data_dir)))
 
 
 def borrower_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the staged borrowers with tiers, risk flag and effective recovery as a view."""
+    """Publish the staged borrowers with tiers, risk flag and effective recovery as a view.
+
+    Every segment report starts here, so that all use the same definitions.
+    """
     return inputs.warehouse_with_views(spark, data_dir).read(workflow.INTERMEDIATE)
 
 
 def experiment_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the one row that decides the experiment: lift, z-test, guardrail, money, verdict."""
+    """Store the one row that decides the experiment: lift, z-test, guardrail, money, verdict.
+
+    There is a row even without borrowers. A statistic that lacks an arm or would divide by zero is
+    null, and then the verdict is 'RUN LONGER'. Values are rounded only after the decision.
+    """
     return workflow.publish_result(inputs.warehouse_with_views(spark, data_dir))
 
 
 def layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build all four layers in order and describe what was published."""
+    """Build all four layers in order and describe what was published.
+
+    One row per layer, with its kind and size read back from the catalog.
+    """
     warehouse = Warehouse.scratch(spark)
     workflow.build_layers(warehouse, inputs.raw(spark, data_dir))
     return workflow.describe_layers(warehouse)
 
 
 def staged_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every batch of corrections into the stored staged table."""
+    """Merge every batch of corrections into the stored staged table.
+
+    Returns one row per borrower still in the experiment. The newest change at the source decides,
+    so a batch may be late, repeated or out of order.
+    """
     table = corrections.CorrectedTable(spark, new_folder(spark, "staged"))
     table.initialize(inputs.staged(spark, data_dir))
     table.merge_deliveries(read_table(spark, data_dir, "raw_event_updates"))
@@ -47,7 +69,11 @@ def staged_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def results_after_each_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restate lift and verdict as they stood after each batch of corrections."""
+    """Restate lift and verdict as they stood after each batch of corrections.
+
+    An audit trail of what a reader would have seen at the time: an update counts from the batch
+    that delivered it. Values are unrounded.
+    """
     updates = read_table(spark, data_dir, "raw_event_updates")
     counts = ["n_ctrl", "n_trt", "conv_ctrl", "conv_trt"]
     results = corrections.results_by_delivery(inputs.staged(spark, data_dir), updates)

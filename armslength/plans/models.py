@@ -10,32 +10,56 @@ SEVERE_RISK_MODEL = Relation("models", "severe_risk")
 
 
 def scorecard_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well the rule-based scorecards match and rank the observed outcomes."""
+    """Measure how well the rule-based scorecards match and rank the observed outcomes.
+
+    One row per scorecard, over borrowers whose outcome is known. This is the bar that a learned
+    model has to clear.
+    """
     return models.evaluate_scorecards(inputs.staged(spark, data_dir))
 
 
 def logistic_treatment_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate treatment's effect on the odds of paying, at equal score, balance and risk."""
+    """Estimate treatment's effect on the odds of paying, at equal score, balance and risk.
+
+    One row per term. Score is in hundreds of points from 700, and balance in tens of thousands of
+    dollars.
+    """
     return models.treatment_odds(inputs.staged(spark, data_dir))
 
 
 def payment_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each borrower's chance of paying from the other borrowers' outcomes."""
+    """Learn each borrower's chance of paying from the other borrowers' outcomes.
+
+    A replacement for the payment scorecard. Everyone is scored, also with missing traits or an
+    unknown outcome.
+    """
     return models.payment_propensity(models.cross_fitted_chances(inputs.staged(spark, data_dir)))
 
 
 def uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn how much treatment helps each borrower, and pick the half most worth contacting."""
+    """Learn how much treatment helps each borrower, and pick the half most worth contacting.
+
+    Likely payers are not the same as persuadable ones. No borrower's own outcome enters their
+    ``uplift``.
+    """
     return models.uplift(models.cross_fitted_chances(inputs.staged(spark, data_dir)))
 
 
 def doubly_robust_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Narrow the lift's standard error with a learned payment model."""
+    """Narrow the lift's standard error with a learned payment model.
+
+    Always one row. The model removes the noise that traits explain, and randomization keeps its
+    errors from biasing the lift.
+    """
     return models.doubly_robust_lift(models.cross_fitted_chances(inputs.staged(spark, data_dir)))
 
 
 def severe_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the severe risk from past control arms, store the model and score today's borrowers."""
+    """Learn the severe risk from past control arms, store the model and score today's borrowers.
+
+    The risk is that under the standard reminder. It uses only traits known at enrollment, and no
+    outcome of the main experiment.
+    """
     trained = models.train_severe_risk(inputs.staged_archive(spark, data_dir))
     stored = Warehouse.scratch(spark).publish(SEVERE_RISK_MODEL, trained)
     return models.score_severe_risk(inputs.staged(spark, data_dir), stored)

@@ -15,51 +15,84 @@ BORROWER_SKETCHES = Relation("marts", "borrower_sketches")
 
 
 def results_by_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store an unrounded result and verdict for every finished experiment."""
+    """Store an unrounded result and verdict for every finished experiment.
+
+    Each is cleaned on its own, so a borrower can count in several. Variants other than 'treatment'
+    are left to ``multi_arm_comparison``.
+    """
     results = analyze(inputs.archive_metrics(spark, data_dir), inputs.PER_EXPERIMENT)
     return Warehouse.scratch(spark).publish(ARCHIVE_RESULTS, results)
 
 
 def p_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the two-sided p-value of the main experiment and of every finished one."""
+    """Give the two-sided p-value of the main experiment and of every finished one.
+
+    The main experiment is named 'main'. The p-value is null where the z-score is.
+    """
     return reports.p_values(_every_result(spark, data_dir), ["experiment"])
 
 
 def guardrail_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the change in the severe rate of the main experiment and of every finished one."""
+    """Give the change in the severe rate of the main experiment and of every finished one.
+
+    The guardrail passes if treatment's rate is at most 5% above control's. An unknown rate fails.
+    """
     return reports.guardrail_deltas(_every_result(spark, data_dir), ["experiment"])
 
 
 def multi_arm_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare every treatment variant with its control and pick a winner."""
+    """Compare every treatment variant with its control and pick a winner.
+
+    More variants mean more chances of a fluke, so the critical value rises with their number. An
+    experiment has no winner unless some variant may ship.
+    """
     arms = (OUTREACH.control, *portfolio.VARIANTS)
     return portfolio.compare_variants(inputs.archive_metrics(spark, data_dir, arms))
 
 
 def permutation_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test each finished experiment against its own stratified randomization."""
+    """Test each finished experiment against its own stratified randomization.
+
+    The p-value is exact, so it holds for arms too small for the z-test. Experiments need known
+    outcomes in both arms.
+    """
     return resampling.permutation_test(inputs.archive_metrics(spark, data_dir))
 
 
 def win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each finished experiment the chance that treatment is better, and the expected loss."""
+    """Give each finished experiment the chance that treatment is better, and the expected loss.
+
+    ``expected_loss`` is the payment rate given up, on average, by shipping. An arm without data
+    keeps its flat prior.
+    """
     return portfolio.win_probability(inputs.staged_archive(spark, data_dir))
 
 
 def shrunken_experiment_lifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shrink each finished experiment's lift towards the program's mean."""
+    """Shrink each finished experiment's lift towards the program's mean.
+
+    The best observed lifts tend to come from small, lucky experiments. ``tau2`` is the estimated
+    variance of the true lifts.
+    """
     return portfolio.shrink_lifts(inputs.staged_archive(spark, data_dir))
 
 
 def approx_distinct_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a small sketch per experiment and estimate distinct borrowers from the sketches."""
+    """Store a small sketch per experiment and estimate distinct borrowers from the sketches.
+
+    Distinct counts cannot be added up, but sketches can be merged. A new grouping therefore needs
+    no new scan. Estimates are typically within 1%.
+    """
     sketches = portfolio.borrower_sketches(read_table(spark, data_dir, "archived_events"))
     stored = Warehouse.scratch(spark).publish(BORROWER_SKETCHES, sketches)
     return portfolio.distinct_borrowers(stored, read_table(spark, data_dir, "experiments"))
 
 
 def approx_arm_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every arm's balances, incomes and recoveries by approximate percentiles."""
+    """Profile every arm's balances, incomes and recoveries by approximate percentiles.
+
+    One row per arm, metric and percentile. ``n`` is the exact number of known values.
+    """
     return portfolio.arm_quantiles(inputs.archive_metrics(spark, data_dir))
 
 

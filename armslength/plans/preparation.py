@@ -15,51 +15,87 @@ SAMPLE_SIZES_BY_SEED = {1: 40, 2: 25, 3: 15}
 
 
 def loan_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the needed columns of the delivered gzip CSV files, reading each by its own header."""
+    """Land the needed columns of the delivered gzip CSV files, reading each by its own header.
+
+    Senders order their columns freely, so position means nothing. Returns the landed table: a row
+    of untrimmed text per line, footers and repeats included. A file that lacks a needed column adds
+    no rows and is listed in the rejected-files table.
+    """
     return workflow.land_loan_files(Warehouse.scratch(spark), inputs.loan_files(spark, data_dir))
 
 
 def prepare_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the delivered loan files into a stored raw experiment table."""
+    """Turn the delivered loan files into a stored raw experiment table.
+
+    Late loans get an arm within their credit stratum, then outcomes drawn from the scorecards, then
+    planted faults. The table has a known lift of eight points and known defects, so it exercises
+    everything downstream.
+    """
     return _prepared_warehouse(spark, data_dir).read(workflow.RAW)
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows that preparation loads, selects and finally writes."""
+    """Count the rows that preparation loads, selects and finally writes.
+
+    One row per ``stage``. An operator can see at a glance whether a delivery was short; 'final'
+    exceeds 'cohort' by the planted duplicates.
+    """
     return _prepared_warehouse(spark, data_dir).read(workflow.STAGE_COUNTS)
 
 
 def loan_file_to_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run everything from the loan files to the stored verdict and its reports."""
+    """Run everything from the loan files to the stored verdict and its reports.
+
+    Returns the stored result row, which is the same on every run. Raises if staging fails a data
+    test.
+    """
     return workflow.run_experiment(Warehouse.scratch(spark), inputs.loan_files(spark, data_dir))
 
 
 def late_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select the loan book's late loans, with parsed numbers and a credit stratum."""
+    """Select the loan book's late loans, with parsed numbers and a credit stratum.
+
+    These are the borrowers eligible for outreach. The status must match exactly. Repeated rows and
+    missing ids stay, since cleaning belongs to staging.
+    """
     return preparation.late_cohort(read_table(spark, data_dir, "loans"))
 
 
 def stratified_assign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split every credit stratum of the late cohort exactly in half, at random but repeatably."""
+    """Split every credit stratum of the late cohort exactly in half, at random but repeatably.
+
+    Splitting within strata keeps chance from giving one arm the better credit. One row per cohort
+    row; in a stratum of odd size the spare row is treated.
+    """
     assigned = preparation.split_cohort(late_cohort(spark, data_dir))
     return assigned.select("id", "fico_bucket", "stratum_size", "experiment_group")
 
 
 def rerandomized_assign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Redraw the split until the arms match in amount, interest rate and earlier delinquencies."""
+    """Redraw the split until the arms match in amount, interest rate and earlier delinquencies.
+
+    Strata only balance the credit score. This keeps the first of up to 200 splits whose other means
+    lie within half a standard error.
+    """
     return preparation.split_until_balanced(late_cohort(spark, data_dir)).select(
         "id", "fico_bucket", *preparation.BALANCED_FIELDS, "experiment_group", "draws", "balanced"
     )
 
 
 def outcome_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every raw row's chance of paying and of rolling to severe delinquency, by rules."""
+    """Score every raw row's chance of paying and of rolling to severe delinquency, by rules.
+
+    Nothing is dropped. A row whose label does not normalize to 'treatment' is scored as untreated.
+    """
     scored = preparation.with_scores(inputs.raw(spark, data_dir))
     return scored.select("borrower_id", "fico_bucket", "payment_score", "severe_score")
 
 
 def bernoulli_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw two independent, repeatable flags per borrower, each with their payment score."""
+    """Draw two independent, repeatable flags per borrower, each with their payment score.
+
+    This is the draw that preparation uses for outcomes. One row per staged borrower.
+    """
     chance = preparation.payment_chance()
     draws = [
         bernoulli(chance, DEFAULT_SEED, name, "borrower_id").alias(name)
@@ -69,12 +105,20 @@ def bernoulli_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw three repeatable samples of an exact size from the archive."""
+    """Draw three repeatable samples of an exact size from the archive.
+
+    For audits and spot checks that someone must be able to redo. Each row carries its sample's
+    ``seed``; a table smaller than the sample is returned whole.
+    """
     return sample_rows(read_table(spark, data_dir, "archived_events"), SAMPLE_SIZES_BY_SEED)
 
 
 def fault_injection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plant known duplicates, nulls and malformed labels in the staged table."""
+    """Plant known duplicates, nulls and malformed labels in the staged table.
+
+    A cleaning job can then be held to exact numbers: 40 copies, 8 rows without score, balance and
+    income, and 15 bad labels.
+    """
     return preparation.plant_faults(inputs.staged(spark, data_dir), ["borrower_id"])
 
 

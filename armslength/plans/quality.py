@@ -13,42 +13,71 @@ from armslength.spec import OUTREACH
 
 
 def data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the unique, not-null and accepted-values tests on the raw and staging layers."""
+    """Run the unique, not-null and accepted-values tests on the raw and staging layers.
+
+    One row per layer and test. Staging should always pass; the raw layer's failures show how much
+    cleaning had to do.
+    """
     warehouse = Warehouse.scratch(spark)
     workflow.publish_views(warehouse, workflow.load_raw(warehouse, inputs.raw(spark, data_dir)))
     return workflow.check_layers(warehouse)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the borrower ids that the raw table holds more than once."""
+    """List the borrower ids that the raw table holds more than once.
+
+    Ids are compared as stored, and exact repeats count. No rows is a pass.
+    """
     return checks.repeated_values(inputs.raw(spark, data_dir), OUTREACH.unit)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the raw rows without a borrower id."""
+    """List the raw rows without a borrower id.
+
+    An empty id is not a missing one. No rows is a pass.
+    """
     return checks.null_rows(inputs.raw(spark, data_dir), OUTREACH.unit)
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the raw arm labels that are not exactly 'control' or 'treatment'."""
+    """List the raw arm labels that are not exactly 'control' or 'treatment'.
+
+    Each spelling is counted apart and nulls are left out. No rows is a pass.
+    """
     return checks.unaccepted_values(inputs.raw(spark, data_dir), OUTREACH.arm, OUTREACH.arms)
 
 
 def defect_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the raw table's surplus rows, missing fields and malformed labels."""
+    """Count the raw table's surplus rows, missing fields and malformed labels.
+
+    Always one row. A row may count under several defects. A label is repairable if staging's
+    normalization makes it valid.
+    """
     return quality.defect_profile(inputs.raw(spark, data_dir))
 
 
 def coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what number parsing would lose in each numeric field of the loan book."""
+    """Show what number parsing would lose in each numeric field of the loan book.
+
+    Unreadable text silently becomes null. One row per field counts it and names the commonest such
+    text, which usually points to the sender's mistake.
+    """
     return quality.coercion_audit(read_table(spark, data_dir, "loans"))
 
 
 def staging_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every raw row that staging drops, with the reason."""
+    """Store every raw row that staging drops, with the reason.
+
+    Only the first reason that applies is given. The job fails unless kept and dropped rows add up
+    to the raw table.
+    """
     return workflow.publish_quarantine(Warehouse.scratch(spark), inputs.raw(spark, data_dir))
 
 
 def dedup_latest_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each borrower's latest row by the calendar, and mark where text order disagrees."""
+    """Keep each borrower's latest row by the calendar, and mark where text order disagrees.
+
+    Staging compares months as text. This shows whom that affects. Rows are not validated, and an
+    unreadable month loses to any other.
+    """
     return latest_by_month(inputs.raw(spark, data_dir))

@@ -7,25 +7,44 @@ from armslength.plans import inputs
 
 
 def recovery_mean_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test each finished experiment's money per borrower, with and without capping outliers."""
+    """Test each finished experiment's money per borrower, with and without capping outliers.
+
+    Two rows per experiment. If 'raw' and 'capped' disagree, a few large payments carry the result.
+    ``incremental_dollars`` is the gain per borrower times the treated borrowers.
+    """
     return recovery.mean_test(inputs.archive_metrics(spark, data_dir))
 
 
 def recovery_per_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the arms in dollars recovered per dollar of balance."""
+    """Compare the arms in dollars recovered per dollar of balance.
+
+    A ratio of sums, so that an arm with larger loans does not look better. One row per credit tier
+    and one for 'All'.
+    """
     return recovery.per_balance(inputs.metrics(spark, data_dir))
 
 
 def recovery_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the arms' recovered amounts by rank."""
+    """Compare the arms' recovered amounts by rank.
+
+    Always one row. ``win_share`` is the chance that a treated borrower recovers more than a
+    control, ties counting half; no outlier can move it much.
+    """
     return recovery.rank_test(inputs.metrics(spark, data_dir))
 
 
 def recovery_quantile_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show at which percentiles treatment moves the recovered amount."""
+    """Show at which percentiles treatment moves the recovered amount.
+
+    Always 99 rows. Percentiles are amounts that occur, never interpolated.
+    """
     return recovery.quantile_effects(inputs.metrics(spark, data_dir))
 
 
 def bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put resampling intervals around the gaps in payment rate, severe rate and money."""
+    """Put resampling intervals around the gaps in payment rate, severe rate and money.
+
+    One row per metric, from 500 repeatable resamples. Unlike the z-test's interval, these need not
+    be symmetric.
+    """
     return resampling.bootstrap_intervals(inputs.metrics(spark, data_dir))

@@ -9,30 +9,50 @@ from armslength.plans.layers import borrower_metrics, experiment_results
 
 
 def arm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the stored result as one line per arm."""
+    """Show the stored result as one line per arm.
+
+    Always two rows, with the stored rounding.
+    """
     return reports.arm_summary(experiment_results(spark, data_dir))
 
 
 def evidence_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the statistics behind the stored verdict."""
+    """Show the statistics behind the stored verdict.
+
+    One row: both lifts, the z-score, its significance and the 95% interval.
+    """
     return reports.evidence(experiment_results(spark, data_dir))
 
 
 def economic_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the extra money that treatment recovered, in total and per borrower."""
+    """Show the extra money that treatment recovered, in total and per borrower.
+
+    These are differences of the stored, rounded values. Where the arms differ in size,
+    ``recovery_mean_test`` shows how to scale the total fairly.
+    """
     return reports.economic_impact(experiment_results(spark, data_dir))
 
 
 def segment_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show size, payment rate and severe rate for each credit tier and arm."""
+    """Show size, payment rate and severe rate for each credit tier and arm.
+
+    A lift that appears in every tier is not the work of one subgroup. Sorted by tier and arm.
+    """
     return reports.segment_breakdown(borrower_metrics(spark, data_dir))
 
 
 def segment_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show both payment rates and the lift for each credit tier."""
+    """Show both payment rates and the lift for each credit tier.
+
+    A tier with only one arm keeps its row and has no lift.
+    """
     return reports.segment_lift(inputs.metrics(spark, data_dir))
 
 
 def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export arm statistics for every mix of segments, with subtotals, for a dashboard."""
+    """Export arm statistics for every mix of segments, with subtotals, for a dashboard.
+
+    'All' in a segment column means any value, so a dashboard can filter without adding up rates.
+    Arms are never combined.
+    """
     return workflow.publish_dashboard(inputs.warehouse_with_views(spark, data_dir))

@@ -15,12 +15,19 @@ LIVE_RESULTS = Relation("marts", "live_experiment_results")
 
 
 def first_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the assignment log into one enrollment, with its window, per experiment and borrower."""
+    """Turn the assignment log into one enrollment, with its window, per experiment and borrower.
+
+    Invalid rows are dropped first. A borrower stays in the arm first given, whatever came later.
+    """
     return inputs.enrollments(spark, data_dir)
 
 
 def window_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive each enrollment's payment, recovered money and roll to severe from the logs."""
+    """Derive each enrollment's payment, recovered money and roll to severe from the logs.
+
+    A payment counts by when it was made, not when it was posted. Windows that are still open are
+    included.
+    """
     return enrollment.window_outcomes(
         inputs.enrollments(spark, data_dir),
         read_table(spark, data_dir, "payments"),
@@ -29,55 +36,90 @@ def window_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_experiment_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store an unrounded result and verdict for every running experiment."""
+    """Store an unrounded result and verdict for every running experiment.
+
+    Everyone counts in their first arm, reached or not. For a decision before the planned end, use
+    ``sequential_monitor``.
+    """
     spec = replace(OUTREACH, value="recovery_amount")
     results = analyze(window_outcomes(spark, data_dir), inputs.PER_EXPERIMENT, spec)
     return Warehouse.scratch(spark).publish(LIVE_RESULTS, results)
 
 
 def time_to_payment_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how fast each arm pays, allowing for windows that are still open."""
+    """Show how fast each arm pays, allowing for windows that are still open.
+
+    One row per arm and day on which someone first paid. It tells more payments from merely earlier
+    ones.
+    """
     payments = read_table(spark, data_dir, "payments")
     return monitoring.payment_curve(inputs.enrollments(spark, data_dir), payments)
 
 
 def sequential_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell day by day whether an experiment may stop."""
+    """Tell day by day whether an experiment may stop.
+
+    Looking at a z-test daily inflates its false alarms; this test stays valid. Once ``can_stop`` is
+    true it remains so.
+    """
     payments = read_table(spark, data_dir, "payments")
     return monitoring.sequential_monitor(inputs.enrollments(spark, data_dir), payments)
 
 
 def history_adjusted_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sharpen the estimate of extra money by what each borrower paid before assignment."""
+    """Sharpen the estimate of extra money by what each borrower paid before assignment.
+
+    One row per experiment. The adjusted estimate measures the same effect as the raw one, usually
+    with a smaller error.
+    """
     payments = read_table(spark, data_dir, "payments")
     amounts = enrollment.amounts_before_and_after(inputs.enrollments(spark, data_dir), payments)
     return recovery.history_adjusted(amounts)
 
 
 def roll_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each arm's borrowers move between delinquency bands."""
+    """Show how each arm's borrowers move between delinquency bands.
+
+    The detail behind the guardrail. A move counts if its later reading lies in the window; the
+    rates out of one band add up to 1.
+    """
     arrears = read_table(spark, data_dir, "arrears_snapshots")
     return monitoring.roll_rates(inputs.enrollments(spark, data_dir), arrears)
 
 
 def outreach_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count who in each arm was messaged, was reached, opened a message and then paid."""
+    """Count who in each arm was messaged, was reached, opened a message and then paid.
+
+    Counts are of enrollments, and each is at most the one before, so the step that loses most
+    stands out.
+    """
     return outreach.funnel(_contact_history(spark, data_dir))
 
 
 def reach_adjusted_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the effect on the borrowers whom an SMS really reached."""
+    """Estimate the effect on the borrowers whom an SMS really reached.
+
+    Failed deliveries and SMS sent to control both dilute the lift. Dividing by the gap in exposure
+    undoes that.
+    """
     return outreach.reach_adjusted_lift(_contact_history(spark, data_dir))
 
 
 def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit each payment to the last message delivered in the week before it."""
+    """Credit each payment to the last message delivered in the week before it.
+
+    One row per successful payment. Routine notices count too, and a payment without a message keeps
+    its row.
+    """
     messages = read_table(spark, data_dir, "outreach_messages")
     return outreach.last_touch(read_table(spark, data_dir, "payments"), messages)
 
 
 def linked_borrower_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group borrowers who share a phone or mailbox, to find where treatment can leak."""
+    """Group borrowers who share a phone or mailbox, to find where treatment can leak.
+
+    One row per messaged borrower. A cluster is named after its smallest id as text.
+    """
     messages = read_table(spark, data_dir, "outreach_messages")
     return outreach.households(messages, inputs.enrollments(spark, data_dir))
 

@@ -9,38 +9,66 @@ from armslength.sources.tables import read_table
 
 
 def segment_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test the lift in every segment of every finished experiment, limiting false discoveries."""
+    """Test the lift in every segment of every finished experiment, limiting false discoveries.
+
+    One row per experiment and segment that can be tested. Of the rows marked ``discovery`` in an
+    experiment, about 5% or fewer are expected to be flukes.
+    """
     return segments.segment_scan(inputs.archive_metrics(spark, data_dir))
 
 
 def segment_heterogeneity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether the lift is consistent across segments."""
+    """Test whether the lift is consistent across segments.
+
+    One row per dimension. ``i_squared`` is the share of the spread in lifts that noise does not
+    explain; it is null with fewer than two usable segments.
+    """
     return segments.heterogeneity(inputs.metrics(spark, data_dir))
 
 
 def stratified_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each finished experiment's lift within credit strata."""
+    """Estimate each finished experiment's lift within credit strata.
+
+    This matches how the arms were assigned and is immune to tiers being split unevenly. A tier with
+    only one arm is left out.
+    """
     return segments.stratified_lift(inputs.archive_metrics(spark, data_dir))
 
 
 def vintage_cumulative_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the lift across the months in which the loans were issued."""
+    """Track the lift across the months in which the loans were issued.
+
+    One row per readable month. The trailing year counts calendar months, whether or not they have
+    loans.
+    """
     return segments.vintage_lift(inputs.staged(spark, data_dir))
 
 
 def targeting_gain_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the payers won by treating only the top tenths of borrowers."""
+    """Estimate the payers won by treating only the top tenths of borrowers.
+
+    When outreach is rationed, this shows which ranking to use and where to stop. Ten rows for each
+    of credit score, debt ratio and balance, highest first.
+    """
     return segments.gain_curve(inputs.staged(spark, data_dir))
 
 
 def charge_off_followup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare later charge-offs by credit tier and arm."""
+    """Compare later charge-offs by credit tier and arm.
+
+    A payment in the window may only delay a loss. The rate is among borrowers still found in the
+    loan book, each counted once.
+    """
     loans = read_table(spark, data_dir, "loans")
     return segments.charge_off_followup(inputs.metrics(spark, data_dir), loans)
 
 
 def raked_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the lift of a rollout to today's late loans."""
+    """Estimate the lift of a rollout to today's late loans.
+
+    Each arm is reweighted to their mix of credit, balance and risk. The effective sizes show what
+    that costs in precision. An arm that cannot be made to match gives nulls.
+    """
     late = preparation.late_cohort(read_table(spark, data_dir, "loans"))
     described = late.dropna(subset=["loan_amnt", "fico_range_low"])
     population = with_segments(described.withColumnsRenamed(preparation.EVENT_NAMES))
@@ -48,5 +76,8 @@ def raked_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def responder_subgroups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find readable rules for groups with an unusual lift, and confirm them on held-out data."""
+    """Find readable rules for groups with an unusual lift, and confirm them on held-out data.
+
+    Each ``rule`` is a SQL condition on the staged table. Act only on those that are ``confirmed``.
+    """
     return subgroups.responder_subgroups(inputs.staged(spark, data_dir))

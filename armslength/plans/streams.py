@@ -12,31 +12,46 @@ from armslength.streaming.payments import DailyRecoveryJob, FirstPaymentJob
 
 
 def stream_staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the staged table current while raw rows stream in."""
+    """Keep the staged table current while raw rows stream in.
+
+    Ends with the rows of ``staged_events``, in whatever order they arrived.
+    """
     job = StagedEventsJob(spark, new_folder(spark, "staged-events"))
     return job.catch_up(replay_table(spark, data_dir, "raw_experiment_events"))
 
 
 def stream_experiment_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the result and verdict current while corrections and withdrawals stream in."""
+    """Keep the result and verdict current while corrections and withdrawals stream in.
+
+    Ends with the rounded result for the table that ``staged_upsert`` gives.
+    """
     job = LiveResultJob(spark, new_folder(spark, "live-result"), inputs.staged(spark, data_dir))
     return job.catch_up(replay_table(spark, data_dir, "raw_event_updates"))
 
 
 def stream_defect_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count defective updates per day as they stream in, and flag bad days."""
+    """Count defective updates per day as they stream in, and flag bad days.
+
+    An update counts once, on the day it was made at the source.
+    """
     job = DefectMonitorJob(spark, new_folder(spark, "defect-monitor"))
     return job.catch_up(replay_table(spark, data_dir, "raw_event_updates"))
 
 
 def stream_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign late loans to arms as they stream in, keeping every stratum balanced."""
+    """Assign late loans to arms as they stream in, keeping every stratum balanced.
+
+    One row per id. An enrollment is never changed, since outreach may already have begun.
+    """
     job = EnrollmentJob(spark, new_folder(spark, "enrollment"))
     return job.catch_up(replay_table(spark, data_dir, "loans"))
 
 
 def stream_first_payment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the assignment stream with the payment stream to find each first payment."""
+    """Match the assignment stream with the payment stream to find each first payment.
+
+    One row per enrollment that has paid in its window. Either log may run ahead of the other.
+    """
     experiments = read_table(spark, data_dir, "experiments")
     job = FirstPaymentJob(spark, new_folder(spark, "first-payment"), experiments)
     assignments = replay_table(spark, data_dir, "assignments")
@@ -44,13 +59,20 @@ def stream_first_payment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each arm's daily recovered money current from the payment stream."""
+    """Keep each arm's daily recovered money current from the payment stream.
+
+    A payment posted over 24 hours late is counted as such, and still belongs to the day it was
+    made.
+    """
     enrollments = inputs.enrollments(spark, data_dir)
     job = DailyRecoveryJob(spark, new_folder(spark, "daily-recovery"), enrollments)
     return job.catch_up(replay_table(spark, data_dir, "payments"))
 
 
 def stream_severe_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a live list of borrowers who rolled to severe delinquency, and of their cures."""
+    """Keep a live list of borrowers who rolled to severe delinquency, and of their cures.
+
+    Severe is 60 days past due or more. A cure is a later day whose readings are all under 16.
+    """
     job = SevereAlertsJob(spark, new_folder(spark, "severe-alerts"))
     return job.catch_up(replay_table(spark, data_dir, "arrears_snapshots"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from armslength.analysis.preparation import late_cohort
 from armslength.functions.lending import LATE_DAYS, SEVERE_DAYS
-from armslength.operators.assignment import assign_arms, half
+from armslength.operators.assignment import assign_arms
 from armslength.operators.skew import join_lookup
 from armslength.sources.keyed_table import KeyedTable
 from armslength.sources.tables import DATE, INT, LONG, TEXT, read_folders, schema_of
@@ -39,17 +39,16 @@ class EnrollmentJob(StreamJob):
     def store(self, batch: DataFrame, batch_no: int) -> None:
         arrivals = read_folders(self.spark, self._ARRIVALS, self._arrivals.write(batch, batch_no))
         before = read_folders(self.spark, self._SIZES, self._sizes.latest(before=batch_no))
-        enrolled = F.col("enrolled")
         assigned = assign_arms(
             join_lookup(arrivals, before, ["fico_bucket"], "left").fillna(0, ["enrolled"]),
             key=["id"],
-            strata=["fico_bucket", "enrolled"],
+            strata=["fico_bucket"],
             seed=self._seed,
-            control_size=lambda arrived: half(enrolled + arrived) - half(enrolled),
+            assigned_before="enrolled",
         )
         self._enrolled.write(assigned.select(*self._ENROLLED.names), batch_no)
         everyone = before.unionByName(arrivals.select("fico_bucket", F.lit(1).alias("enrolled")))
-        sizes = everyone.groupBy("fico_bucket").agg(F.sum(enrolled).alias("enrolled"))
+        sizes = everyone.groupBy("fico_bucket").agg(F.sum("enrolled").alias("enrolled"))
         self._sizes.write(sizes, batch_no)
 
     def read(self) -> DataFrame:

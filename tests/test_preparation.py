@@ -44,11 +44,17 @@ def test_assignment_equals_ranking_each_whole_stratum(spark, at_any_size, share)
     place = F.row_number().over(stratum.orderBy(uniform(7, "arm", "id")))
     arm = F.when(place <= F.floor(size * share), "control").otherwise("treatment")
     assert_same_rows(
-        assign_arms(rows, ["id"], ["stratum"], 7, lambda n: F.floor(n * share)),
+        assign_arms(rows, ["id"], ["stratum"], seed=7, control_share=share),
         rows.withColumns({"stratum_size": size, "experiment_group": arm}),
     )
 
 
+def test_extended_split_keeps_the_share_of_old_and_new_rows_together(spark):
+    rows = spark.range(93).withColumn("old", F.lit(7))
+    assigned = assign_arms(rows, ["id"], [], control_share=0.29, assigned_before="old")
+    assert assigned.where("experiment_group = 'control'").count() == 29 - 2
+
+
 def test_odd_row_goes_to_treatment_even_among_exact_copies(spark, at_any_size):
     rows = spark.createDataFrame([(bucket,) for bucket in "abbccccc"], "fico_bucket STRING")
     split = bag(preparation.split_cohort(rows).select("fico_bucket", "experiment_group"))
