@@ -6,7 +6,6 @@ The only folders ever removed are ones that this same process created.
 
 import tempfile
 import uuid
-from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -70,14 +69,15 @@ class VersionedFolder:
     """Numbered Parquet folders under ``path``, each visible only once it is completely written.
 
     If a number is written again, as when a stream replays a batch, the first complete write
-    stands. With ``keep``, this object removes its own older writes, but nobody else's.
+    stands. With ``keep``, this object retains only that many of the versions it wrote itself; it
+    never removes anybody else's.
     """
 
     def __init__(self, spark: SparkSession, path: str, keep: int | None = None) -> None:
         if set(path) & set("*?[]{}\\"):
             raise ValueError(f"Spark would read {path!r} as a pattern, not as a folder.")
         self.path, self._spark, self._keep = path, spark, keep
-        self._own_writes: deque[str] = deque()
+        self._own_writes: dict[int, list[str]] = {}
 
     def versions(self) -> dict[int, str]:
         """The folder of each complete version, in rising order."""
@@ -100,10 +100,8 @@ class VersionedFolder:
         folder = self._next_attempt(number)
         df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         if self._keep is not None:
-            self._own_writes.append(folder)
-            if len(self._own_writes) > self._keep:
-                files, oldest = _locate(self._spark, self._own_writes.popleft())
-                files.delete(oldest, True)
+            self._own_writes.setdefault(number, []).append(folder)
+            self._expire_own_writes()
         return self.versions()[number]
 
     def mark(self, number: int) -> None:
@@ -111,6 +109,12 @@ class VersionedFolder:
         files, marker = _locate(self._spark, f"{self._next_attempt(number)}/_SUCCESS")
         files.create(marker, False).close()
 
+    def _expire_own_writes(self) -> None:
+        for number in sorted(self._own_writes)[: -self._keep]:
+            for folder in self._own_writes.pop(number):
+                files, path = _locate(self._spark, folder)
+                files.delete(path, True)
+
     def _next_attempt(self, number: int) -> str:
         earlier = [int(folder.rpartition("_")[2]) for folder in self._glob(f"v{number}_*")]
         return f"{self.path}/v{number}_{max(earlier, default=-1) + 1:04d}"

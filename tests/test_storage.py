@@ -81,6 +81,13 @@ def test_only_a_folders_own_old_writes_are_removed(spark, tmp_path):
     assert list(folder.versions()) == [1, 4, 5]
 
 
+def test_retries_of_one_version_do_not_expire_the_one_before(spark, tmp_path):
+    folder = storage.VersionedFolder(spark, str(tmp_path), keep=2)
+    for number in (1, 2, 2, 2):
+        folder.write(spark.range(1), number)
+    assert list(folder.versions()) == [1, 2]
+
+
 def test_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
