@@ -27,6 +27,11 @@ def preference() -> list[Column]:
     return [F.desc_nulls_last("cohort_date"), *map(F.asc_nulls_last, others)]
 
 
+def calendar_preference() -> list[Column]:
+    """Like ``preference``, but the latest calendar month wins and an unreadable one loses."""
+    return [parse_month(F.col("cohort_date")).desc_nulls_last(), *preference()]
+
+
 def has_required_fields() -> Column:
     """Whether the row has an id, a balance and a credit score."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_FIELDS))
@@ -37,9 +42,12 @@ def has_valid_arm(arms: Sequence[str] = OUTREACH.arms) -> Column:
     return F.coalesce(normalize_label(F.col("experiment_group")).isin(*arms), F.lit(False))
 
 
-def winning_rows(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def winning_rows(
+    raw: DataFrame, by: Sequence[str] = (), order: Sequence[Column] | None = None
+) -> DataFrame:
     """Each borrower's preferred row, valid or not. Rows without an id belong to no borrower."""
-    return keep_first(raw.where("borrower_id IS NOT NULL"), ["borrower_id", *by], preference())
+    known = raw.where("borrower_id IS NOT NULL")
+    return keep_first(known, ["borrower_id", *by], order or preference())
 
 
 def clean(rows: DataFrame, arms: Sequence[str] = OUTREACH.arms) -> DataFrame:
@@ -52,13 +60,18 @@ def clean(rows: DataFrame, arms: Sequence[str] = OUTREACH.arms) -> DataFrame:
     )
 
 
-def stage(raw: DataFrame, by: Sequence[str] = (), arms: Sequence[str] = OUTREACH.arms) -> DataFrame:
+def stage(
+    raw: DataFrame,
+    by: Sequence[str] = (),
+    arms: Sequence[str] = OUTREACH.arms,
+    order: Sequence[Column] | None = None,
+) -> DataFrame:
     """One clean row per borrower, or per borrower and experiment if ``by`` names its columns.
 
-    The winner is chosen before it is validated. A borrower whose latest row is broken therefore
-    drops out instead of being counted with outdated values.
+    The winner is chosen by ``order``, by default ``preference``, before it is validated. A borrower
+    whose latest row is broken therefore drops out instead of being counted with outdated values.
     """
-    return clean(winning_rows(raw, by), arms)
+    return clean(winning_rows(raw, by, order), arms)
 
 
 def with_segments(rows: DataFrame) -> DataFrame:
@@ -114,11 +127,14 @@ def triage(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def latest_by_month(raw: DataFrame) -> DataFrame:
     """Each borrower's latest row by calendar month, marked if text order picks another date."""
-    known = raw.where("borrower_id IS NOT NULL")
-    dated = known.withColumn("cohort_month", parse_month(F.col("cohort_date")))
-    winners = keep_first(dated, ["borrower_id"], [F.desc_nulls_last("cohort_month"), *preference()])
-    as_text = known.groupBy("borrower_id").agg(F.max("cohort_date").alias("greatest_text"))
-    differs = ~F.col("cohort_date").eqNullSafe(F.col("greatest_text"))
-    return winners.join(as_text, "borrower_id").select(
-        *dated.columns, differs.alias("differs_from_text")
+    as_text = raw.groupBy("borrower_id").agg(F.max("cohort_date").alias("greatest_text"))
+    kept = F.col("cohort_date")
+    return (
+        winning_rows(raw, order=calendar_preference())
+        .join(as_text, "borrower_id")
+        .select(
+            *raw.columns,
+            parse_month(kept).alias("cohort_month"),
+            (~kept.eqNullSafe(F.col("greatest_text"))).alias("differs_from_text"),
+        )
     )

@@ -68,12 +68,12 @@ def _sql(args: argparse.Namespace) -> None:
     """Run a SQL statement on the built layers."""
     warehouse = _warehouse(args)
     workflow.open_layers(warehouse)
-    _deliver("result", warehouse.spark.sql(args.statement), args.output)
+    _deliver("result", warehouse.spark.sql(args.statement), args)
 
 
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
-    _deliver(args.name, QUERIES[args.name](_session(), args.data), args.output)
+    _deliver(args.name, QUERIES[args.name](_session(), args.data), args)
 
 
 def _list(args: argparse.Namespace) -> None:
@@ -91,6 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     delivered.add_argument("--seed", type=int, default=DEFAULT_SEED)
     saved = argparse.ArgumentParser(add_help=False)
     saved.add_argument("--output", help="new folder for the whole result; default: print its top")
+    saved.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "orc"])
 
     parser = argparse.ArgumentParser(prog="armslength")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -122,9 +123,9 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(_session(), args.warehouse, args.prefix)
 
 
-def _deliver(title: str, table: DataFrame, output: str | None) -> None:
-    if output:
-        table.write.parquet(output)
+def _deliver(title: str, table: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        table.write.save(args.output, args.format, header=True, escape='"')
     else:
         _show(title, table)
 

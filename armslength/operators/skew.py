@@ -76,20 +76,14 @@ class HotKeys:
 
 
 def salted_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    hot: HotKeys | None = None,
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``facts``, which may be skewed, to a ``lookup`` with few rows per key.
 
-    Pass ``hot`` if the heavy keys can be found more cheaply than by computing ``facts``.
+    The keys of ``facts`` are read once more to find the heavy ones.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A {how} join would return unmatched lookup rows once per lane.")
-    if hot is None:
-        hot = HotKeys.find(facts, keys)
+    _require_saltable(facts, lookup, keys, how)
+    hot = HotKeys.find(facts, keys)
     if not hot:
         return facts.join(lookup, list(keys), how)
     return hot.scatter(facts).join(hot.replicate(lookup), [*keys, LANE], how).drop(LANE)
@@ -106,6 +100,16 @@ def join_lookup(
 
     ``lookup`` is counted unless ``max_rows`` is known to bound it, so it should be stored.
     """
+    _require_saltable(facts, lookup, keys, how)
     if (lookup.count() if max_rows is None else max_rows) <= BROADCAST_ROWS:
         return facts.join(F.broadcast(lookup), list(keys), how)
     return salted_join(facts, lookup, keys, how)
+
+
+def _require_saltable(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> None:
+    """Refuse, at any size, a join that lanes would get wrong."""
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A {how} join would return unmatched lookup rows once per lane.")
+    fact_types, lookup_types = dict(facts.dtypes), dict(lookup.dtypes)
+    if any(fact_types[key] != lookup_types[key] for key in keys):
+        raise TypeError(f"The keys {list(keys)} must have the same types on both sides.")

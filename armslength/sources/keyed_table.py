@@ -1,6 +1,5 @@
 """Upserts on plain Parquet, for clusters without a table format that can MERGE."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,10 +7,14 @@ from pyspark.sql.types import StructType
 
 from armslength.operators.dedup import keep_first
 from armslength.operators.skew import join_lookup
-from armslength.sources.storage import VersionedFolder, materialize
+from armslength.sources.storage import VersionedFolder, materialize, stored_bytes
 from armslength.sources.tables import conform, read_folders
 
-# ``lookup`` can go back at least this many batches.
+# Batches are compacted at this share of the snapshot's size, or at this number whatever their size.
+COMPACTED_SHARE = 0.1
+MAX_PENDING_BATCHES = 500
+
+# The table stays readable as it was this many batches ago, for slow readers and replayed batches.
 KEPT_HISTORY = 16
 
 _INITIAL = -1
@@ -22,7 +25,8 @@ class KeyedTable:
 
     A merge writes only its own batch. Because rows win by ``order`` and not by arrival, late,
     repeated and reordered batches all lead to the same table. Reading resolves the batches against
-    the last snapshot, and after ``compact_every`` batches they are folded into a new one.
+    the last snapshot. They are folded into a new one when there are ``min_batches`` of them and
+    they are large enough to justify rewriting the table.
     """
 
     def __init__(
@@ -32,14 +36,12 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         order: Sequence[Column | str],
-        compact_every: int = 16,
+        min_batches: int = 16,
     ) -> None:
         self._spark, self._schema, self._keys, self._order = spark, schema, list(keys), order
-        self._compact_every = compact_every
-        # Recent history outlives its compaction, for slow readers and for replayed batches.
-        generations = 1 + math.ceil(KEPT_HISTORY / compact_every)
-        self._batches = VersionedFolder(spark, f"{folder}/batches", generations * compact_every)
-        self._snapshots = VersionedFolder(spark, f"{folder}/snapshots", generations)
+        self._min_batches = min_batches
+        self._batches = VersionedFolder(spark, f"{folder}/batches")
+        self._snapshots = VersionedFolder(spark, f"{folder}/snapshots")
 
     def initialize(self, rows: DataFrame) -> None:
         """Store the starting rows, one per key, unless an earlier run already has."""
@@ -53,7 +55,7 @@ class KeyedTable:
         """
         best = keep_first(conform(rows, self._schema), self._keys, self._order)
         folder = self._batches.write(best, batch_no)
-        if len(self._parts()[1]) >= self._compact_every:
+        if self._is_worth_compacting():
             self.compact()
         return self._load(folder)
 
@@ -78,8 +80,22 @@ class KeyedTable:
     def compact(self) -> None:
         """Fold the batches into a new snapshot, after which reading is a plain scan."""
         batches = self._parts()[1]
-        if batches:
-            self._snapshots.write(self.read(), max(batches))
+        if not batches:
+            return
+        self._snapshots.write(self.read(), max(batches))
+        settled = [n for n in self._snapshots.versions() if n <= max(batches) - KEPT_HISTORY]
+        if settled:
+            self._snapshots.expire(before=settled[-1])
+            self._batches.expire(before=settled[-1] + 1)
+
+    def _is_worth_compacting(self) -> bool:
+        snapshot, batches = self._parts()
+        if len(batches) < self._min_batches:
+            return False
+        if snapshot is None or len(batches) >= MAX_PENDING_BATCHES:
+            return True
+        pending = stored_bytes(self._spark, *batches.values())
+        return pending >= COMPACTED_SHARE * stored_bytes(self._spark, snapshot)
 
     def _parts(self, before: float = float("inf")) -> tuple[str | None, dict[int, str]]:
         """The newest snapshot, and the batches that came after it."""

@@ -69,15 +69,14 @@ class VersionedFolder:
     """Numbered Parquet folders under ``path``, each visible only once it is completely written.
 
     If a number is written again, as when a stream replays a batch, the first complete write
-    stands. With ``keep``, this object retains only that many of the versions it wrote itself; it
-    never removes anybody else's.
+    stands. With ``keep``, each write expires what lies that many numbers back.
     """
 
     def __init__(self, spark: SparkSession, path: str, keep: int | None = None) -> None:
         if set(path) & set("*?[]{}\\"):
             raise ValueError(f"Spark would read {path!r} as a pattern, not as a folder.")
         self.path, self._spark, self._keep = path, spark, keep
-        self._own_writes: dict[int, list[str]] = {}
+        self._own_writes: dict[str, int] = {}
 
     def versions(self) -> dict[int, str]:
         """The folder of each complete version, in rising order."""
@@ -99,9 +98,9 @@ class VersionedFolder:
             number = max(self.versions(), default=0) + 1
         folder = self._next_attempt(number)
         df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        self._own_writes[folder] = number
         if self._keep is not None:
-            self._own_writes.setdefault(number, []).append(folder)
-            self._expire_own_writes()
+            self.expire(before=number - self._keep + 1)
         return self.versions()[number]
 
     def mark(self, number: int) -> None:
@@ -109,11 +108,12 @@ class VersionedFolder:
         files, marker = _locate(self._spark, f"{self._next_attempt(number)}/_SUCCESS")
         files.create(marker, False).close()
 
-    def _expire_own_writes(self) -> None:
-        for number in sorted(self._own_writes)[: -self._keep]:
-            for folder in self._own_writes.pop(number):
-                files, path = _locate(self._spark, folder)
-                files.delete(path, True)
+    def expire(self, before: int) -> None:
+        """Remove the versions below ``before`` that this object wrote, but nobody else's."""
+        for folder in [folder for folder, number in self._own_writes.items() if number < before]:
+            files, path = _locate(self._spark, folder)
+            files.delete(path, True)
+            del self._own_writes[folder]
 
     def _next_attempt(self, number: int) -> str:
         earlier = [int(folder.rpartition("_")[2]) for folder in self._glob(f"v{number}_*")]
@@ -124,6 +124,12 @@ class VersionedFolder:
         return sorted(match.getPath().toString() for match in files.globStatus(path) or [])
 
 
+def stored_bytes(spark: SparkSession, *folders: str) -> int:
+    """The size of all files in ``folders``."""
+    located = (_locate(spark, folder) for folder in folders)
+    return sum(files.getContentSummary(path).getLength() for files, path in located)
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of ``location``."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -4,6 +4,8 @@ import math
 from datetime import date
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from armslength.functions import inference, lending, parsing, rules
@@ -26,6 +28,18 @@ def test_only_finite_decimals_are_numbers(spark):
     check(spark, parsing.to_number, "text STRING", accepted | dict.fromkeys(rejected))
 
 
+@settings(max_examples=10, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.text("0123456789.eE+- ", max_size=6), min_size=100, max_size=200))
+def test_numbers_are_read_as_python_reads_them(spark, texts):
+    def python_number(text):
+        try:
+            return float(text) if math.isfinite(float(text)) else None
+        except ValueError:
+            return None
+
+    check(spark, parsing.to_number, "text STRING", {text: python_number(text) for text in texts})
+
+
 def test_percent_sign_is_dropped_without_scaling(spark):
     cases = {"13.5%": 13.5, "13.5": 13.5, " 13.5 % ": 13.5, "%": None}
     check(spark, parsing.parse_percent, "text STRING", cases)

@@ -44,6 +44,11 @@ def test_salted_join_refuses_to_keep_unmatched_lookup_rows(skewed):
         salted_join(skewed, skewed, ["key"], "full")
 
 
+def test_keys_that_would_hash_differently_are_refused(skewed):
+    with pytest.raises(TypeError, match="same types"):
+        join_lookup(skewed, skewed.selectExpr("int(key) AS key"), ["key"])
+
+
 def test_marked_rows_are_the_kept_ones_and_none_is_lost(skewed, at_any_size):
     rows = skewed.drop("id")
     marked = mark_first(rows, ["key"], ["value"], "wins")

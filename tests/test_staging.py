@@ -2,6 +2,7 @@
 
 from armslength import stage
 from armslength.analysis.preparation import MALFORMED_LABELS
+from armslength.analysis.staging import calendar_preference
 from armslength.plans import inputs
 from tests.comparing import assert_same_rows, records
 from tests.made_up import event, frame
@@ -17,6 +18,12 @@ def test_greatest_date_as_text_wins_and_a_null_date_loses(spark):
     assert staged_rows(spark, *rows) == [event(cohort_date="Sep-2015")]
 
 
+def test_calendar_order_can_be_chosen_instead(spark):
+    rows = [event(cohort_date=month) for month in ("Dec-2018", "Sep-2015", "soon", None)]
+    staged = stage(frame(spark, "raw_experiment_events", rows), order=calendar_preference())
+    assert records(staged) == [event(cohort_date="Dec-2018")]
+
+
 def test_ties_go_to_the_lowest_row_with_nulls_last(spark):
     rows = [event(loan_balance=balance) for balance in (None, 9000.0, 8000.0)]
     assert staged_rows(spark, *rows) == [event(loan_balance=8000.0)]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from armslength.sources import storage
+from armslength.sources import keyed_table, storage
 from armslength.sources.keyed_table import KeyedTable
 from armslength.sources.loan_files import read_loan_files, write_loan_files
 from armslength.sources.tables import LONG, read_table, schema_of
@@ -136,10 +136,10 @@ def test_warehouse_rejects_bad_prefixes_and_unbuilt_tables(spark, tmp_path):
         Warehouse(spark, str(tmp_path)).attach(TABLE)
 
 
-@pytest.mark.parametrize("compact_every", [1, 2, 99])
-def test_keyed_table_keeps_the_best_row_whenever_it_compacts(spark, tmp_path, compact_every):
+@pytest.mark.parametrize("min_batches", [1, 2, 99])
+def test_keyed_table_keeps_the_best_row_whenever_it_compacts(spark, tmp_path, min_batches):
     schema = schema_of(key=LONG, version=LONG)
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], [F.desc("version")], compact_every)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], [F.desc("version")], min_batches)
     assert table.read().collect() == []
     table.initialize(spark.createDataFrame([(1, 5), (2, 5), (3, 5)], schema))
     table.initialize(spark.createDataFrame([(9, 9)], schema))
@@ -149,3 +149,23 @@ def test_keyed_table_keeps_the_best_row_whenever_it_compacts(spark, tmp_path, co
     wanted = spark.createDataFrame([(1,), (4,), (4,), (8,)], "key BIGINT")
     assert sorted(table.lookup(wanted, before=2).collect()) == [(1, 7), (4, 1)]
     assert table.lookup(wanted, before=0).collect() == [(1, 5)]
+
+
+def test_keyed_table_is_rewritten_only_for_enough_changes(spark, tmp_path, monkeypatch):
+    def rows(count, version):
+        return spark.range(count).selectExpr("xxhash64(id) AS key", f"{version} AS version")
+
+    def stored(part):
+        return list(storage.VersionedFolder(spark, str(tmp_path / part)).versions())
+
+    monkeypatch.setattr(keyed_table, "KEPT_HISTORY", 1)
+    schema = schema_of(key=LONG, version=LONG)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], [F.desc("version")], min_batches=1)
+    table.initialize(rows(50_000, 0))
+    table.merge(rows(5, 3))
+    assert (stored("snapshots"), stored("batches")) == ([-1], [1])
+    table.merge(rows(20_000, 1))
+    table.merge(rows(10_000, 2))
+    assert (stored("snapshots"), stored("batches")) == ([2, 3], [3])
+    versions = dict(table.read().groupBy("version").count().collect())
+    assert versions == {0: 30_000, 1: 10_000, 2: 9_995, 3: 5}

@@ -99,3 +99,11 @@ def test_queries_can_be_listed_and_stored(spark, awkward_dir, tmp_path, capsys):
     output = str(tmp_path / "staged")
     assert cli.main(["query", "staged_events", "--data", awkward_dir, "--output", output]) == 0
     assert_same_rows(spark.read.parquet(output), run_sql(layers_sql.STAGED_EVENTS, awkward_dir))
+
+
+def test_result_can_be_exported_as_csv(spark, sample_dir, tmp_path):
+    output = str(tmp_path / "extract")
+    export = ["--output", output, "--format", "csv"]
+    assert cli.main(["query", "dashboard_extract", "--data", sample_dir, *export]) == 0
+    expected = QUERIES["dashboard_extract"](spark, sample_dir)
+    assert_same_rows(spark.read.csv(output, expected.schema, header=True), expected)
