@@ -1,7 +1,5 @@
 """Learned models of payment and risk, and how the hand-made scorecards compare."""
 
-from collections.abc import Mapping
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +12,7 @@ from armslength.operators.arms import gap, per_arm
 from armslength.operators.logistic import fit_logistic, predict
 from armslength.operators.ranking import row_numbers
 from armslength.operators.reshape import with_every
-from armslength.sources.storage import materialize
+from armslength.sources.storage import materialize, temporary_steps
 from armslength.spec import DEFAULT_SEED
 
 FOLDS = 5
@@ -39,25 +37,18 @@ _INDICATORS = {
     "high_balance": f"loan_balance >= {lending.HIGH_BALANCE}",
     "low_balance": f"loan_balance < {lending.MID_BALANCE}",
 }
-_TRAIT_COLUMNS = (
-    "credit_score",
-    "debt_to_income",
-    "int_rate",
-    "loan_balance",
-    "annual_income",
-    "prior_delinquency",
-)
+_TRAITS = (*_MEASURED_TRAITS, *_INDICATORS)
+_TERMS = ("intercept", *_TRAITS, *[f"{name}_missing" for name in _MEASURED_TRAITS])
 _PREDICTION_TOLERANCE = 0.03
 
 
-def trait_terms() -> dict[str, Column]:
-    """Model inputs from loan and borrower traits: bounded, never null, and free of outcomes."""
-    terms = {"intercept": "1"}
+def model_inputs(staged: DataFrame, *kept: Column | str) -> DataFrame:
+    """The ``kept`` columns and terms made of traits: bounded, never null and free of outcomes."""
+    terms = {"intercept": "1"} | {name: f"if({rule}, 1, 0)" for name, rule in _INDICATORS.items()}
     for name, scaled in _MEASURED_TRAITS.items():
         terms[name] = f"least(greatest(coalesce({scaled}, 0), -{_TRAIT_LIMIT}), {_TRAIT_LIMIT})"
         terms[f"{name}_missing"] = f"int(({scaled}) IS NULL)"
-    terms |= {name: f"if({rule}, 1, 0)" for name, rule in _INDICATORS.items()}
-    return {name: F.expr(term) for name, term in terms.items()}
+    return staged.select(*kept, *[F.expr(f"{terms[name]} AS {name}") for name in _TERMS])
 
 
 def cross_fitted_chances(staged: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -66,14 +57,13 @@ def cross_fitted_chances(staged: DataFrame, seed: int = DEFAULT_SEED) -> DataFra
     Borrowers are dealt into folds by id, and each is scored by the model that left their fold out.
     """
     shown = ["borrower_id", "experiment_group", "payment_made_flag"]
-    dealt = F.pmod(random_bits(seed, "fold", "borrower_id"), F.lit(FOLDS)).cast("int")
-    borrowers = materialize(staged.select(*shown, *_TRAIT_COLUMNS, dealt.alias("fold")))
-    traits, fold = trait_terms(), F.col("fold")
+    fold = F.pmod(random_bits(seed, "fold", "borrower_id"), F.lit(FOLDS)).cast("int")
+    borrowers = materialize(model_inputs(staged, *shown, fold.alias("fold")))
     fits = fit_logistic(
         borrowers,
-        _payment_terms(traits, F.expr("if(experiment_group = 'treatment', 0.5D, -0.5D)")),
-        F.col("payment_made_flag"),
-        fold=fold,
+        _payment_terms(treated="experiment_group = 'treatment'"),
+        "payment_made_flag",
+        fold="fold",
         folds=FOLDS,
         ridge=RIDGE,
         tolerance=_PREDICTION_TOLERANCE,
@@ -81,8 +71,8 @@ def cross_fitted_chances(staged: DataFrame, seed: int = DEFAULT_SEED) -> DataFra
     models = [fit.coefficients for fit in fits]
     return borrowers.select(
         *shown,
-        predict(_payment_terms(traits, F.lit(-0.5)), models, fold).alias("if_control"),
-        predict(_payment_terms(traits, F.lit(0.5)), models, fold).alias("if_treated"),
+        predict(_payment_terms(treated="false"), models, "fold").alias("if_control"),
+        predict(_payment_terms(treated="true"), models, "fold").alias("if_treated"),
     )
 
 
@@ -140,41 +130,43 @@ def doubly_robust_lift(chances: DataFrame) -> DataFrame:
     )
 
 
+@temporary_steps()
 def train_severe_risk(staged: DataFrame) -> DataFrame:
     """Learn the risk of rolling to severe from control borrowers, as (term, coefficient) rows."""
-    terms = trait_terms()
-    (fit,) = fit_logistic(
-        staged.where("experiment_group = 'control'"),
-        terms,
-        F.col("rolled_to_severe"),
-        ridge=RIDGE,
-        tolerance=_PREDICTION_TOLERANCE,
-    )
-    model = pa.table({"term": list(terms), "coefficient": fit.coefficients})
+    label = "rolled_to_severe"
+    controls = materialize(model_inputs(staged.where("experiment_group = 'control'"), label))
+    (fit,) = fit_logistic(controls, _TERMS, label, ridge=RIDGE, tolerance=_PREDICTION_TOLERANCE)
+    model = pa.table({"term": _TERMS, "coefficient": fit.coefficients})
     return staged.sparkSession.createDataFrame(model)
 
 
 def score_severe_risk(staged: DataFrame, model: DataFrame) -> DataFrame:
     """Each borrower's ``severe_risk`` under the standard reminder, by a stored model."""
-    terms, coefficients = trait_terms(), dict(model.select("term", "coefficient").collect())
-    if set(coefficients) != set(terms):
+    coefficients = dict(model.select("term", "coefficient").collect())
+    if set(coefficients) != set(_TERMS):
         raise ValueError("The stored model has other terms than this version scores; retrain it.")
-    risk = predict(terms, [[coefficients[name] for name in terms]])
-    return staged.select("borrower_id", "experiment_group", risk.alias("severe_risk"))
+    shown = ["borrower_id", "experiment_group"]
+    risk = predict(_TERMS, [[coefficients[name] for name in _TERMS]])
+    return model_inputs(staged, *shown).select(*shown, risk.alias("severe_risk"))
 
 
+@temporary_steps()
 def treatment_odds(staged: DataFrame) -> DataFrame:
-    """An unpenalized logistic model of paying; all null if it has no single finite solution."""
+    """An unpenalized logistic model of paying; all null if it has no single finite solution.
+
+    Borrowers with equal terms and outcome are counted first, so the iterations scan only those
+    counts.
+    """
     terms = {
-        "intercept": F.lit(1),
-        "treated": F.col("experiment_group") == "treatment",
-        "credit_score": (F.col("credit_score") - 700) / 100,
-        "loan_balance": F.col("loan_balance") / 10_000,
-        "high_risk_flag": F.col("high_risk_flag"),
+        "intercept": "1",
+        "treated": "experiment_group = 'treatment'",
+        "credit_score": "(credit_score - 700) / 100",
+        "loan_balance": "loan_balance / 10000",
+        "high_risk_flag": "high_risk_flag",
     }
     inputs = ["experiment_group", "credit_score", "loan_balance", "high_risk_flag"]
-    patterns = with_segments(staged).groupBy(*inputs, "payment_made_flag").count()
-    (fit,) = fit_logistic(patterns, terms, F.col("payment_made_flag"), weight=F.col("count"))
+    patterns = materialize(with_segments(staged).groupBy(*inputs, "payment_made_flag").count())
+    (fit,) = fit_logistic(patterns, list(terms.values()), "payment_made_flag", weight="count")
     unknown = pa.nulls(len(terms), pa.float64())
     table = pa.table(
         {
@@ -216,7 +208,6 @@ def evaluate_scorecards(staged: DataFrame) -> DataFrame:
     return with_every(evaluation, scorecard=["payment", "severe"]).fillna(0, ["n"])
 
 
-def _payment_terms(traits: Mapping[str, Column], arm: Column) -> dict[str, Column]:
-    """The traits, and how each changes the response to ``arm``, which is -1/2 or +1/2."""
-    responsive = ["intercept", *_MEASURED_TRAITS, *_INDICATORS]
-    return {**traits, **{f"{name}_if_treated": traits[name] * arm for name in responsive}}
+def _payment_terms(treated: str) -> list[str]:
+    """The plain terms, the effect of being ``treated``, and how each trait changes that effect."""
+    return [*_TERMS, *[f"{name} * if({treated}, 0.5D, -0.5D)" for name in ("intercept", *_TRAITS)]]

@@ -5,7 +5,7 @@ few dozen terms, Newton's method needs about five scans for all folds together.
 standard errors and shows when the likelihood has no finite maximum.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armslength.functions import kernels
-from armslength.sources.storage import materialize, temporary_steps
 
 MAX_SCANS = 60
 _SINGULAR = 1e-12
@@ -57,31 +56,26 @@ class LogisticFit:
         )
 
 
-@temporary_steps()
 def fit_logistic(
     df: DataFrame,
-    terms: Mapping[str, Column],
-    label: Column,
+    terms: Sequence[str],
+    label: str,
     *,
-    weight: Column | None = None,
-    fold: Column | None = None,
+    weight: str = "1",
+    fold: str = "-1",
     folds: int = 1,
     ridge: float = 0.0,
     tolerance: float = 1e-5,
 ) -> list[LogisticFit]:
     """Model the log-odds of the 0/1 ``label`` as a weighted sum of the non-null ``terms``.
 
-    Returns ``folds`` models, of which model k never sees the rows whose ``fold`` is k. Rows with a
-    null label are left out. Each scan brings back only one gradient and one matrix per model. The
-    error that remains is about the square of ``tolerance``.
+    Terms, label, weight and fold are SQL expressions on ``df``, which should be stored. Returns
+    ``folds`` models, of which model k never sees the rows whose ``fold`` is k. Rows with a null
+    label are left out. Each scan brings back only one gradient and one matrix per model. The error
+    that remains is about the square of ``tolerance``.
     """
-    design = materialize(
-        df.where(label.isNotNull()).select(
-            (F.lit(-1) if fold is None else fold).alias("_fold"),
-            (F.lit(1) if weight is None else weight).cast("double").alias("_weight"),
-            label.cast("double").alias("_label"),
-            *[term.cast("double").alias(name) for name, term in terms.items()],
-        )
+    design = df.where(f"({label}) IS NOT NULL").selectExpr(
+        *[f"double({value}) AS _{i}" for i, value in enumerate([fold, weight, label, *terms])]
     )
     fits = [LogisticFit(np.zeros(len(terms))) for _ in range(folds)]
     for _ in range(MAX_SCANS):
@@ -99,18 +93,14 @@ def fit_logistic(
     return fits
 
 
-def predict(
-    terms: Mapping[str, Column], models: Sequence[Sequence[float]], fold: Column | None = None
-) -> Column:
-    """The probability, strictly between 0 and 1, under the coefficients of the row's fold.
+def predict(terms: Sequence[str], models: Sequence[Sequence[float]], fold: str = "0") -> Column:
+    """The probability, strictly between 0 and 1, under the coefficients of the row's ``fold``.
 
     Coefficients are cut to nine places, which hides the order in which their sums were added.
     """
-    rows = (", ".join(f"{weight:.9f}D" for weight in model) for model in models)
-    table = F.expr(f"array({', '.join(f'array({row})' for row in rows)})")
-    weights = table[0 if fold is None else fold]
-    log_odds = sum(weights[i] * term for i, term in enumerate(terms.values()))
-    return 1 / (1 + F.exp(-F.least(F.greatest(log_odds, F.lit(-30.0)), F.lit(30.0))))
+    by_fold = (", ".join(f"{weight:.9f}D" for weight in weights) for weights in zip(*models))
+    log_odds = " + ".join(f"({x}) * array({weights})[{fold}]" for x, weights in zip(terms, by_fold))
+    return F.expr(f"1 / (1 + exp(-least(greatest({log_odds}, -30), 30)))")
 
 
 def _invert(information: np.ndarray) -> np.ndarray | None:

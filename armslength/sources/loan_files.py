@@ -78,6 +78,7 @@ def write_loan_files(lines: DataFrame, folder: str, lines_per_piece: int | None
         .sortWithinPartitions("file_name", "piece", "line_no")
         .select("file_name", "piece", "line_text")
         .write.partitionBy("file_name", "piece")
+        .option("zlib.compress.level", "BEST_SPEED")
         .text(folder, compression="gzip")
     )
 
