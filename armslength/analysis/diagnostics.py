@@ -8,6 +8,7 @@ from armslength.functions.parsing import normalize_label
 from armslength.operators.arms import arm_counts, gap
 from armslength.operators.ranking import running_totals
 from armslength.operators.reshape import stack, with_every
+from armslength.operators.skew import join_large
 
 # Chi-square with one degree of freedom exceeds this by chance once in a thousand times.
 CHI_SQUARE_ALARM = 10.828
@@ -78,17 +79,13 @@ def arm_conflicts(archive: DataFrame) -> DataFrame:
     labelled = archive.where("borrower_id IS NOT NULL").withColumn(
         "experiment_group", normalize_label(F.col("experiment_group"))
     )
-    return (
-        arm_counts(labelled, key)
-        .where("n_ctrl > 0 AND n_trt > 0")
-        .join(stage(archive, ["experiment_id"]), key, "left")
-        .selectExpr(
-            "experiment_id",
-            "borrower_id",
-            "n_ctrl AS control_rows",
-            "n_trt AS treatment_rows",
-            "experiment_group AS staged_arm",
-        )
+    conflicts = arm_counts(labelled, key).where("n_ctrl > 0 AND n_trt > 0")
+    return join_large(conflicts, stage(archive, ["experiment_id"]), key, "left").selectExpr(
+        "experiment_id",
+        "borrower_id",
+        "n_ctrl AS control_rows",
+        "n_trt AS treatment_rows",
+        "experiment_group AS staged_arm",
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from armslength.analysis.enrollment import in_window, payment_outcomes
 from armslength.functions.lending import arrears_band
 from armslength.operators.arms import gap, per_arm, rate_gap_variance
+from armslength.operators.skew import join_large
 
 # The sequential test mixes over true lifts with this variance, a spread of eight points.
 LIFT_PRIOR_VARIANCE = 0.0064
@@ -81,7 +82,7 @@ def roll_rates(enrollments: DataFrame, arrears: DataFrame) -> DataFrame:
     origin = ["experiment_id", "experiment_group", "from_band"]
     leaving = F.sum("n_moves").over(Window.partitionBy(*origin))
     return (
-        moves.join(enrollments, "borrower_id")
+        join_large(moves, enrollments, ["borrower_id"])
         .where(in_window("snapshot_date"))
         .groupBy(*origin, "to_band")
         .agg(F.count("*").alias("n_moves"))

@@ -14,7 +14,7 @@ from armslength.analysis.enrollment import (
 from armslength.operators.arms import arm_counts, gap, per_arm
 from armslength.operators.asof import join_latest
 from armslength.operators.components import connected_components
-from armslength.operators.skew import HotKeys, salted_join
+from armslength.operators.skew import HotKeys, join_large, salted_join
 from armslength.sources.storage import materialize
 
 ATTRIBUTION_LOOKBACK = timedelta(hours=168)
@@ -99,26 +99,22 @@ def households(messages: DataFrame, enrollments: DataFrame) -> DataFrame:
         messages.where("borrower_id IS NOT NULL").select("borrower_id", "contact_id").distinct()
     )
     members = materialize(_household_members(contacts.where("contact_id IS NOT NULL")))
+    enrolled = join_large(members, enrollments, ["borrower_id"])
     mixed = (
-        arm_counts(members.join(enrollments, "borrower_id"), ["household", "experiment_id"])
+        arm_counts(enrolled, ["household", "experiment_id"])
         .groupBy("household")
         .agg(F.expr("bool_or(n_ctrl > 0 AND n_trt > 0) AS mixed_arms"))
     )
-    clusters = (
-        members.groupBy("household")
-        .agg(F.min("borrower_id").alias("cluster_id"), F.count("*").alias("cluster_size"))
-        .join(mixed, "household", "left")
+    sizes = members.groupBy("household").agg(
+        F.min("borrower_id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    return (
-        contacts.select("borrower_id")
-        .distinct()
-        .join(salted_join(members, clusters, ["household"]), "borrower_id", "left")
-        .selectExpr(
-            "borrower_id",
-            "coalesce(cluster_id, borrower_id) AS cluster_id",
-            "coalesce(cluster_size, 1) AS cluster_size",
-            "coalesce(mixed_arms, false) AS mixed_arms",
-        )
+    clustered = salted_join(members, join_large(sizes, mixed, ["household"], "left"), ["household"])
+    everyone = contacts.select("borrower_id").distinct()
+    return join_large(everyone, clustered, ["borrower_id"], "left").selectExpr(
+        "borrower_id",
+        "coalesce(cluster_id, borrower_id) AS cluster_id",
+        "coalesce(cluster_size, 1) AS cluster_size",
+        "coalesce(mixed_arms, false) AS mixed_arms",
     )
 
 

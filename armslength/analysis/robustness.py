@@ -18,6 +18,7 @@ from armslength.operators.arms import (
     z_test,
 )
 from armslength.operators.dedup import keep_first
+from armslength.operators.skew import join_large
 from armslength.spec import OUTREACH
 
 # Experiments are planned to find a lift of this size with this probability.
@@ -124,7 +125,7 @@ def household_robust_lift(outcomes: DataFrame, households: DataFrame) -> DataFra
         "conv_trt": treated * paid,
     }
     sums = (
-        outcomes.join(households, "borrower_id", "left")
+        join_large(outcomes, households, ["borrower_id"], "left")
         .groupBy("experiment_id", F.coalesce("cluster_id", "borrower_id"))
         .agg(*[F.sum(part).alias(name) for name, part in parts.items()])
         .groupBy("experiment_id")

@@ -11,6 +11,7 @@ from armslength.functions.parsing import parse_month
 from armslength.operators.arms import gap, observed_rates, per_arm, side_by_side, z_test
 from armslength.operators.ranking import with_tile
 from armslength.operators.reshape import stack, with_every
+from armslength.operators.skew import join_large
 from armslength.sources.storage import materialize
 
 DIMENSIONS = (*SEGMENT_COLUMNS, "state")
@@ -160,7 +161,7 @@ def charge_off_followup(metrics: DataFrame, loans: DataFrame) -> DataFrame:
         F.bool_or(F.col("loan_status").eqNullSafe("Charged Off")).alias("charged_off")
     )
     return (
-        metrics.join(book, "borrower_id", "left")
+        join_large(metrics, book, ["borrower_id"], "left")
         .groupBy("fico_tier", "experiment_group")
         .agg(
             F.expr("count(*) AS n"),

@@ -9,6 +9,7 @@ from armslength.functions import lending
 from armslength.functions.parsing import fill_default, normalize_label, parse_month
 from armslength.functions.rules import gated_value
 from armslength.operators.dedup import keep_first, mark_first
+from armslength.operators.skew import join_large
 from armslength.sources.tables import EVENT_COLUMNS
 from armslength.spec import OUTREACH
 
@@ -128,13 +129,9 @@ def triage(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def latest_by_month(raw: DataFrame) -> DataFrame:
     """Each borrower's latest row by calendar month, marked if text order picks another date."""
     as_text = raw.groupBy("borrower_id").agg(F.max("cohort_date").alias("greatest_text"))
-    kept = F.col("cohort_date")
-    return (
-        winning_rows(raw, order=calendar_preference())
-        .join(as_text, "borrower_id")
-        .select(
-            *raw.columns,
-            parse_month(kept).alias("cohort_month"),
-            (~kept.eqNullSafe(F.col("greatest_text"))).alias("differs_from_text"),
-        )
+    winners, kept = winning_rows(raw, order=calendar_preference()), F.col("cohort_date")
+    return join_large(winners, as_text, ["borrower_id"]).select(
+        *raw.columns,
+        parse_month(kept).alias("cohort_month"),
+        (~kept.eqNullSafe(F.col("greatest_text"))).alias("differs_from_text"),
     )

@@ -54,7 +54,7 @@ def running_totals(
         )
     )
     so_far = Window.partitionBy("_slice").orderBy(*order)
-    return sliced.join(offsets, "_slice").select(
+    return _join_slices(sliced, offsets).select(
         *df.columns,
         *[(F.col(f"_{c}_before") + F.sum(c).over(so_far)).alias(f"{c}_upto") for c in columns],
         *[f"{c}_total" for c in columns],
@@ -73,7 +73,7 @@ def running_max(
     )
     within = F.max(column).over(Window.partitionBy("_slice").orderBy(*order))
     return (
-        sliced.join(carried, "_slice")
+        _join_slices(sliced, carried)
         .withColumn(column, F.greatest(within, "_carried"))
         .select(*df.columns)
     )
@@ -136,6 +136,11 @@ def _freeze_slices(ranged: DataFrame, by: Sequence[str]) -> DataFrame:
     return materialize(ranged.withColumn("_slice", label))
 
 
+def _join_slices(sliced: DataFrame, per_slice: DataFrame) -> DataFrame:
+    """Attach one row per slice, in the shuffle that the window within slices needs anyway."""
+    return sliced.join(per_slice.hint("shuffle_hash"), "_slice")
+
+
 def _group_of_slices(by: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*[f"_slice.{name}" for name in by])
 

@@ -21,6 +21,11 @@ def task_count(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(rows: int) -> bool:
+    """Whether a narrow table of this many rows may be sent to every executor."""
+    return rows <= BROADCAST_ROWS
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys with too many rows for one task, and over how many lanes to spread each.
@@ -85,8 +90,8 @@ def salted_join(
     _require_saltable(facts, lookup, keys, how)
     hot = HotKeys.find(facts, keys)
     if not hot:
-        return facts.join(lookup, list(keys), how)
-    return hot.scatter(facts).join(hot.replicate(lookup), [*keys, LANE], how).drop(LANE)
+        return join_large(facts, lookup, keys, how)
+    return join_large(hot.scatter(facts), hot.replicate(lookup), [*keys, LANE], how).drop(LANE)
 
 
 def join_lookup(
@@ -101,11 +106,21 @@ def join_lookup(
     ``lookup`` is counted unless ``max_rows`` is known to bound it, so it should be stored.
     """
     _require_saltable(facts, lookup, keys, how)
-    if (lookup.count() if max_rows is None else max_rows) <= BROADCAST_ROWS:
+    if fits_broadcast(lookup.count() if max_rows is None else max_rows):
         return facts.join(F.broadcast(lookup), list(keys), how)
     return salted_join(facts, lookup, keys, how)
 
 
+def join_large(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join two tables that both grow with the data and have no heavy keys.
+
+    Left alone, the planner would broadcast a side whenever its compressed input looks small.
+    """
+    return left.join(right.hint("merge"), list(keys), how)
+
+
 def _require_saltable(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> None:
     """Refuse, at any size, a join that lanes would get wrong."""
     if how not in ("inner", "left", "left_semi", "left_anti"):

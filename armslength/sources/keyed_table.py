@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from armslength.operators.dedup import keep_first
-from armslength.operators.skew import join_lookup
+from armslength.operators.skew import fits_broadcast, join_lookup
 from armslength.sources.storage import VersionedFolder, materialize, stored_bytes
 from armslength.sources.tables import conform, read_folders
 
@@ -53,29 +54,32 @@ class KeyedTable:
 
         ``batch_no`` defaults to the next one. Given numbers must rise from 0 or repeat a batch.
         """
-        best = keep_first(conform(rows, self._schema), self._keys, self._order)
-        folder = self._batches.write(best, batch_no)
+        folder = self._batches.write(self._best(conform(rows, self._schema)), batch_no)
         if self._is_worth_compacting():
             self.compact()
         return self._load(folder)
 
     def read(self) -> DataFrame:
-        """The current row of every key. Snapshot rows that no batch touches are not ranked."""
+        """The current row of every key.
+
+        While the batches are small enough to broadcast, the rows they do not touch stay unshuffled.
+        """
         snapshot, batches = self._parts()
-        if not batches:
-            return self._load(snapshot)
         base, changes = self._load(snapshot), self._load(*batches.values())
-        contested = base.join(changes, self._keys, "left_semi").unionByName(changes)
-        winners = keep_first(contested, self._keys, self._order)
-        untouched = base.join(changes, self._keys, "left_anti")
-        return untouched.unionByName(winners).select(*self._schema.names)
+        if not batches:
+            return base
+        if snapshot is None or not fits_broadcast(changes.count()):
+            return self._best(base.unionByName(changes))
+        touched = F.broadcast(changes.select(*self._keys))
+        winners = self._best(changes.unionByName(base.join(touched, self._keys, "left_semi")))
+        return winners.unionByName(base.join(touched, self._keys, "left_anti"))
 
     def lookup(self, wanted: DataFrame, before: float = float("inf")) -> DataFrame:
         """The rows that match ``wanted``, a table of key columns, as of just ``before`` a batch."""
         snapshot, batches = self._parts(before)
         history = self._load(snapshot, *batches.values())
         found = join_lookup(history, materialize(wanted.distinct()), wanted.columns, "left_semi")
-        return keep_first(found, self._keys, self._order).select(*self._schema.names)
+        return self._best(found).select(*self._schema.names)
 
     def compact(self) -> None:
         """Fold the batches into a new snapshot, after which reading is a plain scan."""
@@ -104,5 +108,8 @@ class KeyedTable:
         later = {n: path for n, path in self._batches.versions().items() if covered < n < before}
         return snapshots.get(covered), later
 
+    def _best(self, rows: DataFrame) -> DataFrame:
+        return keep_first(rows, self._keys, self._order)
+
     def _load(self, *folders: str | None) -> DataFrame:
         return read_folders(self._spark, self._schema, *folders)

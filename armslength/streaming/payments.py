@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armslength.analysis.enrollment import (
+    ENROLLMENT,
     first_assignments,
     first_payments,
     in_window,
@@ -20,7 +21,7 @@ class FirstPaymentJob(StreamJob):
     """Each enrollment's first payment in its window, from two logs that arrive in any order.
 
     An earlier assignment that arrives late moves the window, so all payments are kept. A batch
-    matches its new enrollments with all payments, and the known enrollments with its new payments.
+    matches only the enrollments that it brings or pays for, and the earliest match ever found wins.
     A stream-stream join would instead pair every assignment of a busy borrower with every payment.
     """
 
@@ -54,16 +55,16 @@ class FirstPaymentJob(StreamJob):
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         arrived = read_folders(self.spark, batch.schema, self._log.write(batch, batch_no))
-        history = read_folders(self.spark, batch.schema, *self._log.versions().values())
-
         assigned = arrived.where("assigned_at IS NOT NULL")
-        since = assigned.agg(F.min("assigned_at").cast("date")).first()[0]
-        recent = history.where(F.col("paid_date") >= F.lit(since))
-        of_new = first_payments(first_assignments(assigned, self._experiments), recent)
-
         payers = successful_payments(arrived).select("borrower_id")
-        of_known = first_payments(self._matches.lookup(payers, before=batch_no), arrived)
-        self._matches.merge(of_new.unionByName(of_known.where("payment_id IS NOT NULL")), batch_no)
+        new = first_assignments(assigned, self._experiments).select(*ENROLLMENT)
+        known = self._matches.lookup(payers, before=batch_no).select(*ENROLLMENT)
+
+        earlier = [folder for number, folder in self._log.versions().items() if number < batch_no]
+        since = assigned.agg(F.min("assigned_at").cast("date")).first()[0]
+        history = read_folders(self.spark, batch.schema, *earlier)
+        payments = history.where(F.col("paid_date") >= F.lit(since)).unionByName(arrived)
+        self._matches.merge(first_payments(new.unionByName(known), payments), batch_no)
 
     def read(self) -> DataFrame:
         return self._matches.read().where("payment_id IS NOT NULL").drop("window_end")

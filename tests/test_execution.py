@@ -53,6 +53,11 @@ def test_lookup_is_broadcast_only_while_it_is_small(spark, request):
     assert "Broadcast" not in operators_of(join_lookup(facts.limit(100), lookup, ["id"]))
 
 
+@pytest.mark.parametrize("name", ["arm_conflicts", "charge_off_followup", "dedup_latest_by_month"])
+def test_tables_that_grow_are_not_broadcast_even_while_small(spark, sample_dir, name):
+    assert "Broadcast" not in operators_of(QUERIES[name](spark, sample_dir))
+
+
 @pytest.mark.parametrize("name", ["last_touch_attribution", "experiment_overlap"])
 def test_rows_of_one_borrower_are_never_joined_to_each_other(spark, sample_dir, name):
     assert "Join" not in operators_of(QUERIES[name](spark, sample_dir))
