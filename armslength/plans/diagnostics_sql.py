@@ -23,10 +23,10 @@ COVARIATE_BALANCE = f"WITH staged AS ({STAGED})" + " UNION ALL ".join(
             AS std_difference,
         max(abs(distance)) AS ks_distance
     FROM (
-        SELECT *, count(*) {TREATED} OVER (ORDER BY {x}) / nullif(count(*) {TREATED} OVER (), 0)
-            - count(*) {CONTROL} OVER (ORDER BY {x}) / nullif(count(*) {CONTROL} OVER (), 0)
-            AS distance
-        FROM staged WHERE {x} IS NOT NULL)"""
+        SELECT *, sum(t) OVER (ORDER BY {x}) / nullif(sum(t) OVER (), 0)
+            - sum(1 - t) OVER (ORDER BY {x}) / nullif(sum(1 - t) OVER (), 0) AS distance
+        FROM (SELECT *, if(experiment_group = 'treatment', 1, 0) AS t FROM staged)
+        WHERE {x} IS NOT NULL)"""
     for x in _COVARIATES.split()
 )
 
