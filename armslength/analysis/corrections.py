@@ -8,17 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from armslength.analysis.staging import clean, has_required_fields, has_valid_arm
-from armslength.functions.parsing import fill_default, normalize_label
-from armslength.functions.rules import gated_value
+from armslength.functions.parsing import normalize_label
 from armslength.operators.arms import TALLIES, arm_tallies, decide
 from armslength.sources.keyed_table import KeyedTable
 from armslength.sources.storage import VersionedFolder
 from armslength.sources.tables import BOOLEAN, EVENT_COLUMNS, EVENT_TYPES, LONG, TIME, schema_of
 from armslength.spec import OUTREACH
 
-# Money that is added and later taken back out must cancel exactly, which doubles would not.
-EXACT_MONEY = "decimal(38, 10)"
-
 _VERSIONED = schema_of(**EVENT_TYPES, changed_at=TIME, update_id=LONG, withdrawn=BOOLEAN)
 
 
@@ -69,21 +65,15 @@ def as_first_version(staged: DataFrame) -> DataFrame:
     )
 
 
-def contribution() -> Column:
-    """What a version of a borrower adds to the result; null if it takes them out."""
-    paid = F.col("payment_made_flag")
-    money = gated_value(fill_default(F.col("recovery_amount")), paid).cast(EXACT_MONEY)
-    counted = F.struct(
-        normalize_label(F.col("experiment_group")).alias("experiment_group"),
-        paid,
-        "rolled_to_severe",
-        money.alias("effective_recovery"),
-    )
+def contribution(*extra: Column) -> Column:
+    """The arm, outcomes and ``extra`` that a version counts with; null if it takes them out."""
+    arm = normalize_label(F.col("experiment_group")).alias("experiment_group")
+    counted = F.struct(arm, "payment_made_flag", "rolled_to_severe", *extra)
     return F.when(~F.col("withdrawn") & has_required_fields() & has_valid_arm(), counted)
 
 
 def results_by_delivery(staged: DataFrame, updates: DataFrame) -> DataFrame:
-    """The unrounded result as it stood after each ``batch_no``.
+    """Arm sizes, payers, lift, z-score and verdict as they stood after each ``batch_no``.
 
     The table is not rebuilt per batch. Each batch books a borrower's version in force and reverses
     the one before it, and running sums of those entries are the arms' tallies over time.
@@ -105,7 +95,7 @@ def results_by_delivery(staged: DataFrame, updates: DataFrame) -> DataFrame:
         )
         .selectExpr("batch_no", "stack(2, 1, new.counted, -1, old.counted) AS (sign, counted)")
         .where("counted IS NOT NULL")
-        .select("batch_no", "sign", "counted.*")
+        .select("batch_no", "sign", "counted.*", F.lit(0).alias(OUTREACH.value))
     )
     every_batch = updates.select(
         "batch_no", F.explode(F.lit(list(OUTREACH.arms))).alias("experiment_group")
@@ -117,4 +107,5 @@ def results_by_delivery(staged: DataFrame, updates: DataFrame) -> DataFrame:
         .withColumns({name: F.sum(name).over(so_far) for name in TALLIES})
         .where("batch_no IS NOT NULL")
     )
-    return decide(tallies, ["batch_no"])
+    counts = ["batch_no", "n_ctrl", "n_trt", "conv_ctrl", "conv_trt"]
+    return decide(tallies, ["batch_no"]).select(*counts, "absolute_lift", "z_score", "verdict")

@@ -75,6 +75,4 @@ def results_after_each_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     that delivered it. Values are unrounded.
     """
     updates = read_table(spark, data_dir, "raw_event_updates")
-    counts = ["n_ctrl", "n_trt", "conv_ctrl", "conv_trt"]
-    results = corrections.results_by_delivery(inputs.staged(spark, data_dir), updates)
-    return results.select("batch_no", *counts, "absolute_lift", "z_score", "verdict")
+    return corrections.results_by_delivery(inputs.staged(spark, data_dir), updates)

@@ -124,6 +124,12 @@ class VersionedFolder:
         return sorted(match.getPath().toString() for match in files.globStatus(path) or [])
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    files, path = _locate(spark, location)
+    return files.exists(path)
+
+
 def stored_bytes(spark: SparkSession, *folders: str) -> int:
     """The size of all files in ``folders``."""
     located = (_locate(spark, folder) for folder in folders)

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from armslength.analysis.corrections import CorrectedTable, contribution, newest_first
 from armslength.analysis.staging import clean, has_required_fields, has_valid_arm, preference
+from armslength.functions.parsing import fill_default
+from armslength.functions.rules import gated_value
 from armslength.operators.arms import TALLIES, arm_tallies, decide, rounded
 from armslength.operators.dedup import keep_first
 from armslength.sources.keyed_table import KeyedTable
@@ -104,5 +106,8 @@ class DefectMonitorJob(TotalsJob):
 
 
 def _entries(versions: DataFrame, sign: int) -> DataFrame:
-    counted = versions.select(contribution().alias("counted")).where("counted IS NOT NULL")
+    """What ``versions`` add to the tallies, with money as decimals so that reversals are exact."""
+    money = gated_value(fill_default(F.col("recovery_amount")), F.col("payment_made_flag"))
+    exact = money.cast("decimal(38, 10)").alias("effective_recovery")
+    counted = versions.select(contribution(exact).alias("counted")).where("counted IS NOT NULL")
     return counted.select("counted.*", F.lit(sign).alias("sign"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from armslength.sources.storage import VersionedFolder, temporary_steps
+from armslength.sources.storage import VersionedFolder, exists, temporary_steps
 from armslength.sources.tables import read_folders
 
 # A table that each batch replaces stays readable for this many batches.
@@ -46,6 +46,7 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
+        self._started = VersionedFolder(spark, f"{folder}/started")
 
     @abstractmethod
     def changes(self, stream: DataFrame) -> DataFrame:
@@ -61,11 +62,17 @@ class StreamJob(ABC):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job on ``stream``, ready for a trigger and ``start()``."""
+        checkpoint = f"{self.folder}/checkpoint"
+        if self._started.versions() and not exists(self.spark, f"{checkpoint}/offsets"):
+            raise RuntimeError(
+                f"{checkpoint} is gone, so new batches would be taken for stored ones. "
+                "Restore it, or start the job in a new folder."
+            )
         return (
             self.changes(stream)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(temporary_steps()(self.store))
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(self._process)
         )
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -73,6 +80,12 @@ class StreamJob(ABC):
         self.writer(stream).trigger(availableNow=True).start().awaitTermination()
         return self.read()
 
+    @temporary_steps()
+    def _process(self, batch: DataFrame, batch_no: int) -> None:
+        if batch_no == 0:
+            self._started.mark(batch_no)
+        self.store(batch, batch_no)
+
     def _replaced_table(self, name: str) -> VersionedFolder:
         """Storage for a table of which only the latest version matters."""
         return VersionedFolder(self.spark, f"{self.folder}/{name}", KEPT_VERSIONS)

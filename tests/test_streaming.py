@@ -1,6 +1,7 @@
 """Streaming jobs under late rows, crashes and restarts."""
 
 import itertools
+import shutil
 from collections import Counter
 from datetime import date, timedelta
 
@@ -126,6 +127,15 @@ def test_better_invalid_row_removes_a_borrower_for_good(spark, tmp_path):
     assert job.catch_up(raw.deliver(event(cohort_date="Oct-2019"))).isEmpty()
 
 
+def test_stored_table_without_its_checkpoint_is_refused(spark, tmp_path):
+    stream = Inbox(spark, tmp_path, "raw_experiment_events").deliver(event())
+    StagedEventsJob(spark, str(tmp_path / "job")).catch_up(stream)
+    partial = tmp_path / "partial copy"
+    shutil.copytree(tmp_path / "job", partial, ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(RuntimeError, match="new folder"):
+        StagedEventsJob(spark, str(partial)).catch_up(stream)
+
+
 def test_late_reading_cancels_a_cure_or_moves_the_first_severe_date(spark, tmp_path):
     job = SevereAlertsJob(spark, str(tmp_path / "job"))
     readings = Inbox(spark, tmp_path, "arrears_snapshots")
