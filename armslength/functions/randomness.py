@@ -5,10 +5,18 @@ layout changes the draw. A hash of the seed, a purpose and the key does not. Dra
 different purposes are independent, which keeps the arm unrelated to the outcomes.
 """
 
-from pyspark.sql import Column
+import re
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def hashable_columns(df: DataFrame) -> list[Column]:
+    """Every column of ``df``, with maps and variants as text, since Spark does not hash those."""
+    columns = [(F.col(f"`{name.replace('`', '``')}`"), kind) for name, kind in df.dtypes]
+    return [c.cast("string") if re.search(r"map<|variant", kind) else c for c, kind in columns]
+
+
 def fingerprint(*values: Column | str) -> Column:
     """A 64-bit hash that, unlike ``xxhash64``, tells (null, 'a') from ('a', null)."""
     return F.xxhash64(*[part for value in values for part in (F.isnull(value), value)])

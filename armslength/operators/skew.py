@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from armslength.functions.randomness import hashable_columns
+
 ROWS_PER_LANE = 20_000
 BROADCAST_ROWS = 200_000
 LANE = "_lane"
@@ -72,7 +74,7 @@ class HotKeys:
         The partition number separates exact copies, which no hash of their values could. Unlike a
         random number or a row position, it stays the same when a task is retried.
         """
-        salt = F.xxhash64(F.spark_partition_id(), *df.columns)
+        salt = F.xxhash64(F.spark_partition_id(), *hashable_columns(df))
         return df.withColumn(LANE, F.pmod(salt, self.lane_count()).cast("int"))
 
     def replicate(self, df: DataFrame) -> DataFrame:

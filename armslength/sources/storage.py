@@ -34,21 +34,31 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/armslength-{application}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and continue from a Parquet copy in the shared folder.
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder for intermediate data.
 
-    The copy survives the loss of any executor. Unlike a row checkpoint, it also lets later steps
-    read only the columns they need and tells the planner its true size. It is removed when the
-    enclosing ``temporary_steps`` block ends, or else when the application does.
+    It is removed when the enclosing ``temporary_steps`` block ends, or else when the application
+    does.
     """
-    folder = new_folder(df.sparkSession, "step")
-    df.write.parquet(folder)
-    files, path = _locate(df.sparkSession, folder)
+    parent = new_folder(spark, label)
+    files, path = _locate(spark, parent)
+    files.mkdirs(path)
     scope = _scoped_steps.get(None)
     if scope is None:
         files.deleteOnExit(path)
     else:
         scope.append((files, path))
+    return f"{parent}/data"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and continue from a Parquet copy in a ``temporary_folder``.
+
+    The copy survives the loss of any executor. Unlike a row checkpoint, it also lets later steps
+    read only the columns they need and tells the planner its true size.
+    """
+    folder = temporary_folder(df.sparkSession, "step")
+    df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
@@ -124,6 +134,15 @@ class VersionedFolder:
         return sorted(match.getPath().toString() for match in files.globStatus(path) or [])
 
 
+def create_folder(spark: SparkSession, location: str) -> str:
+    """Make a folder where there is nothing yet, and return its full path, scheme included."""
+    files, path = _locate(spark, location)
+    if files.exists(path):
+        raise FileExistsError(location)
+    files.mkdirs(path)
+    return files.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
     files, path = _locate(spark, location)
