@@ -124,15 +124,16 @@ def fit_toxicity(
         weightCol="weight",
         regParam=penalty / total_weight,
         elasticNetParam=0.5,
-        fitIntercept=False,
+        # Without twins the intercept's feature is constant, and the solver would ignore it.
+        fitIntercept=total_weight == size,
         standardization=False,
         maxIter=_MAX_ITERATIONS,
-        tol=1e-4,
+        tol=1e-5,
     ).fit(materialize(rows.mapInArrow(partial(_training_rows, features), schema)))
     if fitted.summary.totalIterations >= _MAX_ITERATIONS:
         raise RuntimeError(f"The toxicity model did not converge in {_MAX_ITERATIONS} iterations.")
     weights = fitted.coefficients.toArray() * np.append(features.values, _INTERCEPT)
-    return ToxicityModel(features, weights[:-1], weights[-1])
+    return ToxicityModel(features, weights[:-1], weights[-1] + fitted.intercept)
 
 
 def counterfactual_twins(texts: DataFrame, identity_groups: Sequence[Sequence[str]]) -> DataFrame:
