@@ -99,7 +99,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page as it is found again in WARC archives that store a repeated payload once."""
     folder = temporary_folder(spark, "archives")
     write_warc(corpus.read(spark, data_dir, "pages"), folder)
-    return archived_pages(read_warc(spark, folder)).drop("file", "offset")
+    return archived_pages(read_warc(spark, folder)).drop("url", "file", "offset")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
