@@ -96,7 +96,7 @@ def mention_pattern(text: Column) -> Column:
     """A pattern that matches every mention in this text, the words of its own names included."""
     full_name = F.lit(_FULL_NAME)
     names = F.concat(*[F.regexp_extract_all(text, full_name, group) for group in (1, 2)])
-    words = F.array_distinct(F.flatten(F.transform(names, lambda name: F.split(name, "[ -]"))))
+    words = F.array_except(F.split(F.array_join(names, " "), "[ -]"), F.lit([""]))
     return F.concat(F.concat_ws("|", F.lit(f"{_START}(?:{_BY_RULE}"), words), F.lit(f"){_END}"))
 
 

@@ -108,7 +108,7 @@ def fit_toxicity(
     size, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if toxic in (0, size):
         nothing = TermFeatures(np.zeros(0, np.int64), np.zeros(0))
-        return ToxicityModel(nothing, np.zeros(0), np.log((toxic + 1) / (size - toxic + 2)))
+        return ToxicityModel(nothing, np.zeros(0), np.log((toxic + 1) / (size - toxic + 1)))
 
     features = _select_terms(examples, toxic, size - toxic, max_terms)
     rows = examples.selectExpr("text", "string(NULL) AS twin", "double(label)", "1D AS weight")
