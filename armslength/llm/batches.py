@@ -17,15 +17,28 @@ from pyspark.sql.types import DataType
 BLOCK_BYTES = 4 << 20
 FAN_IN = 32
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text(column: Column | str = "text") -> Column:
     """The text as valid UTF-8, and empty where it is null."""
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let the session send Python one block at a time, unless its owner has set a size.
+
+    Spark's default is sized for rows of numbers. With long texts it fills both the worker and the
+    JVM's native memory, and neither gives that back.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BLOCK_BYTES)
+
+
 def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about ``size`` bytes, which bound a task's working memory."""
-    block = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size
+    lengths = pc.binary_length(texts).to_numpy()
+    block = (np.cumsum(lengths, dtype=np.int64) - lengths) // size
     cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(texts)]
     return map(slice, cuts, cuts[1:])
 
@@ -34,6 +47,7 @@ def per_text(
     compute: Callable[[pa.Array], Iterable], returns: str, text: Column | str = "text"
 ) -> Column:
     """A column of type ``returns``; ``compute`` yields its value for each text of a block."""
+    bound_batches(SparkSession.active())
     kind = DataType.fromDDL(returns)
     arrow_kind = to_arrow_type(kind)
 
@@ -62,6 +76,7 @@ def sum_batches(
         arrays = (np.frombuffer(total.as_py()).reshape(shape) for total in batch["total"])
         return sum(arrays, np.zeros(shape))
 
+    bound_batches(df.sparkSession)
     totals = df.mapInArrow(partial(add_up, summarize), "total BINARY")
     count = df.rdd.getNumPartitions()
     while count > FAN_IN:

@@ -31,6 +31,7 @@ UNKNOWN_DOMAIN = "unknown"
 
 _BUCKETS = 1 << 16
 _SMOOTHING = 0.1
+_MEMBERSHIP = "n_tokens BIGINT, posterior ARRAY<DOUBLE>"
 
 
 @dataclass(frozen=True)
@@ -46,9 +47,10 @@ class DomainClassifier:
 
         A text without words has the prior.
         """
-        return per_text(self._memberships, "n_tokens BIGINT, posterior ARRAY<DOUBLE>", text)
+        return per_text(self.classify, _MEMBERSHIP, text)
 
-    def _memberships(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    def classify(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+        """The ``membership`` of each text of a block."""
         for buckets in _hashed_words(texts):
             # Words are far from independent. Undamped, even a mixed text would seem certain.
             evidence = self.log_odds[buckets].sum(axis=0) / max(len(buckets), 1) ** 0.5
@@ -65,13 +67,9 @@ class Descent:
     max_rate: float
     residuals: np.ndarray
 
-    def rate(self, posterior: Column | str) -> Column:
-        """The sampling rate of a document with this posterior."""
-
-        def rates(posteriors: pa.Array) -> pa.Array:
-            return pa.array(self._replay(matrix(posteriors, self.residuals.shape[1]))[0])
-
-        return F.arrow_udf(rates, "DOUBLE").asNondeterministic()(posterior)
+    def rates(self, posteriors: np.ndarray) -> np.ndarray:
+        """The sampling rate of a document with each of these posteriors."""
+        return self._replay(posteriors)[0]
 
     def totals(self, members: pa.RecordBatch) -> np.ndarray:
         """By domain: tokens at the rates, tokens at the next step's start, and squared movement."""
@@ -99,6 +97,14 @@ class Mixture:
     target: dict[str, float]
     expected: dict[str, float]
 
+    def rating(self, text: Column | str = "text") -> Column:
+        """A struct of the text's ``n_tokens``, ``posterior`` and sampling ``rate``."""
+        return per_text(self._ratings, f"{_MEMBERSHIP}, rate DOUBLE", text)
+
+    def _ratings(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, float]]:
+        tokens, posteriors = zip(*self.classifier.classify(texts))
+        return zip(tokens, posteriors, self.descent.rates(np.array(posteriors)))
+
 
 def fit_domains(
     docs: DataFrame, labels: DataFrame, label: str = "domain", *, max_examples: int = 50_000
@@ -189,8 +195,7 @@ def resample(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
 
 def _drawn(docs: DataFrame, mixture: Mixture, seed: int) -> DataFrame:
     luck = uniform(seed, "mixing", "doc_id", "text")
-    members = pack(docs, luck=luck, own=mixture.classifier.membership())
-    rated = members.select("*", "own.*").withColumn("rate", mixture.descent.rate("posterior"))
+    rated = pack(docs, luck=luck, own=mixture.rating()).select("*", "own.*")
     return rated.withColumn("copies", F.floor(F.col("rate") + F.col("luck")).cast("int"))
 
 
