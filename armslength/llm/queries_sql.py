@@ -33,7 +33,7 @@ SELECT doc_id, len(words) AS n_words,
 FROM split LEFT JOIN covered USING (doc_id)
 """
 
-# The whole-word columns of ``lattice_likelihoods``. DuckDB has no CRC-32, so the caller lends it one.
+# The whole-word columns of ``lattice_likelihoods``. The caller must lend DuckDB a ``crc32``.
 WORD_LIKELIHOODS = f"""
 WITH tokens AS (
     SELECT doc_id, crc32(doc_id::VARCHAR) % 7 = 2 AS held_out,
