@@ -189,4 +189,7 @@ def _pool(lifts: DataFrame) -> tuple[float, float]:
         mean += shift or 0.0
         if k < 2 or q <= (k - 1) * (1 + 1e-12):
             return mean, tau2
-        tau2 += (q - (k - 1)) / slope * q / (k - 1)
+        step = (q - (k - 1)) / slope * q / (k - 1) if slope > 0 else 0.0
+        if not tau2 < tau2 + step < float("inf"):
+            raise ArithmeticError(f"The between-experiment variance is stuck at {tau2}.")
+        tau2 += step

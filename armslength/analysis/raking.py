@@ -10,7 +10,7 @@ from armslength.operators.arms import gap, per_arm
 from armslength.spec import OUTREACH
 
 _TARGET = "target"
-_MAX_STEPS = 200
+_MAX_STEPS = 10_000
 _VANISHED_SHARE = 1e-13
 _WEIGHTED_CELLS = pa.schema(
     {"experiment_group": pa.string(), "n": pa.int64(), "payers": pa.int64(), "share": pa.float64()}
@@ -56,7 +56,8 @@ def rake(start: np.ndarray, membership: np.ndarray, targets: np.ndarray) -> np.n
 
     ``membership`` has a 0/1 row per category and a column per cell. The result is None if no finite
     factors exist. Proportional fitting cannot tell that from slow progress; Newton's method on the
-    log factors can, because it then either stalls off target or drives a cell to nothing.
+    log factors can, because it then either stalls off target or drives a cell to nothing. Running
+    out of steps proves neither, and raises.
     """
     alive = ~membership[targets == 0].any(axis=0)
     design, shares = membership[:, alive], start[alive] / start.sum()
@@ -71,6 +72,8 @@ def rake(start: np.ndarray, membership: np.ndarray, targets: np.ndarray) -> np.n
         shares = shares * np.exp(step / max(1.0, largest))
         if largest < 1e-6:
             break
+    else:
+        raise ArithmeticError(f"Raking did not converge in {_MAX_STEPS} steps.")
     if np.abs(targets - design @ shares).max() > 1e-11:
         return None
     fitted = np.zeros(len(start))

@@ -18,15 +18,14 @@ from armslength.operators.dedup import keep_first
 from armslength.sources.storage import materialize
 from armslength.spec import DEFAULT_SEED
 
-# The thresholds that a rule may use: numbers a policy could be written in.
-THRESHOLDS = {
-    "credit_score": range(580, 830, 10),
-    "debt_to_income": range(5, 50, 5),
-    "loan_balance": range(5_000, 45_000, 5_000),
-    "annual_income": range(20_000, 220_000, 20_000),
-    "int_rate": range(6, 30, 2),
-    "prior_delinquency": range(1, 5),
-}
+TRAITS = (
+    "credit_score",
+    "debt_to_income",
+    "loan_balance",
+    "annual_income",
+    "int_rate",
+    "prior_delinquency",
+)
 MIN_ARM_SIZE = 50
 MIN_SPLIT_Z = 3.0
 CONFIRMATION_LEVEL = 0.05
@@ -38,9 +37,9 @@ _COUNTS = ("n_ctrl", "n_trt", "conv_ctrl", "conv_trt")
 class Rule:
     """Bounds on some traits, as (trait, at least, below). A missing value counts as the lowest."""
 
-    bounds: tuple[tuple[str, int | None, int | None], ...] = ()
+    bounds: tuple[tuple[str, float | None, float | None], ...] = ()
 
-    def split(self, trait: str, threshold: int) -> list["Rule"]:
+    def split(self, trait: str, threshold: float) -> list["Rule"]:
         """The two narrower rules on either side of ``threshold``."""
         others = tuple(bound for bound in self.bounds if bound[0] != trait)
         low, high = next((b[1:] for b in self.bounds if b[0] == trait), (None, None))
@@ -51,10 +50,10 @@ class Rule:
         clauses = []
         for trait, low, high in self.bounds:
             if low is None:
-                clauses.append(f"({trait} < {high} OR {trait} IS NULL)")
+                clauses.append(f"({trait} < {high:.12g} OR {trait} IS NULL)")
             else:
-                clauses.append(f"{trait} >= {low}")
-                clauses += [] if high is None else [f"{trait} < {high}"]
+                clauses.append(f"{trait} >= {low:.12g}")
+                clauses += [] if high is None else [f"{trait} < {high:.12g}"]
         return " AND ".join(clauses) or "TRUE"
 
 
@@ -67,7 +66,7 @@ def responder_subgroups(staged: DataFrame, depth: int = 3, seed: int = DEFAULT_S
     """
     borrowers = materialize(
         staged.where("payment_made_flag IS NOT NULL").select(
-            *THRESHOLDS,
+            *TRAITS,
             "experiment_group",
             "payment_made_flag",
             (uniform(seed, "holdout", "borrower_id") < 0.5).alias("held_out"),
@@ -116,8 +115,8 @@ def _grow(discovery: DataFrame, depth: int) -> list[Rule]:
 
 def _best_splits(discovery: DataFrame, rules: list[Rule], min_z: float) -> dict[int, tuple]:
     steps = [
-        F.struct(F.lit(trait).alias("trait"), _highest_reached(trait, grid).alias("threshold"))
-        for trait, grid in THRESHOLDS.items()
+        F.struct(F.lit(trait).alias("trait"), _highest_reached(trait).alias("threshold"))
+        for trait in TRAITS
     ]
     binned = discovery.withColumn("leaf", _leaf(rules)).select(
         "leaf", "experiment_group", "payment_made_flag", F.inline(F.array(*steps))
@@ -159,7 +158,10 @@ def _leaf(rules: list[Rule]) -> Column:
     return F.expr(f"CASE {branches} END")
 
 
-def _highest_reached(trait: str, grid: range) -> Column:
-    """The greatest threshold that the trait reaches; null if it reaches none or is missing."""
-    steps = F.floor((F.least(trait, F.lit(grid[-1])) - grid.start) / grid.step)
-    return F.when(F.col(trait) >= grid.start, grid.start + steps * grid.step)
+def _highest_reached(trait: str) -> Column:
+    """The trait rounded down to a whole number of two leading digits, as a policy would state it.
+
+    These are the thresholds that rules can use, so they lie wherever the borrowers do.
+    """
+    step = F.pow(F.lit(10), F.greatest(F.floor(F.log10(F.abs(trait))) - 1, F.lit(0)))
+    return F.floor(F.col(trait) / step) * step

@@ -15,13 +15,20 @@ from pyspark.sql import functions as F
 
 from armslength.functions import kernels
 
-MAX_SCANS = 60
+# Only a guard against a fit that never ends; reaching it is an error.
+MAX_SCANS = 1_000
+
 _SINGULAR = 1e-12
+_NO_GAIN = 1e-14
 
 
 @dataclass
 class LogisticFit:
-    """One model while and after it is fitted. Trust ``coefficients`` only if it ``converged``."""
+    """One model while and after it is fitted.
+
+    If it ``finished`` without having ``converged``, its likelihood has no single finite maximum:
+    some terms are redundant, or separate the outcomes.
+    """
 
     coefficients: np.ndarray
     std_errors: np.ndarray | None = None
@@ -49,11 +56,13 @@ class LogisticFit:
         # A small step alone proves nothing: while an outlier's weight is still fading, steps are
         # tiny but the standard errors keep growing.
         earlier, self.std_errors = self.std_errors, np.sqrt(np.diag(covariance))
-        self.finished = self.converged = (
-            earlier is not None
-            and np.allclose(self.std_errors, earlier, rtol=tolerance, atol=0)
-            and np.allclose(self._step, 0, atol=tolerance)
-        )
+        if earlier is None:
+            return
+        at_rest = np.allclose(self._step, 0, atol=tolerance)
+        self.converged = at_rest and np.allclose(self.std_errors, earlier, rtol=tolerance, atol=0)
+        # Under separation, long steps gain nothing any more while the uncertainty keeps growing.
+        adrift = gradient @ self._step < _NO_GAIN and (self.std_errors > 1.1 * earlier).any()
+        self.finished = self.converged or (adrift and not at_rest)
 
 
 def fit_logistic(
@@ -73,6 +82,8 @@ def fit_logistic(
     ``folds`` models, of which model k never sees the rows whose ``fold`` is k. Rows with a null
     label are left out. Each scan brings back only one gradient and one matrix per model. The error
     that remains is about the square of ``tolerance``.
+
+    With a ``ridge`` there always is a maximum, so a fit that misses it raises instead of returning.
     """
     design = df.where(f"({label}) IS NOT NULL").selectExpr(
         *[f"double({value}) AS _{i}" for i, value in enumerate([fold, weight, label, *terms])]
@@ -80,8 +91,6 @@ def fit_logistic(
     fits = [LogisticFit(np.zeros(len(terms))) for _ in range(folds)]
     for _ in range(MAX_SCANS):
         running = {k: fit.coefficients for k, fit in enumerate(fits) if not fit.finished}
-        if not running:
-            break
         partial_sums = design.mapInArrow(
             partial(kernels.logistic_sums, running), "position BIGINT, total DOUBLE"
         )
@@ -90,6 +99,10 @@ def fit_logistic(
         sums[totals["position"].to_numpy()] = totals["total"].to_numpy()
         for k, model_sums in zip(running, sums.reshape(len(running), -1)):
             fits[k].advance(model_sums, ridge, tolerance)
+        if all(fit.finished for fit in fits):
+            break
+    if not all(fit.converged if ridge else fit.finished for fit in fits):
+        raise ArithmeticError(f"The logistic model of {label} did not converge.")
     return fits
 
 

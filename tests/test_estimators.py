@@ -208,3 +208,25 @@ def test_raking_a_two_by_two_table_with_an_empty_corner(targets, expected):
     membership = np.array([[1, 1, 0], [0, 0, 1], [1, 0, 1], [0, 1, 0]], dtype=bool)
     shares = raking.rake(np.array([5.0, 3.0, 2.0]), membership, np.array(targets))
     assert shares is None if expected is None else list(shares) == pytest.approx(expected)
+
+
+def test_raking_that_runs_out_of_steps_raises(monkeypatch):
+    monkeypatch.setattr(raking, "_MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        raking.rake(np.array([9.0, 1.0]), np.eye(2, dtype=bool), np.array([0.5, 0.5]))
+
+
+def test_raking_of_any_sparse_table_ends_with_weights_or_a_refusal():
+    rng, cells = np.random.default_rng(0), np.array(list(np.ndindex(3, 3, 2)))
+    every = np.array([own == value for own in cells.T for value in np.unique(own)])
+    for _ in range(1_000):
+        present = rng.permutation(len(cells))[: rng.integers(1, len(cells))]
+        targets = every @ rng.dirichlet(np.full(len(cells), 0.3))
+        shares = raking.rake(rng.uniform(1, 1_000, len(present)), every[:, present], targets)
+        assert shares is None or every[:, present] @ shares == pytest.approx(targets)
+
+
+def test_pooling_that_makes_no_progress_raises(spark):
+    lifts = spark.sql("SELECT explode(array(0.1D, double('nan'))) AS lift, 0.01D AS variance")
+    with pytest.raises(ArithmeticError, match="stuck"):
+        portfolio._pool(lifts)

@@ -11,6 +11,7 @@ from armslength.analysis.preparation import with_scores
 from armslength.analysis.staging import with_segments
 from armslength.analysis.subgroups import responder_subgroups
 from armslength.functions.randomness import bernoulli
+from armslength.operators import logistic
 from armslength.plans import inputs
 from armslength.plans import models as queries
 from armslength.sources.storage import materialize
@@ -160,6 +161,26 @@ def test_planted_subgroup_is_found_and_confirmed(staged):
     }
 
 
+def test_subgroup_far_outside_the_usual_range_is_found(staged):
+    wealthy = staged.withColumn("loan_balance", F.col("loan_balance") * 100)
+    found = responder_subgroups(with_planted_lift(wealthy, "if(loan_balance >= 1.5e6, 0.45, 0)"))
+    assert ("loan_balance >= 1500000", True) in {(r.rule, r.confirmed) for r in found.collect()}
+
+
+def test_fit_that_runs_out_of_scans_raises(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_SCANS", 2)
+    for query in (queries.logistic_treatment_effect, queries.payment_propensity_model):
+        with pytest.raises(ArithmeticError, match="did not converge"):
+            query(spark, sample_dir)
+
+
+def test_separated_outcomes_are_recognized(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_SCANS", 50)
+    rows = spark.range(-3, 3, 1, 1).selectExpr("id + 0.5 AS x", "int(id >= 0) AS y")
+    (fit,) = logistic.fit_logistic(rows, ["1", "x"], "y")
+    assert fit.finished and not fit.converged
+
+
 def test_even_lift_confirms_no_subgroup(staged):
     found = responder_subgroups(with_planted_lift(staged, "0.1")).collect()
     assert found and not any(row.confirmed for row in found)
