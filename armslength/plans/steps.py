@@ -1,7 +1,8 @@
 """Queries that show one step of the pipeline on its own, to trace a number back to its source.
 
 Row-level steps run on the uncleaned tables and show their inputs beside their output. Statistical
-steps run on every finished experiment.
+steps run on every finished experiment. Published figures are rounded as in the result, but only
+after every decision has been taken on them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -226,4 +227,4 @@ def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _of_results(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
     results = arms.analyze(inputs.archive_metrics(spark, data_dir), inputs.PER_EXPERIMENT)
-    return results.select("experiment_id", *columns)
+    return arms.rounded(results.select("experiment_id", *columns))

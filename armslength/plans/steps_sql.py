@@ -10,6 +10,7 @@ from armslength.plans.inputs_sql import (
     TWO_ARMS,
     enriched,
     number,
+    published,
     scored,
     winners,
 )
@@ -25,6 +26,14 @@ def _of_results(columns: str) -> str:
     return f"SELECT experiment_id, {columns} FROM ({ARCHIVE_RESULTS})"
 
 
+def _of_published(columns: str) -> str:
+    judged = f"""
+        SELECT *,
+            coalesce(severe_rate_treatment <= 1.05 * severe_rate_control, false) AS guardrail_passed
+        FROM ({ARCHIVE_RESULTS})"""
+    return f"SELECT experiment_id, {columns} FROM ({published(judged)})"
+
+
 SCANNED_LOAN_FILES = LOAN_FILE_INGEST
 REOPENED_RAW_TABLE = RAW
 LATE_LOANS = f"SELECT {', '.join(LOAN_COLUMNS)} FROM loans WHERE {IS_LATE}"
@@ -64,15 +73,13 @@ PIVOTED_ARMS = _of_results("""
 POOLED_RATES = _of_results("""
     (conv_ctrl + conv_trt) / (n_ctrl + n_trt) AS pooled_rate,
     sqrt(pooled_rate * (1 - pooled_rate) * (n_ctrl + n_trt) / n_ctrl / n_trt) AS std_error""")
-ABSOLUTE_LIFTS = _of_results("payment_rate_control, payment_rate_treatment, absolute_lift")
-RELATIVE_LIFTS = _of_results("payment_rate_control, relative_lift_pct")
-Z_SCORES = _of_results("absolute_lift, z_score")
-SIGNIFICANCE_FLAGS = _of_results("z_score, statistically_significant")
-CONFIDENCE_INTERVALS = _of_results("absolute_lift, ci_lower, ci_upper")
-GUARDRAIL_CHECKS = _of_results("""
-    severe_rate_control, severe_rate_treatment,
-    coalesce(severe_rate_treatment <= 1.05 * severe_rate_control, false) AS guardrail_passed""")
-RECOVERED_MONEY = _of_results(
+ABSOLUTE_LIFTS = _of_published("payment_rate_control, payment_rate_treatment, absolute_lift")
+RELATIVE_LIFTS = _of_published("payment_rate_control, relative_lift_pct")
+Z_SCORES = _of_published("absolute_lift, z_score")
+SIGNIFICANCE_FLAGS = _of_published("z_score, statistically_significant")
+CONFIDENCE_INTERVALS = _of_published("absolute_lift, ci_lower, ci_upper")
+GUARDRAIL_CHECKS = _of_published("severe_rate_control, severe_rate_treatment, guardrail_passed")
+RECOVERED_MONEY = _of_published(
     "avg_recovery_ctrl, avg_recovery_trt, total_recovery_ctrl, total_recovery_trt"
 )
-VERDICTS = _of_results("z_score, severe_rate_control, severe_rate_treatment, verdict")
+VERDICTS = _of_published("z_score, severe_rate_control, severe_rate_treatment, verdict")
