@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from armslength.analysis.staging import stage
+from armslength.analysis.staging import has_required_fields, has_valid_arm, preferred
 from armslength.functions.parsing import normalize_label
 from armslength.operators.arms import arm_counts, gap
 from armslength.operators.ranking import running_totals
 from armslength.operators.reshape import stack, with_every
-from armslength.operators.skew import join_large
+from armslength.spec import OUTREACH
 
 # Chi-square with one degree of freedom exceeds this by chance once in a thousand times.
 CHI_SQUARE_ALARM = 10.828
@@ -75,17 +75,17 @@ def covariate_balance(staged: DataFrame) -> DataFrame:
 
 def arm_conflicts(archive: DataFrame) -> DataFrame:
     """Borrowers recorded in both arms of one experiment, and the arm staging leaves them in."""
-    key = ["borrower_id", "experiment_id"]
-    labelled = archive.where("borrower_id IS NOT NULL").withColumn(
-        "experiment_group", normalize_label(F.col("experiment_group"))
-    )
-    conflicts = arm_counts(labelled, key).where("n_ctrl > 0 AND n_trt > 0")
-    return join_large(conflicts, stage(archive, ["experiment_id"]), key, "left").selectExpr(
-        "experiment_id",
-        "borrower_id",
-        "n_ctrl AS control_rows",
-        "n_trt AS treatment_rows",
-        "experiment_group AS staged_arm",
+    label = normalize_label(F.col("experiment_group"))
+    return (
+        archive.where("borrower_id IS NOT NULL")
+        .groupBy("borrower_id", "experiment_id")
+        .agg(
+            F.count_if(label == OUTREACH.control).alias("control_rows"),
+            F.count_if(label == OUTREACH.treatment).alias("treatment_rows"),
+            preferred(F.when(has_required_fields() & has_valid_arm(), label)).alias("staged_arm"),
+        )
+        .where("control_rows > 0 AND treatment_rows > 0")
+        .select("experiment_id", "borrower_id", "control_rows", "treatment_rows", "staged_arm")
     )
 
 

@@ -5,20 +5,32 @@ from pyspark.sql import functions as F
 
 from armslength.analysis.preparation import NUMBER_PARSERS
 from armslength.analysis.staging import has_valid_arm
-from armslength.operators import checks
 from armslength.operators.reshape import with_every
 from armslength.spec import OUTREACH, ExperimentSpec
 
 
 def run_data_tests(events: DataFrame, spec: ExperimentSpec = OUTREACH) -> DataFrame:
-    """The number of ``failures`` of each declared test. A failing test does not stop the others."""
-    violations = {
-        f"unique_{spec.unit}": checks.repeated_values(events, spec.unit),
-        f"not_null_{spec.unit}": checks.null_rows(events, spec.unit),
-        f"accepted_{spec.arm}": checks.unaccepted_values(events, spec.arm, spec.arms),
+    """The number of ``failures`` of each declared test, all from one pass over ``events``.
+
+    They count the ids in several rows, the rows without an id, and the distinct unaccepted labels.
+    """
+    label, value, rows = F.col(spec.arm), F.col("value"), F.col("count")
+    suspects = F.array(F.col(spec.unit).cast("string"), F.when(~label.isin(*spec.arms), label))
+    is_id = F.col("position") == 0
+    failures = {
+        f"unique_{spec.unit}": F.count_if(is_id & value.isNotNull() & (rows > 1)),
+        f"not_null_{spec.unit}": F.coalesce(F.sum(F.when(value.isNull(), rows)), F.lit(0)),
+        f"accepted_{spec.arm}": F.count_if(~is_id),
     }
-    counts = checks.count_rows(violations, "test_name")
-    return counts.selectExpr("test_name", "n AS failures", "n = 0 AS passed")
+    return (
+        events.select(F.posexplode(suspects).alias("position", "value"))
+        .where(is_id | value.isNotNull())
+        .groupBy("position", "value")
+        .count()
+        .agg(*[count.alias(name) for name, count in failures.items()])
+        .unpivot([], list(failures), "test_name", "failures")
+        .withColumn("passed", F.col("failures") == 0)
+    )
 
 
 def defect_profile(raw: DataFrame) -> DataFrame:

@@ -9,11 +9,11 @@ from armslength.functions import lending
 from armslength.functions.parsing import fill_default, normalize_label, parse_month
 from armslength.functions.rules import gated_value
 from armslength.operators.dedup import keep_first, mark_first
-from armslength.operators.skew import join_large
 from armslength.sources.tables import EVENT_COLUMNS
 from armslength.spec import OUTREACH
 
 REQUIRED_FIELDS = ("borrower_id", "loan_balance", "credit_score")
+TIE_BREAKERS = tuple(name for name in EVENT_COLUMNS if name not in ("borrower_id", "cohort_date"))
 SEGMENT_COLUMNS = ("fico_tier", "balance_tier", "high_risk_flag")
 
 
@@ -24,8 +24,18 @@ def preference() -> list[Column]:
     shows where the calendar disagrees. All other columns break ties, which makes the winner
     independent of row order.
     """
-    others = [name for name in EVENT_COLUMNS if name not in ("borrower_id", "cohort_date")]
-    return [F.desc_nulls_last("cohort_date"), *map(F.asc_nulls_last, others)]
+    return [F.desc_nulls_last("cohort_date"), *map(F.asc_nulls_last, TIE_BREAKERS)]
+
+
+def preferred(value: Column, *leading: Column) -> Column:
+    """An aggregate: ``value`` of the first row by rising ``leading`` keys, then by ``preference``.
+
+    Unlike a window, it can be computed together with other aggregates of the same rows.
+    """
+    # Complementing every byte and closing with a high mark reverses the order of texts.
+    complement = F.translate(F.hex("cohort_date"), "0123456789ABCDEF", "FEDCBA9876543210")
+    keys = [*leading, F.concat(complement, F.lit("Z")), *map(F.col, TIE_BREAKERS)]
+    return F.min_by(value, F.struct(*[part for key in keys for part in (key.isNull(), key)]))
 
 
 def calendar_preference() -> list[Column]:
@@ -128,10 +138,17 @@ def triage(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def latest_by_month(raw: DataFrame) -> DataFrame:
     """Each borrower's latest row by calendar month, marked if text order picks another date."""
-    as_text = raw.groupBy("borrower_id").agg(F.max("cohort_date").alias("greatest_text"))
-    winners, kept = winning_rows(raw, order=calendar_preference()), F.col("cohort_date")
-    return join_large(winners, as_text, ["borrower_id"]).select(
-        *raw.columns,
-        parse_month(kept).alias("cohort_month"),
-        (~kept.eqNullSafe(F.col("greatest_text"))).alias("differs_from_text"),
+    month = parse_month(F.col("cohort_date"))
+    return (
+        raw.where("borrower_id IS NOT NULL")
+        .groupBy("borrower_id")
+        .agg(
+            preferred(F.struct(*raw.columns), -F.unix_date(month)).alias("latest"),
+            F.max("cohort_date").alias("greatest_text"),
+        )
+        .select(
+            "latest.*",
+            parse_month(F.col("latest.cohort_date")).alias("cohort_month"),
+            F.expr("NOT latest.cohort_date <=> greatest_text").alias("differs_from_text"),
+        )
     )
