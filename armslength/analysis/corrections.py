@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from armslength.analysis.staging import clean, has_required_fields, has_valid_arm
 from armslength.functions.parsing import normalize_label
 from armslength.operators.arms import TALLIES, arm_tallies, decide
+from armslength.operators.dedup import keep_first
+from armslength.operators.ranking import row_numbers
+from armslength.operators.skew import HotKeys, join_large
 from armslength.sources.keyed_table import KeyedTable
 from armslength.sources.storage import VersionedFolder
 from armslength.sources.tables import BOOLEAN, EVENT_COLUMNS, EVENT_TYPES, LONG, TIME, schema_of
@@ -40,19 +43,25 @@ class CorrectedTable:
     def merge_deliveries(self, updates: DataFrame) -> list[int]:
         """Merge each ``batch_no`` of ``updates`` that has no receipt yet; return those merged.
 
-        A stop between a merge and its receipt only repeats that merge, which changes nothing.
+        A receipt is a fingerprint of the batch's ``update_id``s, so a batch that comes again with
+        other rows is merged again. A stop between a merge and its receipt only repeats that merge,
+        which changes nothing.
         """
-        delivered = {batch_no for (batch_no,) in updates.select("batch_no").distinct().collect()}
-        pending = sorted(delivered - set(self._receipts.versions()))
-        for batch_no in pending:
+        checksum = F.sum(F.xxhash64("update_id").cast("decimal(38, 0)"))
+        receipt = F.shiftrightunsigned(F.xxhash64("batch_no", F.count("*"), checksum), 1)
+        known = self._receipts.versions()
+        delivered = sorted(updates.groupBy("batch_no").agg(receipt).collect())
+        pending = {batch_no: own for batch_no, own in delivered if own not in known}
+        for batch_no, own in pending.items():
             batch = updates.where(F.col("batch_no") == batch_no)
             self.versions.merge(batch.where("borrower_id IS NOT NULL"))
-            self._receipts.mark(batch_no)
-        return pending
+            self._receipts.mark(own)
+        self.versions.settle()
+        return list(pending)
 
     def read(self) -> DataFrame:
         """One clean row per borrower who is in the experiment now."""
-        return clean(self.versions.read().where("NOT withdrawn")).select(*EVENT_COLUMNS)
+        return _in_force(self.versions.read()).select(*EVENT_COLUMNS)
 
 
 def as_first_version(staged: DataFrame) -> DataFrame:
@@ -72,6 +81,33 @@ def contribution(*extra: Column) -> Column:
     return F.when(~F.col("withdrawn") & has_required_fields() & has_valid_arm(), counted)
 
 
+def version_history(staged: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version under which a borrower counted, from ``valid_from`` up to ``valid_to``.
+
+    The staged row has no start, and the version in force no end. Of simultaneous updates only the
+    greatest ``update_id`` counts. A withdrawal or an invalid update ends a version without starting
+    one. A borrower with very many updates is numbered in slices instead of in one window.
+    """
+    changes = updates.where("borrower_id IS NOT NULL").select(*_VERSIONED.names)
+    changes = keep_first(changes, ["borrower_id", "changed_at"], newest_first())
+    states = as_first_version(staged).unionByName(changes)
+    hot = HotKeys.find(updates, ["borrower_id"])
+
+    timeline = Window.partitionBy("borrower_id").orderBy("changed_at")
+    ordinary = states.where(~hot.is_hot())
+    periods = ordinary.withColumn("valid_to", F.lead("changed_at").over(timeline))
+    versions = _in_force(periods).withColumn("place", F.row_number().over(timeline))
+    if hot:
+        numbered = row_numbers(states.where(hot.is_hot()), ["borrower_id"], ["changed_at"])
+        ends = numbered.selectExpr("borrower_id", "place - 1 AS place", "changed_at AS valid_to")
+        sliced = join_large(numbered, ends, ["borrower_id", "place"], "left")
+        sliced = _in_force(sliced.select(*periods.columns))
+        sliced = row_numbers(sliced, ["borrower_id"], ["changed_at"])
+        versions = versions.unionByName(sliced.drop("group_size"))
+    period = ["int(place) AS version_no", "update_id", "changed_at AS valid_from", "valid_to"]
+    return versions.selectExpr(*EVENT_COLUMNS, *period)
+
+
 def results_by_delivery(staged: DataFrame, updates: DataFrame) -> DataFrame:
     """Arm sizes, payers, lift, z-score and verdict as they stood after each ``batch_no``.
 
@@ -109,3 +145,8 @@ def results_by_delivery(staged: DataFrame, updates: DataFrame) -> DataFrame:
     )
     counts = ["batch_no", "n_ctrl", "n_trt", "conv_ctrl", "conv_trt"]
     return decide(tallies, ["batch_no"]).select(*counts, "absolute_lift", "z_score", "verdict")
+
+
+def _in_force(versions: DataFrame) -> DataFrame:
+    """The versions that put their borrower into the experiment, cleaned."""
+    return clean(versions.where("NOT withdrawn"))

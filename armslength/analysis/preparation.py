@@ -132,35 +132,46 @@ def draw_outcomes(assigned: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     )
 
 
-def plant_duplicates(events: DataFrame, key: Sequence[str]) -> DataFrame:
+def plant_duplicates(
+    events: DataFrame, key: Sequence[str], keys: DataFrame | None = None
+) -> DataFrame:
     """Repeat ``PLANTED_DUPLICATES`` random rows."""
-    return faults.duplicate_rows(events, key, PLANTED_DUPLICATES, seed=1)
+    return faults.duplicate_rows(events, key, PLANTED_DUPLICATES, seed=1, keys=keys)
 
 
-def plant_blanks(events: DataFrame, key: Sequence[str]) -> DataFrame:
+def plant_blanks(events: DataFrame, key: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
     """Blank the ``BLANKED_FIELDS`` of ``PLANTED_BLANKS`` random rows."""
-    return faults.blank_fields(events, key, BLANKED_FIELDS, PLANTED_BLANKS, seed=2)
+    return faults.blank_fields(events, key, BLANKED_FIELDS, PLANTED_BLANKS, seed=2, keys=keys)
 
 
-def plant_bad_labels(events: DataFrame, key: Sequence[str]) -> DataFrame:
+def plant_bad_labels(
+    events: DataFrame, key: Sequence[str], keys: DataFrame | None = None
+) -> DataFrame:
     """Give random rows the ``MALFORMED_LABELS``, whatever their true arm."""
-    return faults.overwrite_field(events, key, "experiment_group", MALFORMED_LABELS, seed=3)
+    return faults.overwrite_field(events, key, OUTREACH.arm, MALFORMED_LABELS, seed=3, keys=keys)
 
 
-def plant_faults(events: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Plant duplicates, then blanks, then bad labels. A later fault can hit a planted copy."""
-    key_with_copies = [*key, faults.COPY_NO]
+def plant_faults(events: DataFrame, key: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
+    """Plant duplicates, then blanks, then bad labels. A later fault can hit a planted copy.
+
+    The events are stored first, unless a stored table of their ``keys`` is there to pick rows from.
+    """
+    if keys is None:
+        events = keys = materialize(events)
+    key_with_copies, copies = [*key, faults.COPY_NO], plant_duplicates(keys.select(*key), key)
     return (
-        plant_duplicates(materialize(events), key)
-        .transform(plant_blanks, key_with_copies)
-        .transform(plant_bad_labels, key_with_copies)
+        plant_duplicates(events, key, keys)
+        .transform(plant_blanks, key_with_copies, copies)
+        .transform(plant_bad_labels, key_with_copies, copies)
         .select(*EVENT_COLUMNS)
     )
 
 
 def prepare_events(cohort: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """The raw experiment table for a ``late_cohort``; the same for any order of its rows."""
-    return plant_faults(draw_outcomes(split_cohort(cohort, seed), seed), [ROW_ID])
+    loans = materialize(identify_rows(cohort))
+    assigned = assign_arms(loans, [ROW_ID], ["fico_bucket"], seed)
+    return plant_faults(draw_outcomes(assigned, seed), [ROW_ID], keys=loans)
 
 
 def _bucket() -> Column:

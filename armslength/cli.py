@@ -61,7 +61,7 @@ def _report(args: argparse.Namespace) -> None:
     workflow.open_layers(warehouse)
     for name, report in workflow.publish_reports(warehouse).items():
         _show(name, report)
-    workflow.publish_dashboard(warehouse)
+    workflow.publish_dashboard(warehouse, args.extract)
 
 
 def _sql(args: argparse.Namespace) -> None:
@@ -106,7 +106,8 @@ def _parser() -> argparse.ArgumentParser:
     build = command("build", _build, stored)
     build.add_argument("--events", help="Parquet rows to load first; default: the stored raw table")
     command("test", _test, stored)
-    command("report", _report, stored)
+    report = command("report", _report, stored)
+    report.add_argument("--extract", help="the dashboard's folder; default: in the warehouse")
     command("sql", _sql, stored, saved).add_argument("statement")
     query = command("query", _query, saved)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")

@@ -52,6 +52,13 @@ def label_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"node": nodes, "leader": nodes[leader]})
 
 
+def first_of_each(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch without the rows whose ``key`` it has already had."""
+    for batch in batches:
+        codes = batch[key].dictionary_encode(null_encoding="encode").indices
+        yield batch.take(np.unique(codes.to_numpy(), return_index=True)[1])
+
+
 def poisson_resamples(block: pa.Table, replicates: int) -> pa.Table:
     """The ``size`` and ``total`` that a block of one ``series`` adds to each resample.
 

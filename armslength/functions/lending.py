@@ -16,6 +16,18 @@ NEAR_PRIME_SCORE = 670
 HIGH_BALANCE = 25_000
 MID_BALANCE = 10_000
 
+# The reporting tiers: the floor and label of each upper tier, and the label of the lowest.
+CREDIT_TIERS = [(PRIME_SCORE, "Prime"), (NEAR_PRIME_SCORE, "Near-Prime")], "Subprime"
+BALANCE_TIERS = (
+    [(HIGH_BALANCE, "High Balance (25K+)"), (MID_BALANCE, "Mid Balance (10-25K)")],
+    "Low Balance (<10K)",
+)
+
+# A borrower is of high risk below this score, or above this debt ratio or number of delinquencies.
+RISKY_SCORE = 620
+RISKY_DEBT_TO_INCOME = 35
+RISKY_DELINQUENCIES = 2
+
 # Days past due from which a loan is late, and from which it is severely delinquent.
 LATE_DAYS = 16
 SEVERE_DAYS = 60
@@ -29,13 +41,12 @@ def fico_bucket(score: Column) -> Column:
 
 def fico_tier(score: Column) -> Column:
     """The credit tier for reporting."""
-    return band(score, [(PRIME_SCORE, "Prime"), (NEAR_PRIME_SCORE, "Near-Prime")], "Subprime")
+    return band(score, *CREDIT_TIERS)
 
 
 def balance_tier(balance: Column) -> Column:
     """The balance tier for reporting."""
-    floors = [(HIGH_BALANCE, "High Balance (25K+)"), (MID_BALANCE, "Mid Balance (10-25K)")]
-    return band(balance, floors, "Low Balance (<10K)")
+    return band(balance, *BALANCE_TIERS)
 
 
 def arrears_band(days_past_due: Column) -> Column:
@@ -46,7 +57,11 @@ def arrears_band(days_past_due: Column) -> Column:
 
 def high_risk(score: Column, debt_to_income: Column, prior_delinquency: Column) -> Column:
     """1 for a very low score, heavy debt or repeated earlier delinquency, else 0."""
-    return any_rule(score < 620, debt_to_income > 35, prior_delinquency > 2)
+    return any_rule(
+        score < RISKY_SCORE,
+        debt_to_income > RISKY_DEBT_TO_INCOME,
+        prior_delinquency > RISKY_DELINQUENCIES,
+    )
 
 
 def payment_score(bucket: Column, treated: Column, balance: Column) -> Column:

@@ -1,7 +1,8 @@
 """Plant a known number of faults in a table, to prove that a cleaning job catches them.
 
 Rows are addressed by a unique, non-null ``key``. Each step scans its input once to pick rows and
-leaves the rest of the table where it is.
+leaves the rest of the table where it is. If ``keys`` is given, that scan reads it instead: a table
+with the same keys that is cheaper to read.
 """
 
 from collections.abc import Sequence
@@ -16,29 +17,43 @@ from armslength.sources.storage import materialize
 COPY_NO = "copy_no"
 
 
-def duplicate_rows(df: DataFrame, key: Sequence[str], count: int, seed: int) -> DataFrame:
+def duplicate_rows(
+    df: DataFrame, key: Sequence[str], count: int, seed: int, keys: DataFrame | None = None
+) -> DataFrame:
     """Repeat ``count`` random rows. ``copy_no`` is 1 on the copies and so completes the key."""
-    copies = F.sequence(F.lit(0), F.col("pick").isNotNull().cast("int"))
-    return _with_picks(df, key, count, seed).select(*df.columns, F.explode(copies).alias(COPY_NO))
+    copy_no = F.explode(F.sequence(F.lit(0), F.col("pick").isNotNull().cast("int")))
+    return _with_picks(df, key, count, seed, keys).select(*df.columns, copy_no.alias(COPY_NO))
 
 
 def blank_fields(
-    df: DataFrame, key: Sequence[str], columns: Sequence[str], count: int, seed: int
+    df: DataFrame,
+    key: Sequence[str],
+    columns: Sequence[str],
+    count: int,
+    seed: int,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Set all of ``columns`` to null on the same ``count`` random rows."""
     blanked = {name: F.when(F.col("pick").isNull(), F.col(name)) for name in columns}
-    return _with_picks(df, key, count, seed).withColumns(blanked).select(*df.columns)
+    return _with_picks(df, key, count, seed, keys).withColumns(blanked).select(*df.columns)
 
 
 def overwrite_field(
-    df: DataFrame, key: Sequence[str], column: str, values: Sequence[str], seed: int
+    df: DataFrame,
+    key: Sequence[str],
+    column: str,
+    values: Sequence[str],
+    seed: int,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Write each of ``values`` into ``column`` of a different random row, while rows last."""
-    pick = F.col("pick")
+    pick, picked = F.col("pick"), _with_picks(df, key, len(values), seed, keys)
     value = F.when(pick.isNull(), F.col(column)).otherwise(F.element_at(F.lit(list(values)), pick))
-    return _with_picks(df, key, len(values), seed).withColumn(column, value).select(*df.columns)
+    return picked.withColumn(column, value).select(*df.columns)
 
 
-def _with_picks(df: DataFrame, key: Sequence[str], count: int, seed: int) -> DataFrame:
-    picks = materialize(sample_keys(df, key, count, seed))
+def _with_picks(
+    df: DataFrame, key: Sequence[str], count: int, seed: int, keys: DataFrame | None
+) -> DataFrame:
+    picks = materialize(sample_keys(df if keys is None else keys, key, count, seed))
     return join_lookup(df, picks, key, "left", max_rows=count)

@@ -8,8 +8,8 @@ from armslength import workflow
 from armslength.analysis.enrollment import first_assignments
 from armslength.analysis.staging import enrich, stage
 from armslength.sources.loan_files import write_loan_files
-from armslength.sources.storage import new_folder
-from armslength.sources.tables import read_table
+from armslength.sources.storage import temporary_folder
+from armslength.sources.tables import SCHEMAS, read_table, table_path
 from armslength.sources.warehouse import Warehouse
 from armslength.spec import OUTREACH
 
@@ -33,8 +33,9 @@ def metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_with_views(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse with the staging and intermediate views over the raw input, not a copy."""
-    warehouse = Warehouse.scratch(spark)
-    workflow.publish_views(warehouse, raw(spark, data_dir))
+    warehouse, name = Warehouse.scratch(spark), "raw_experiment_events"
+    warehouse.link(workflow.RAW, table_path(data_dir, name), SCHEMAS[name])
+    workflow.publish_views(warehouse)
     return warehouse
 
 
@@ -60,6 +61,6 @@ def enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_files(spark: SparkSession, data_dir: str) -> str:
     """A folder with the delivered gzip CSV files, restored from the table of their lines."""
-    folder = new_folder(spark, "loan-files")
+    folder = temporary_folder(spark, "loan-files")
     write_loan_files(read_table(spark, data_dir, "loan_file_lines"), folder)
     return folder

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from armslength import workflow
 from armslength.analysis import corrections
-from armslength.analysis.staging import stage
 from armslength.plans import inputs
-from armslength.sources.storage import new_folder
+from armslength.sources.storage import temporary_folder
 from armslength.sources.tables import read_table
 from armslength.sources.warehouse import Warehouse
 
@@ -26,7 +25,7 @@ def staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
     A borrower's latest row is chosen first and validated second. It must have an id, a balance, a
     score and a label that names an arm once case and outer spaces are ignored.
     """
-    return Warehouse.scratch(spark).publish(workflow.STAGING, stage(inputs.raw(spark, data_dir)))
+    return inputs.warehouse_with_views(spark, data_dir).read(workflow.STAGING)
 
 
 def borrower_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,12 +61,23 @@ def staged_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one row per borrower still in the experiment. The newest change at the source decides,
     so a batch may be late, repeated or out of order.
     """
-    table = corrections.CorrectedTable(spark, new_folder(spark, "staged"))
+    table = corrections.CorrectedTable(spark, temporary_folder(spark, "staged"))
     table.initialize(inputs.staged(spark, data_dir))
     table.merge_deliveries(read_table(spark, data_dir, "raw_event_updates"))
     return table.read()
 
 
+def borrower_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of every staged borrower with its period of validity.
+
+    The corrected table can then be read as of any moment. The rows without a ``valid_to`` are
+    those of ``staged_upsert``.
+    """
+    updates = read_table(spark, data_dir, "raw_event_updates")
+    history = corrections.version_history(inputs.staged(spark, data_dir), updates)
+    return Warehouse.scratch(spark).publish(workflow.HISTORY, history)
+
+
 def results_after_each_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate lift and verdict as they stood after each batch of corrections.
 

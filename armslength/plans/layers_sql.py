@@ -40,6 +40,18 @@ _CURRENT = f"""
     QUALIFY row_number() OVER (PARTITION BY borrower_id {_NEWEST_FIRST}) = 1 AND NOT withdrawn"""
 STAGED_UPSERT = f"SELECT {EVENT_COLUMNS} FROM ({cleaned(_CURRENT)})"
 
+_STATES = f"""
+    SELECT *, lead(changed_at) OVER (PARTITION BY borrower_id ORDER BY changed_at NULLS FIRST)
+        AS valid_to
+    FROM (SELECT * FROM ({_VERSIONS})
+          QUALIFY row_number() OVER (PARTITION BY borrower_id, changed_at {_NEWEST_FIRST}) = 1)"""
+BORROWER_HISTORY = f"""
+    SELECT {EVENT_COLUMNS},
+        CAST(row_number() OVER (PARTITION BY borrower_id ORDER BY changed_at NULLS FIRST) AS INT)
+            AS version_no,
+        update_id, changed_at AS valid_from, valid_to
+    FROM ({cleaned(_STATES)}) WHERE NOT withdrawn"""
+
 _BATCHES = "SELECT DISTINCT batch_no AS as_of FROM raw_event_updates"
 _CURRENT_BY_BATCH = f"""
     SELECT * FROM ({_BATCHES}) JOIN ({_VERSIONS}) ON coalesce(batch_no <= as_of, true)

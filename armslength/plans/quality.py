@@ -18,9 +18,7 @@ def data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per layer and test. Staging should always pass; the raw layer's failures show how much
     cleaning had to do.
     """
-    warehouse = Warehouse.scratch(spark)
-    workflow.publish_views(warehouse, workflow.load_raw(warehouse, inputs.raw(spark, data_dir)))
-    return workflow.check_layers(warehouse)
+    return workflow.check_layers(inputs.warehouse_with_views(spark, data_dir))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:

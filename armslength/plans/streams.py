@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from armslength.plans import inputs
 from armslength.sources.replay import replay_table
-from armslength.sources.storage import new_folder
+from armslength.sources.storage import temporary_folder
 from armslength.sources.tables import read_table
 from armslength.streaming.experiment import DefectMonitorJob, LiveResultJob, StagedEventsJob
 from armslength.streaming.loans import EnrollmentJob, SevereAlertsJob
@@ -16,7 +16,7 @@ def stream_staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Ends with the rows of ``staged_events``, in whatever order they arrived.
     """
-    job = StagedEventsJob(spark, new_folder(spark, "staged-events"))
+    job = StagedEventsJob(spark, temporary_folder(spark, "staged-events"))
     return job.catch_up(replay_table(spark, data_dir, "raw_experiment_events"))
 
 
@@ -25,7 +25,8 @@ def stream_experiment_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Ends with the rounded result for the table that ``staged_upsert`` gives.
     """
-    job = LiveResultJob(spark, new_folder(spark, "live-result"), inputs.staged(spark, data_dir))
+    staged = inputs.staged(spark, data_dir)
+    job = LiveResultJob(spark, temporary_folder(spark, "live-result"), staged)
     return job.catch_up(replay_table(spark, data_dir, "raw_event_updates"))
 
 
@@ -34,7 +35,7 @@ def stream_defect_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An update counts once, on the day it was made at the source.
     """
-    job = DefectMonitorJob(spark, new_folder(spark, "defect-monitor"))
+    job = DefectMonitorJob(spark, temporary_folder(spark, "defect-monitor"))
     return job.catch_up(replay_table(spark, data_dir, "raw_event_updates"))
 
 
@@ -43,7 +44,7 @@ def stream_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per id. An enrollment is never changed, since outreach may already have begun.
     """
-    job = EnrollmentJob(spark, new_folder(spark, "enrollment"))
+    job = EnrollmentJob(spark, temporary_folder(spark, "enrollment"))
     return job.catch_up(replay_table(spark, data_dir, "loans"))
 
 
@@ -53,7 +54,7 @@ def stream_first_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per enrollment that has paid in its window. Either log may run ahead of the other.
     """
     experiments = read_table(spark, data_dir, "experiments")
-    job = FirstPaymentJob(spark, new_folder(spark, "first-payment"), experiments)
+    job = FirstPaymentJob(spark, temporary_folder(spark, "first-payment"), experiments)
     assignments = replay_table(spark, data_dir, "assignments")
     return job.catch_up(job.combine(assignments, replay_table(spark, data_dir, "payments")))
 
@@ -65,7 +66,7 @@ def stream_daily_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     made.
     """
     enrollments = inputs.enrollments(spark, data_dir)
-    job = DailyRecoveryJob(spark, new_folder(spark, "daily-recovery"), enrollments)
+    job = DailyRecoveryJob(spark, temporary_folder(spark, "daily-recovery"), enrollments)
     return job.catch_up(replay_table(spark, data_dir, "payments"))
 
 
@@ -74,5 +75,5 @@ def stream_severe_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Severe is 60 days past due or more. A cure is a later day whose readings are all under 16.
     """
-    job = SevereAlertsJob(spark, new_folder(spark, "severe-alerts"))
+    job = SevereAlertsJob(spark, temporary_folder(spark, "severe-alerts"))
     return job.catch_up(replay_table(spark, data_dir, "arrears_snapshots"))

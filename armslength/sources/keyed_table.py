@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from armslength.operators.dedup import keep_first
-from armslength.operators.skew import fits_broadcast, join_lookup
-from armslength.sources.storage import VersionedFolder, materialize, stored_bytes
+from armslength.operators.skew import join_large
+from armslength.sources.bucketed import BucketedFolder
+from armslength.sources.storage import VersionedFolder, stored_bytes
 from armslength.sources.tables import conform, read_folders
 
 # Batches are compacted at this share of the snapshot's size, or at this number whatever their size.
@@ -28,6 +28,8 @@ class KeyedTable:
     repeated and reordered batches all lead to the same table. Reading resolves the batches against
     the last snapshot. They are folded into a new one when there are ``min_batches`` of them and
     they are large enough to justify rewriting the table.
+
+    Snapshots are bucketed by the first key, so reads and lookups shuffle only the changes.
     """
 
     def __init__(
@@ -42,7 +44,7 @@ class KeyedTable:
         self._spark, self._schema, self._keys, self._order = spark, schema, list(keys), order
         self._min_batches = min_batches
         self._batches = VersionedFolder(spark, f"{folder}/batches")
-        self._snapshots = VersionedFolder(spark, f"{folder}/snapshots")
+        self._snapshots = BucketedFolder(spark, f"{folder}/snapshots", schema, keys[0])
 
     def initialize(self, rows: DataFrame) -> None:
         """Store the starting rows, one per key, unless an earlier run already has."""
@@ -55,30 +57,28 @@ class KeyedTable:
         ``batch_no`` defaults to the next one. Given numbers must rise from 0 or repeat a batch.
         """
         folder = self._batches.write(self._best(conform(rows, self._schema)), batch_no)
-        if self._is_worth_compacting():
+        if self._is_worth_compacting(self._min_batches):
             self.compact()
         return self._load(folder)
 
     def read(self) -> DataFrame:
-        """The current row of every key.
-
-        While the batches are small enough to broadcast, the rows they do not touch stay unshuffled.
-        """
+        """The current row of every key."""
         snapshot, batches = self._parts()
-        base, changes = self._load(snapshot), self._load(*batches.values())
         if not batches:
-            return base
-        if snapshot is None or not fits_broadcast(changes.count()):
-            return self._best(base.unionByName(changes))
-        touched = F.broadcast(changes.select(*self._keys))
-        winners = self._best(changes.unionByName(base.join(touched, self._keys, "left_semi")))
-        return winners.unionByName(base.join(touched, self._keys, "left_anti"))
+            return self._load(snapshot)
+        changes = self._load(*batches.values())
+        if snapshot is None:
+            return self._best(changes)
+        touched, untouched = self._snapshots.matching(snapshot, changes)
+        return self._best(changes.unionByName(touched)).unionByName(untouched)
 
     def lookup(self, wanted: DataFrame, before: float = float("inf")) -> DataFrame:
-        """The rows that match ``wanted``, a table of key columns, as of just ``before`` a batch."""
+        """The rows whose first key is in that column of ``wanted``, just ``before`` a batch."""
         snapshot, batches = self._parts(before)
-        history = self._load(snapshot, *batches.values())
-        found = join_lookup(history, materialize(wanted.distinct()), wanted.columns, "left_semi")
+        keys = wanted.select(self._keys[0]).distinct()
+        found = join_large(self._load(*batches.values()), keys, keys.columns, "left_semi")
+        if snapshot is not None:
+            found = found.unionByName(self._snapshots.matching(snapshot, keys)[0])
         return self._best(found).select(*self._schema.names)
 
     def compact(self) -> None:
@@ -92,9 +92,14 @@ class KeyedTable:
             self._snapshots.expire(before=settled[-1])
             self._batches.expire(before=settled[-1] + 1)
 
-    def _is_worth_compacting(self) -> bool:
+    def settle(self) -> None:
+        """Compact before a pause in the merges, however few they were, unless they are small."""
+        if self._is_worth_compacting(min_batches=1):
+            self.compact()
+
+    def _is_worth_compacting(self, min_batches: int) -> bool:
         snapshot, batches = self._parts()
-        if len(batches) < self._min_batches:
+        if len(batches) < min_batches:
             return False
         if snapshot is None or len(batches) >= MAX_PENDING_BATCHES:
             return True

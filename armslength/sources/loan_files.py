@@ -4,20 +4,31 @@ Spark's CSV source binds one schema to all files by position, which silently mis
 columns come in another order. Here every file is read by its own header instead.
 """
 
+import csv
+import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import NamedTuple
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from armslength.operators.skew import join_lookup, task_count
-from armslength.sources.storage import materialize
-from armslength.sources.tables import LOAN_COLUMNS
+from armslength.sources.storage import locate
+from armslength.sources.tables import LOAN_COLUMNS, TEXT, empty_table, schema_of
 
 # Restored files are cut so that every task has work, within these bounds on a piece's lines.
 MIN_PIECE_LINES = 10_000
 MAX_PIECE_LINES = 2_000_000
 
+_HEADER_READERS = 16
+_HEADER_BYTES = 1 << 20
+_SCHEME = "^[^/]*/+"
+_REJECTED = pa.schema({"file_name": pa.string(), "missing_columns": pa.list_(pa.string())})
+
 
 class Delivery(NamedTuple):
     """The rows of the usable files, and the ``missing_columns`` of every other file."""
@@ -31,28 +42,21 @@ def read_loan_files(
 ) -> Delivery:
     """Read ``columns``, as text, from the CSV files at or under ``paths``.
 
-    Empty fields and the fields that a short line lacks are null; blank lines are skipped. A field
-    may not hold a line break. A gzip file can only be unpacked by one task, so that task does
-    nothing else: the lines are stored in a splittable form and parsed from there in parallel.
+    Empty fields and the fields that a short line lacks are null. A line that has only spaces in its
+    first field and nothing else to read is blank, and is skipped. Lines end in LF or CR LF, and a
+    quoted field may hold such line breaks too.
+
+    Only the headers are fetched beforehand. The files are then parsed in one scan that skips the
+    unwanted columns, each by one task, since neither gzip nor quoted line breaks allow a split.
     """
-    lines = materialize(
-        spark.read.text(paths, recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("path"),
-            (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line"),
-        )
-    )
-    layouts = _layouts(lines, columns)
-    usable = layouts.where("size(missing_columns) = 0")
-    body = join_lookup(lines, usable, ["path"]).where("position != start AND trim(line) != ''")
-    last_needed = usable.agg(F.max(F.array_max("places"))).first()[0] or 1
-    loans = _with_fields(body, last_needed).selectExpr(
-        "file_name",
-        *[f"element_at(fields, int(places[{i}])) AS `{name}`" for i, name in enumerate(columns)],
-    )
-    rejected = layouts.where("size(missing_columns) > 0").select("file_name", "missing_columns")
-    return Delivery(loans, rejected.distinct())
+    files = spark.read.text(paths, recursiveFileLookup=True).inputFiles()
+    with ThreadPoolExecutor(_HEADER_READERS) as readers:
+        headers = dict(zip(files, readers.map(partial(_header, spark), files)))
+    missing = {uri: tuple(c for c in columns if c not in header) for uri, header in headers.items()}
+    places = {uri: list(map(headers[uri].index, columns)) for uri in files if not missing[uri]}
+    rejected = sorted({(_file_name(uri), lacking) for uri, lacking in missing.items() if lacking})
+    listing = pa.Table.from_pylist([dict(zip(_REJECTED.names, row)) for row in rejected], _REJECTED)
+    return Delivery(_scan(spark, places, columns), spark.createDataFrame(listing))
 
 
 def write_loan_files(lines: DataFrame, folder: str, lines_per_piece: int | None = None) -> None:
@@ -83,40 +87,70 @@ def write_loan_files(lines: DataFrame, folder: str, lines_per_piece: int | None
     )
 
 
-def _layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For each file, where it starts and which ``places`` its header gives to ``columns``."""
-    starts = lines.where("in_first_split").groupBy("path").agg(F.min("position").alias("position"))
-    headers = materialize(lines.join(materialize(starts), "position", "left_semi"))
-    widest = headers.agg(F.max(F.size(F.split("line", ",")))).first()[0] or 1
-    wanted = F.lit(list(columns))
-    return _with_fields(headers, widest).select(
-        "path",
-        F.col("position").alias("start"),
-        _file_name(F.col("path")).alias("file_name"),
-        F.transform(wanted, lambda name: F.array_position("fields", name)).alias("places"),
-        F.array_except(wanted, "fields").alias("missing_columns"),
+def _scan(spark: SparkSession, places: dict[str, list[int]], columns: Sequence[str]) -> DataFrame:
+    """The rows of some files, given the ``places`` that each file's header gives to ``columns``."""
+    if not places:
+        return empty_table(spark, schema_of(file_name=TEXT, **dict.fromkeys(columns, TEXT)))
+    used = [sorted(set(own)) for own in zip(*places.values())]
+    fields = [f"_{place}" for place in range(max(map(max, used)) + 1)]
+    records = spark.read.csv(
+        [re.sub(r"[][*?{}\\]", r"\\\g<0>", unquote(uri)) for uri in places],
+        schema_of(**dict.fromkeys(fields, TEXT)),
+        header=True,
+        multiLine=True,
+        lineSep="\n",
+        escape='"',
+        recursiveFileLookup=True,
     )
-
-
-def _with_fields(lines: DataFrame, width: int) -> DataFrame:
-    """Replace ``line`` by the array of its first ``width`` fields."""
-    names = [f"_field{i}" for i in range(width)]
-    parsed = F.from_csv("line", ", ".join(f"{name} STRING" for name in names), {"escape": '"'})
-    # Behind a generator the line is parsed once; a plain projection would let the optimizer copy
-    # the parse into every field that a later filter touches.
-    spread = lines.select("*", F.inline(F.array(parsed)))
-    return spread.withColumn("fields", F.array(*names)).drop("line", *names)
-
-
-def _file_name(uri: Column) -> Column:
-    """The name in a ``file_name=`` folder on the way to the file, or else the file's own."""
-    restored = _unescape(_unescape(F.regexp_extract(uri, "/file_name=([^/]*)/piece=", 1)))
-    return (
-        F.when(~uri.contains("/file_name="), _unescape(F.substring_index(uri, "/", -1)))
-        .when(restored == "__HIVE_DEFAULT_PARTITION__", "")
-        .otherwise(restored)
+    others = F.coalesce(F.lit(None), *[fields[place] for place in set().union(*used) - {0}])
+    is_blank = F.btrim(fields[0], F.lit(" \r")).eqNullSafe("") & others.isNull()
+    path = F.regexp_replace("_metadata.file_path", _SCHEME, "")
+
+    layouts = {
+        "_path": [re.sub(_SCHEME, "", uri) for uri in places],
+        "_name": list(map(_file_name, places)),
+        "_places": list(places.values()),
+    }
+    placed = join_lookup(
+        records.withColumn("_path", path).where(~is_blank),
+        spark.createDataFrame(pa.table(layouts)),
+        ["_path"],
+        "left",
+        max_rows=len(places),
     )
-
-
-def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    values = [
+        F.coalesce(*[F.when(F.col("_places")[i] == place, F.col(fields[place])) for place in own])
+        for i, own in enumerate(used)
+    ]
+    file_name = F.coalesce("_name", F.raise_error(F.concat(F.lit("No header read for "), "_path")))
+    rows = placed.select(file_name, *values).toDF("file_name", *columns)
+    return rows.withColumns({name: _without_line_end(F.col(f"`{name}`")) for name in columns})
+
+
+def _without_line_end(value: Column) -> Column:
+    """Drop the carriage return that a CR LF leaves on the last field of its line."""
+    shortened = F.when(value != "\r", F.left(value, F.length(value) - 1))
+    return F.when(value.endswith("\r"), shortened).otherwise(value)
+
+
+def _header(spark: SparkSession, uri: str) -> list[str]:
+    """The names in a file's first line, if it is CSV. No more is unpacked than that takes."""
+    files, path = locate(spark, unquote(uri))
+    hadoop, stream = spark._jvm.org.apache.hadoop, files.open(path)
+    line = hadoop.io.Text()
+    try:
+        if codec := hadoop.io.compress.CompressionCodecFactory(files.getConf()).getCodec(path):
+            stream = codec.createInputStream(stream)
+        hadoop.util.LineReader(stream, b"\n").readLine(line, _HEADER_BYTES, _HEADER_BYTES)
+        return next(csv.reader([line.toString().removeprefix("\ufeff")]))
+    except csv.Error:
+        return []
+    finally:
+        stream.close()
+
+
+def _file_name(uri: str) -> str:
+    """The name in a ``file_name=`` folder on the way to the file, or else the file's own."""
+    restored = re.search("/file_name=([^/]*)/piece=", uri)
+    name = unquote(unquote(restored[1]) if restored else uri.rpartition("/")[2])
+    return "" if name == "__HIVE_DEFAULT_PARTITION__" else name

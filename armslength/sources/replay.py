@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from armslength.sources.storage import new_folder
+from armslength.sources.storage import temporary_folder
 from armslength.sources.tables import SCHEMAS, read_table, table_path
 
 
@@ -17,7 +17,7 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3
     table = read_table(spark, data_dir, name)
     folder, files = table_path(data_dir, name), len(table.inputFiles())
     if files < batches:
-        folder = new_folder(spark, f"replay-{name}")
+        folder = temporary_folder(spark, f"replay-{name}")
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
         files = len(spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
     reader = spark.readStream.schema(SCHEMAS[name])

@@ -1,18 +1,23 @@
-"""Folders that every executor can reach, and the two ways in which jobs write to them.
+"""Folders that every executor can reach, and the ways in which jobs write to them.
 
 Every write goes to a new folder, so a job that stops halfway leaves the last good data in place.
 The only folders ever removed are ones that this same process created.
 """
 
+import functools
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from py4j.java_gateway import JavaObject
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 _scoped_steps: ContextVar[list[tuple[JavaObject, JavaObject]]] = ContextVar("scoped_steps")
 
 
@@ -24,8 +29,16 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="armslength-"))
-    return context.getCheckpointDir()
+    return _local_folder(context)
+
+
+@functools.cache
+def _local_folder(context: SparkContext) -> str:
+    """A stand-in for a local session, which lasts as long as its JVM."""
+    folder = Path(tempfile.mkdtemp(prefix="armslength-")).as_uri()
+    files, path = locate(context, folder)
+    files.deleteOnExit(path)
+    return folder
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -41,7 +54,7 @@ def temporary_folder(spark: SparkSession, label: str) -> str:
     does.
     """
     parent = new_folder(spark, label)
-    files, path = _locate(spark, parent)
+    files, path = locate(spark, parent)
     files.mkdirs(path)
     scope = _scoped_steps.get(None)
     if scope is None:
@@ -107,7 +120,7 @@ class VersionedFolder:
         if number is None:
             number = max(self.versions(), default=0) + 1
         folder = self._next_attempt(number)
-        df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        self._save(df, folder)
         self._own_writes[folder] = number
         if self._keep is not None:
             self.expire(before=number - self._keep + 1)
@@ -115,47 +128,90 @@ class VersionedFolder:
 
     def mark(self, number: int) -> None:
         """Record ``number`` as complete without storing any rows."""
-        files, marker = _locate(self._spark, f"{self._next_attempt(number)}/_SUCCESS")
+        files, marker = locate(self._spark, f"{self._next_attempt(number)}/_SUCCESS")
         files.create(marker, False).close()
 
     def expire(self, before: int) -> None:
         """Remove the versions below ``before`` that this object wrote, but nobody else's."""
         for folder in [folder for folder, number in self._own_writes.items() if number < before]:
-            files, path = _locate(self._spark, folder)
+            files, path = locate(self._spark, folder)
             files.delete(path, True)
             del self._own_writes[folder]
 
+    def _save(self, df: DataFrame, folder: str) -> None:
+        df.write.options(**MARK_SUCCESS).parquet(folder)
+
     def _next_attempt(self, number: int) -> str:
         earlier = [int(folder.rpartition("_")[2]) for folder in self._glob(f"v{number}_*")]
         return f"{self.path}/v{number}_{max(earlier, default=-1) + 1:04d}"
 
     def _glob(self, pattern: str) -> list[str]:
-        files, path = _locate(self._spark, f"{self.path}/{pattern}")
-        return sorted(match.getPath().toString() for match in files.globStatus(path) or [])
+        return glob(self._spark, f"{self.path}/{pattern}")
+
+
+def export(df: DataFrame, folder: str) -> DataFrame:
+    """Make ``df`` what a plain Parquet read of ``folder`` gives, in place of an earlier export.
+
+    The folder is never cleared, so other files in it are safe. The rows are written aside, and each
+    file then takes one of the export's fixed names. Names that are left over get a file without
+    rows. An export of one file changes at once; one of several changes file by file.
+    """
+    spark, draft = df.sparkSession, f"{folder}/_draft-{uuid.uuid4().hex}"
+    files, draft_path = locate(spark, draft)
+    hadoop, settings = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    replacing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    replacing[0] = hadoop.Options.Rename.OVERWRITE
+    try:
+        df.write.parquet(f"{draft}/0")
+        parts = [hadoop.Path(part) for part in glob(spark, f"{draft}/0/part-*")]
+        if len(parts) < (earlier := len(glob(spark, f"{folder}/export-*.parquet"))):
+            df.limit(0).write.parquet(f"{draft}/1")
+            (empty,) = map(hadoop.Path, glob(spark, f"{draft}/1/part-*"))
+            while len(parts) < earlier:
+                parts.append(hadoop.Path(f"{draft}/empty-{len(parts)}"))
+                hadoop.FileUtil.copy(files, empty, files, parts[-1], False, settings)
+        context = hadoop.FileContext.getFileContext(files.getUri(), settings)
+        for number, part in enumerate(parts):
+            context.rename(part, hadoop.Path(f"{folder}/export-{number:05d}.parquet"), replacing)
+    finally:
+        files.delete(draft_path, True)
+    return spark.read.schema(df.schema).parquet(folder, pathGlobFilter="export-*.parquet")
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths that match ``pattern``, in order."""
+    files, path = locate(spark, pattern)
+    return sorted(match.getPath().toString() for match in files.globStatus(path) or [])
 
 
 def create_folder(spark: SparkSession, location: str) -> str:
-    """Make a folder where there is nothing yet, and return its full path, scheme included."""
-    files, path = _locate(spark, location)
+    """Make a folder where there is nothing yet, and return its ``full_path``."""
+    files, path = locate(spark, location)
     if files.exists(path):
         raise FileExistsError(location)
     files.mkdirs(path)
+    return full_path(spark, location)
+
+
+def full_path(spark: SparkSession, location: str) -> str:
+    """``location`` as an absolute path with its scheme."""
+    files, path = locate(spark, location)
     return files.makeQualified(path).toString()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
-    files, path = _locate(spark, location)
+    files, path = locate(spark, location)
     return files.exists(path)
 
 
 def stored_bytes(spark: SparkSession, *folders: str) -> int:
     """The size of all files in ``folders``."""
-    located = (_locate(spark, folder) for folder in folders)
+    located = (locate(spark, folder) for folder in folders)
     return sum(files.getContentSummary(path).getLength() for files, path in located)
 
 
-def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession | SparkContext, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of ``location``."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

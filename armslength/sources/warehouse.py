@@ -2,12 +2,12 @@
 
 import re
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from armslength.sources.storage import VersionedFolder, new_folder
+from armslength.sources.storage import VersionedFolder, export, full_path, temporary_folder
 
 
 @dataclass(frozen=True)
@@ -23,56 +23,86 @@ class Relation:
 class Warehouse:
     """Publishes DataFrames under names that Spark SQL can query.
 
-    A table is ``<prefix>_<layer>.<name>`` in the catalog. Replacing it writes a new version under
-    ``root`` and only then moves the name, so a failed run never costs the last good table. A view
-    is the session view ``<prefix>_<layer>_<name>``, over the table versions it was published on.
+    Each layer is a schema of the catalog, so a table or view is ``<prefix>_<layer>.<name>`` for
+    every session that shares it. Replacing a table writes a new version under ``root`` and only
+    then moves the name, so a failed run never costs the last good table. A view is SQL over other
+    names, and shows whatever these hold when it is read.
+
+    With ``keep``, a version that this object wrote is removed once it lies that many back.
     """
 
     spark: SparkSession
     root: str
     prefix: str = "outreach"
+    keep: int | None = None
+    _folders: dict[Relation, VersionedFolder] = field(default_factory=dict, init=False, repr=False)
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", self.prefix):
             raise ValueError(f"The prefix must be a plain SQL identifier, not {self.prefix!r}.")
+        if self.keep is not None and self.keep < 2:
+            raise ValueError("Keep at least two versions: the name moves only after a write.")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A warehouse with a folder and names that nothing else uses."""
-        return cls(spark, new_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}")
+        """A warehouse with names that nothing else uses, in a ``temporary_folder``."""
+        return cls(spark, temporary_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}")
+
+    def schema_name(self, relation: Relation) -> str:
+        """The catalog schema of ``relation``'s layer."""
+        return f"{self.prefix}_{relation.layer}"
 
     def sql_name(self, relation: Relation) -> str:
         """The name under which SQL finds ``relation``."""
-        separator = "_" if relation.materialization == "view" else "."
-        return f"{self.prefix}_{relation.layer}{separator}{relation.name}"
+        return f"{self.schema_name(relation)}.{relation.name}"
 
     def read(self, relation: Relation) -> DataFrame:
         """Read a published table or view by its name."""
         return self.spark.table(self.sql_name(relation))
 
     def publish(self, relation: Relation, df: DataFrame) -> DataFrame:
-        """Make ``df`` the whole content of ``relation``, and read it back by name."""
-        if relation.materialization == "view":
-            df.createOrReplaceTempView(self.sql_name(relation))
-        else:
-            self._declare(relation, self._storage(relation).write(df), df.schema)
-        return self.read(relation)
+        """Make ``df`` the whole content of a table, and read it back by name."""
+        return self.link(relation, self._storage(relation).write(df), df.schema)
+
+    def publish_view(self, relation: Relation, query: str) -> None:
+        """Define a lasting view by a Spark SQL ``query``."""
+        self._create_schema(relation)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(relation)} AS {query}")
+
+    def export(self, name: str, df: DataFrame, folder: str | None = None) -> DataFrame:
+        """Replace the Parquet files that other tools read, by default in ``exports/<name>``."""
+        return export(df, folder or f"{self.root}/exports/{name}")
 
     def attach(self, relation: Relation) -> DataFrame:
         """Name and read a table that an earlier session stored, with or without a metastore."""
         folder = self._storage(relation).latest()
         if folder is None:
             raise FileNotFoundError(f"{self.sql_name(relation)} has not been built in {self.root}.")
-        self._declare(relation, folder, self.spark.read.parquet(folder).schema)
-        return self.read(relation)
+        return self.link(relation, folder, self.spark.read.parquet(folder).schema)
+
+    def link(self, relation: Relation, location: str, schema: StructType) -> DataFrame:
+        """Let a table stand for the Parquet files at ``location``, without copying them.
+
+        Unless its columns change, the table exists at every moment.
+        """
+        table, location = self.sql_name(relation), full_path(self.spark, location)
+        columns = self.spark.catalog.tableExists(table) and self.read(relation).schema
+        if columns and columns.simpleString() == schema.simpleString():
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION ?", [location])
+            return self.read(relation)
+        if columns:
+            self.spark.sql(f"DROP TABLE {table}")
+        self._create_schema(relation)
+        return self.spark.catalog.createTable(table, location, "parquet", schema.toNullable())
+
+    def superseded(self, relation: Relation) -> list[str]:
+        """The folders of a table's older versions, which its owner may remove."""
+        return list(self._storage(relation).versions().values())[:-1]
 
     def _storage(self, relation: Relation) -> VersionedFolder:
-        return VersionedFolder(self.spark, f"{self.root}/{relation.layer}/{relation.name}")
-
-    def _declare(self, relation: Relation, folder: str, schema: StructType) -> None:
-        table = self.sql_name(relation)
-        namespace = table.partition(".")[0]
-        layer_folder = folder.rsplit("/", 2)[0]
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION ?", [layer_folder])
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.catalog.createTable(table, folder, "parquet", schema.toNullable())
+        path = f"{self.root}/{relation.layer}/{relation.name}"
+        return self._folders.setdefault(relation, VersionedFolder(self.spark, path, self.keep))
+
+    def _create_schema(self, relation: Relation) -> None:
+        statement = f"CREATE SCHEMA IF NOT EXISTS {self.schema_name(relation)} LOCATION ?"
+        self.spark.sql(statement, [full_path(self.spark, f"{self.root}/{relation.layer}")])

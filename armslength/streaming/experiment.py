@@ -26,6 +26,7 @@ class StagedEventsJob(StreamJob):
         super().__init__(spark, folder)
         schema = SCHEMAS["raw_experiment_events"]
         self._best_rows = KeyedTable(spark, folder, schema, ["borrower_id"], preference())
+        self.keyed_tables = [self._best_rows]
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return stream.where("borrower_id IS NOT NULL")
@@ -49,12 +50,13 @@ class LiveResultJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, staged: DataFrame) -> None:
         super().__init__(spark, folder)
         self.borrowers = CorrectedTable(spark, f"{folder}/borrowers")
+        self.keyed_tables = [self.borrowers.versions]
         self._tallies = self._replaced_table("tallies")
         self._results = self._replaced_table("result")
         if not self._results.versions():
             self.borrowers.initialize(staged)
             opening = _entries(self.borrowers.versions.read(), sign=1)
-            self._publish(arm_tallies(opening), self._OPENING)
+            self._publish(arm_tallies(opening, ["unit"]), self._OPENING)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return stream.where("borrower_id IS NOT NULL")
@@ -64,17 +66,18 @@ class LiveResultJob(StreamJob):
         arrived = versions.merge(batch, batch_no)
         old = materialize(versions.lookup(arrived.select("borrower_id"), before=batch_no))
         new = keep_first(old.unionByName(arrived), ["borrower_id"], newest_first())
-        movement = arm_tallies(_entries(new, 1).unionByName(_entries(old, -1)), sign="sign")
+        entries = _entries(new, 1).unionByName(_entries(old, -1))
+        movement = arm_tallies(entries, ["unit"], sign="sign")
         previous = read_folders(self.spark, movement.schema, self._tallies.latest(before=batch_no))
-        arms = previous.unionByName(movement).groupBy("experiment_group")
-        self._publish(arms.agg(*[F.sum(name).alias(name) for name in TALLIES]), batch_no)
+        self._publish(_add_up(previous.unionByName(movement), "unit"), batch_no)
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self._results.latest())
 
     def _publish(self, tallies: DataFrame, batch_no: int) -> None:
         stored = read_folders(self.spark, tallies.schema, self._tallies.write(tallies, batch_no))
-        self._results.write(rounded(decide(stored)), batch_no)
+        in_dollars = stored.withColumn("total_recovery", F.col("total_recovery") * F.col("unit"))
+        self._results.write(rounded(decide(_add_up(in_dollars))), batch_no)
 
 
 class DefectMonitorJob(TotalsJob):
@@ -106,8 +109,18 @@ class DefectMonitorJob(TotalsJob):
 
 
 def _entries(versions: DataFrame, sign: int) -> DataFrame:
-    """What ``versions`` add to the tallies, with money as decimals so that reversals are exact."""
+    """What ``versions`` add to the tallies, with money as decimals so that reversals are exact.
+
+    Money is counted in a ``unit`` of one dollar. An amount too large for a decimal takes the power
+    of 2^30 that brings it below 2^50, and is tallied apart from those of other units.
+    """
     money = gated_value(fill_default(F.col("recovery_amount")), F.col("payment_made_flag"))
-    exact = money.cast("decimal(38, 10)").alias("effective_recovery")
-    counted = versions.select(contribution(exact).alias("counted")).where("counted IS NOT NULL")
-    return counted.select("counted.*", F.lit(sign).alias("sign"))
+    unit = F.pow(F.lit(2.0**30), F.greatest(F.floor((F.log2(F.abs(money)) - 20) / 30), F.lit(0)))
+    exact = (money / unit).cast("decimal(38, 10)").alias("effective_recovery")
+    counted = versions.select(contribution(exact, unit.alias("unit")).alias("counted"))
+    return counted.where("counted IS NOT NULL").select("counted.*", F.lit(sign).alias("sign"))
+
+
+def _add_up(tallies: DataFrame, *by: str) -> DataFrame:
+    arms = tallies.groupBy(*by, "experiment_group")
+    return arms.agg(*[F.sum(name).alias(name) for name in TALLIES])

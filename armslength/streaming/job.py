@@ -1,12 +1,15 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from armslength.functions import kernels
+from armslength.sources.keyed_table import KeyedTable
 from armslength.sources.storage import VersionedFolder, exists, temporary_steps
 from armslength.sources.tables import read_folders
 
@@ -34,6 +37,15 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     )
 
 
+def first_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Each row once, when rows of one ``key`` are exact copies. The state holds only the keys.
+
+    Copies are thinned before the shuffle, so that a mass of them does not land on one task.
+    """
+    thinned = stream.mapInArrow(partial(kernels.first_of_each, key), stream.schema)
+    return thinned.dropDuplicates([key])
+
+
 class StreamJob(ABC):
     """Keeps a table in ``folder`` current from a stream, with no row ever too late.
 
@@ -47,6 +59,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
         self._started = VersionedFolder(spark, f"{folder}/started")
+        self.keyed_tables: list[KeyedTable] = []
 
     @abstractmethod
     def changes(self, stream: DataFrame) -> DataFrame:
@@ -76,8 +89,10 @@ class StreamJob(ABC):
         )
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process everything that has arrived, stop, and return the stored table."""
+        """Process everything that has arrived, compact the ``keyed_tables``, and ``read``."""
         self.writer(stream).trigger(availableNow=True).start().awaitTermination()
+        for table in self.keyed_tables:
+            table.settle()
         return self.read()
 
     @temporary_steps()

@@ -72,6 +72,7 @@ class SevereAlertsJob(StreamJob):
         super().__init__(spark, folder)
         newest_first = [F.desc("batch_no")]
         self._alerts = KeyedTable(spark, folder, self._SCHEMA, ["borrower_id"], newest_first)
+        self.keyed_tables = [self._alerts]
 
     def changes(self, stream: DataFrame) -> DataFrame:
         days, date = F.col("days_past_due"), F.col("snapshot_date")

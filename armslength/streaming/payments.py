@@ -1,6 +1,6 @@
 """Streams on the payment log: first payments and daily recovered money."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armslength.analysis.enrollment import (
@@ -13,8 +13,8 @@ from armslength.analysis.enrollment import (
 from armslength.operators.skew import join_lookup
 from armslength.sources.keyed_table import KeyedTable
 from armslength.sources.storage import materialize
-from armslength.sources.tables import DATE, DOUBLE, LONG, TEXT, TIME, read_folders, schema_of
-from armslength.streaming.job import StreamJob, TotalsJob, first_arrivals
+from armslength.sources.tables import DATE, DOUBLE, LONG, TEXT, TIME, schema_of
+from armslength.streaming.job import StreamJob, TotalsJob, first_copies
 
 
 class FirstPaymentJob(StreamJob):
@@ -25,6 +25,7 @@ class FirstPaymentJob(StreamJob):
     A stream-stream join would instead pair every assignment of a busy borrower with every payment.
     """
 
+    _LOG = schema_of(payer_day=LONG, payment_id=LONG, borrower_id=TEXT, paid_at=TIME, amount=DOUBLE)
     _MATCHES = schema_of(
         experiment_id=LONG,
         borrower_id=TEXT,
@@ -39,10 +40,12 @@ class FirstPaymentJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, experiments: DataFrame) -> None:
         super().__init__(spark, folder)
         self._experiments = experiments
-        self._log = self._appended_table("log")
+        by_day = ["payer_day", "payment_id"]
+        self._payments = KeyedTable(spark, f"{folder}/payments", self._LOG, by_day, ["paid_at"])
         earliest = ["assigned_at", "experiment_group", F.asc_nulls_last("paid_at"), "payment_id"]
         key = ["borrower_id", "experiment_id"]
         self._matches = KeyedTable(spark, f"{folder}/matches", self._MATCHES, key, earliest)
+        self.keyed_tables = [self._payments, self._matches]
 
     @staticmethod
     def combine(assignments: DataFrame, payments: DataFrame) -> DataFrame:
@@ -50,20 +53,19 @@ class FirstPaymentJob(StreamJob):
         return assignments.unionByName(successful_payments(payments), allowMissingColumns=True)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        # Parquet statistics on the date let a batch skip history older than its assignments.
-        return stream.drop("posted_at").withColumn("paid_date", F.col("paid_at").cast("date"))
+        return stream.drop("posted_at")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        arrived = read_folders(self.spark, batch.schema, self._log.write(batch, batch_no))
-        assigned = arrived.where("assigned_at IS NOT NULL")
-        payers = successful_payments(arrived).select("borrower_id")
-        new = first_assignments(assigned, self._experiments).select(*ENROLLMENT)
-        known = self._matches.lookup(payers, before=batch_no).select(*ENROLLMENT)
-
-        earlier = [folder for number, folder in self._log.versions().items() if number < batch_no]
-        since = assigned.agg(F.min("assigned_at").cast("date")).first()[0]
-        history = read_folders(self.spark, batch.schema, *earlier)
-        payments = history.where(F.col("paid_date") >= F.lit(since)).unionByName(arrived)
+        arrived = materialize(batch)
+        filed = successful_payments(arrived).withColumn("payer_day", _payer_day("paid_at"))
+        paid = self._payments.merge(filed, batch_no)
+        assigned = first_assignments(arrived.where("assigned_at IS NOT NULL"), self._experiments)
+        new = assigned.select(*ENROLLMENT)
+        known = self._matches.lookup(paid, before=batch_no).select(*ENROLLMENT)
+
+        days = F.expr("explode(sequence(date(assigned_at), date(window_end)))")
+        wanted = new.withColumn("day", days).select(_payer_day("day").alias("payer_day"))
+        payments = self._payments.lookup(wanted, before=batch_no).unionByName(paid)
         self._matches.merge(first_payments(new.unionByName(known), payments), batch_no)
 
     def read(self) -> DataFrame:
@@ -71,20 +73,28 @@ class FirstPaymentJob(StreamJob):
 
 
 class DailyRecoveryJob(TotalsJob):
-    """Money recovered per experiment, arm and day of payment, for fixed ``enrollments``."""
+    """Money recovered per experiment, arm and day of payment, for fixed ``enrollments``.
+
+    The enrollments are stored once, and a batch moves only those of its own payers.
+    """
 
     keys = schema_of(experiment_id=LONG, experiment_group=TEXT, paid_date=DATE)
     sums = schema_of(n_payments=LONG, n_posted_late=LONG, recovered=DOUBLE)
 
     def __init__(self, spark: SparkSession, folder: str, enrollments: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._enrollments = materialize(enrollments)
+        windows, key = enrollments.select(*ENROLLMENT), ["borrower_id", "experiment_id"]
+        schema = windows.schema.toNullable()
+        self.enrollments = KeyedTable(spark, f"{folder}/enrollments", schema, key, ["assigned_at"])
+        self.enrollments.initialize(windows)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(successful_payments(stream), "payment_id")
+        return first_copies(successful_payments(stream), "payment_id")
 
     def entries(self, batch: DataFrame) -> DataFrame:
-        matched = join_lookup(materialize(batch), self._enrollments, ["borrower_id"])
+        payments = materialize(batch)
+        windows = materialize(self.enrollments.lookup(payments))
+        matched = join_lookup(payments, windows, ["borrower_id"])
         return matched.where(in_window("paid_at")).selectExpr(
             "experiment_id",
             "experiment_group",
@@ -93,3 +103,8 @@ class DailyRecoveryJob(TotalsJob):
             "int(posted_at - paid_at > INTERVAL 24 HOURS) AS n_posted_late",
             "amount AS recovered",
         )
+
+
+def _payer_day(moment: str) -> Column:
+    """What payments are filed under. Filing by day spreads a busy borrower over many buckets."""
+    return F.xxhash64("borrower_id", F.col(moment).cast("date"))

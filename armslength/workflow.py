@@ -5,17 +5,19 @@ whole run, can simply be started again after a stop.
 """
 
 import logging
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from armslength.analysis import preparation, quality, reports
-from armslength.analysis.staging import enrich, stage, triage
+from armslength.analysis import preparation, quality, reports, views
+from armslength.analysis.staging import triage
 from armslength.operators.arms import analyze, rounded
 from armslength.operators.checks import count_rows
 from armslength.sources.loan_files import read_loan_files
 from armslength.sources.storage import temporary_steps
-from armslength.sources.tables import SCHEMAS, conform
+from armslength.sources.tables import LOAN_COLUMNS, SCHEMAS, conform
 from armslength.sources.warehouse import Relation, Warehouse
 from armslength.spec import DEFAULT_SEED
 
@@ -29,7 +31,7 @@ RESULT = Relation("marts", "experiment_results")
 TEST_OUTCOMES = Relation("audit", "data_tests")
 KEPT = Relation("audit", "staged_events")
 QUARANTINE = Relation("audit", "quarantined_events")
-DASHBOARD = Relation("reports", "dashboard_extract")
+HISTORY = Relation("marts", "borrower_history")
 
 LAYERS = (RAW, STAGING, INTERMEDIATE, RESULT)
 
@@ -41,9 +43,11 @@ class DataQualityError(RuntimeError):
 
 
 @temporary_steps()
-def land_loan_files(warehouse: Warehouse, paths: str | list[str]) -> DataFrame:
+def land_loan_files(
+    warehouse: Warehouse, paths: str | list[str], columns: Sequence[str] = LOAN_COLUMNS
+) -> DataFrame:
     """Replace the landed loans with those in ``paths``, and list the files that are unusable."""
-    delivery = read_loan_files(warehouse.spark, paths)
+    delivery = read_loan_files(warehouse.spark, paths, columns)
     rejected = warehouse.publish(REJECTED_FILES, delivery.rejected_files).count()
     if rejected:
         listing = warehouse.sql_name(REJECTED_FILES)
@@ -67,9 +71,10 @@ def load_raw(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     return warehouse.publish(RAW, conform(events, SCHEMAS["raw_experiment_events"]))
 
 
-def publish_views(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    """Publish the staging view over ``raw`` and the intermediate view over that one."""
-    return warehouse.publish(INTERMEDIATE, enrich(warehouse.publish(STAGING, stage(raw))))
+def publish_views(warehouse: Warehouse) -> None:
+    """Define the staging and intermediate views, which then follow every load of the raw table."""
+    warehouse.publish_view(STAGING, views.staging_view(warehouse.sql_name(RAW)))
+    warehouse.publish_view(INTERMEDIATE, views.metrics_view(warehouse.sql_name(STAGING)))
 
 
 def publish_result(warehouse: Warehouse) -> DataFrame:
@@ -79,14 +84,18 @@ def publish_result(warehouse: Warehouse) -> DataFrame:
 
 def build_layers(warehouse: Warehouse, events: DataFrame | None = None) -> DataFrame:
     """Build all layers in order, from ``events`` or the stored raw table; return the result."""
-    raw = warehouse.attach(RAW) if events is None else load_raw(warehouse, events)
-    publish_views(warehouse, raw)
+    if events is None:
+        warehouse.attach(RAW)
+    else:
+        load_raw(warehouse, events)
+    publish_views(warehouse)
     return publish_result(warehouse)
 
 
 def open_layers(warehouse: Warehouse) -> None:
     """Give this session the names of layers that an earlier one built. Nothing is recomputed."""
-    publish_views(warehouse, warehouse.attach(RAW))
+    warehouse.attach(RAW)
+    publish_views(warehouse)
     warehouse.attach(RESULT)
 
 
@@ -97,7 +106,7 @@ def describe_layers(warehouse: Warehouse) -> DataFrame:
     for relation in LAYERS:
         entry = warehouse.spark.catalog.getTable(warehouse.sql_name(relation))
         shape = F.struct(
-            F.lit("view" if entry.isTemporary else "table").alias("materialization"),
+            F.lit("view" if entry.tableType == "VIEW" else "table").alias("materialization"),
             F.lit(len(tables[relation.layer].columns)).alias("column_count"),
         )
         shapes += [F.lit(relation.layer), shape]
@@ -108,6 +117,21 @@ def describe_layers(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def count_payers(warehouse: Warehouse) -> DataFrame:
+    """Each layer's schema, rows and payers. The result's payers lag while it awaits a rebuild."""
+    in_result = "coalesce(sum(coalesce(conv_ctrl, 0) + coalesce(conv_trt, 0)), 0)"
+    counts = [
+        warehouse.read(relation).selectExpr(
+            f"'{relation.layer}' AS layer",
+            f"'{warehouse.schema_name(relation)}' AS schema_name",
+            "count(*) AS row_count",
+            f"{in_result if relation == RESULT else 'count_if(payment_made_flag = 1)'} AS payers",
+        )
+        for relation in LAYERS
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def check_layers(warehouse: Warehouse) -> DataFrame:
     """Run the data tests on staging and, to show what cleaning removes, on the raw table."""
     staging, raw = (
@@ -148,9 +172,10 @@ def publish_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {name: warehouse.publish(Relation("reports", name), df) for name, df in readout.items()}
 
 
-def publish_dashboard(warehouse: Warehouse) -> DataFrame:
-    """Replace the extract that feeds the dashboard."""
-    return warehouse.publish(DASHBOARD, reports.dashboard_cube(warehouse.read(INTERMEDIATE)))
+def publish_dashboard(warehouse: Warehouse, folder: str | None = None) -> DataFrame:
+    """Replace the extract that feeds the dashboard, in a folder that stays the same."""
+    cube = reports.dashboard_cube(warehouse.read(INTERMEDIATE))
+    return warehouse.export("dashboard_extract", cube.coalesce(1), folder)
 
 
 def run_experiment(
@@ -158,7 +183,8 @@ def run_experiment(
 ) -> DataFrame:
     """Go from loan files to the stored result and its reports. A failed data test stops the run."""
     land_loan_files(warehouse, loan_files)
-    publish_views(warehouse, prepare_raw(warehouse, seed))
+    prepare_raw(warehouse, seed)
+    publish_views(warehouse)
     require_passed(quality.run_data_tests(warehouse.read(STAGING)))
     result = publish_result(warehouse)
     publish_reports(warehouse)

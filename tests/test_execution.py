@@ -1,15 +1,19 @@
 """The physical plans have the shape that large and skewed inputs need."""
 
 import io
+import re
 from contextlib import redirect_stdout
 
 import pytest
 
 from armslength import analyze
+from armslength.analysis.corrections import CorrectedTable
 from armslength.operators.sampling import sample_keys
 from armslength.operators.skew import join_lookup
 from armslength.plans import inputs
 from armslength.plans.index import QUERIES
+from armslength.sources.tables import read_table
+from armslength.streaming.payments import DailyRecoveryJob
 
 
 def plan_of(df):
@@ -23,6 +27,45 @@ def operators_of(df):
     return plan_of(df).split("\n\n")[0]
 
 
+def assert_snapshot_is_joined_in_place(df):
+    """No exchange lies between a scan of a bucketed snapshot and the join that filters it."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    *above_scans, _ = re.split(r"FileScan parquet spark_catalog\.\w+\.armslength_", plan)
+    assert above_scans and plan.count("Bucketed: true") == len(above_scans)
+    for above in above_scans:
+        assert "ShuffledHashJoin" in above
+        assert "Exchange" not in above.rpartition("ShuffledHashJoin")[2]
+
+
+def test_only_the_changes_of_a_stored_table_are_shuffled(spark, sample_dir, tmp_path, as_if_large):
+    updates = read_table(spark, sample_dir, "raw_event_updates")
+    CorrectedTable(spark, str(tmp_path)).initialize(inputs.staged(spark, sample_dir))
+    # A later run may have more shuffle partitions than the table has buckets.
+    later = spark.newSession()
+    later.conf.set("spark.sql.shuffle.partitions", "50")
+    table = CorrectedTable(later, str(tmp_path)).versions
+    table.merge(updates)
+    assert_snapshot_is_joined_in_place(table.read())
+    assert_snapshot_is_joined_in_place(table.lookup(updates))
+
+
+def test_payments_do_not_shuffle_the_enrollments(spark, sample_dir, tmp_path, as_if_large):
+    job = DailyRecoveryJob(spark, str(tmp_path), inputs.enrollments(spark, sample_dir))
+    payments = read_table(spark, sample_dir, "payments")
+    assert_snapshot_is_joined_in_place(job.enrollments.lookup(payments))
+
+
+def test_data_tests_read_each_layer_once(spark, sample_dir):
+    tree = operators_of(QUERIES["data_tests"](spark, sample_dir))
+    assert tree.count("Scan parquet") == 2 and tree.count("Window (") == 1
+
+
+@pytest.mark.parametrize("name", ["arm_conflicts", "dedup_latest_by_month"])
+def test_winner_and_counts_come_from_one_aggregate(spark, sample_dir, name):
+    tree = operators_of(QUERIES[name](spark, sample_dir))
+    assert tree.count("Scan parquet") == tree.count("Exchange") == 1
+
+
 def test_staging_drops_losing_rows_before_its_only_shuffle(spark, sample_dir):
     tree = operators_of(inputs.staged(spark, sample_dir))
     assert tree.count("Exchange") == 1

@@ -8,9 +8,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from armslength.plans import inputs
 from armslength.sources import keyed_table, storage
 from armslength.sources.keyed_table import KeyedTable
 from armslength.sources.loan_files import read_loan_files, write_loan_files
+from armslength.sources.replay import replay_table
 from armslength.sources.tables import LONG, read_table, schema_of
 from armslength.sources.warehouse import Relation, Warehouse
 from tests.comparing import assert_same_rows
@@ -35,7 +37,31 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     assert delivery.rejected_files.collect() == [("third.csv", ["dti"])]
 
 
-def test_plain_file_read_by_several_tasks_has_one_header(spark, tmp_path):
+def test_quoted_line_breaks_stay_in_their_field(spark, tmp_path):
+    # A made-up file whose lines end in both ways, and one whose lines do not end in either.
+    text = 'id,note,dti\r\n1,"two\nlines",3\r\n2,"a\r\n\r\n""b"",\n",\r\n3,,"4"\r\n4,x,5\n5,y,6\n'
+    (tmp_path / "notes [1].csv.gz").write_bytes(gzip.compress(text.encode()))
+    (tmp_path / "old.csv").write_bytes(b"id,note,dti\r6,z,7\r")
+    delivery = read_loan_files(spark, str(tmp_path), ["id", "note", "dti"])
+    assert sorted(row[1:] for row in delivery.loans.collect()) == [
+        ("1", "two\nlines", "3"),
+        ("2", 'a\r\n\r\n"b",\n', None),
+        ("3", None, "4"),
+        ("4", "x", "5"),
+        ("5", "y", "6"),
+    ]
+    assert [row.file_name for row in delivery.rejected_files.collect()] == ["old.csv"]
+
+
+def test_loans_come_from_one_pruned_scan_of_the_delivery(spark, tmp_path):
+    (tmp_path / "wide.csv").write_text("id,a,b,dti,c\n1,2,3,4,5\n")
+    loans = read_loan_files(spark, str(tmp_path), ["id", "dti"]).loans
+    assert loans.inputFiles() == [(tmp_path / "wide.csv").as_uri()]
+    plan = loans._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "ReadSchema: struct<_0:string,_3:string>" in plan
+
+
+def test_plain_file_larger_than_a_partition_has_one_header(spark, tmp_path):
     (tmp_path / "long.csv").write_text("id\n" + "".join(f"{i}\n" for i in range(2000)))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
@@ -73,6 +99,31 @@ def test_temporary_steps_are_removed_and_others_are_not(spark):
     assert is_stored(lasting) and not is_stored(passing)
 
 
+def test_restored_loan_files_and_replays_are_temporary(spark, awkward_dir):
+    def left_over():
+        shared = Path(spark.conf.get("spark.checkpoint.dir"))
+        return {*shared.glob("*/loan-files-*"), *shared.glob("*/replay-*")}
+
+    before = left_over()
+    with storage.temporary_steps():
+        inputs.loan_files(spark, awkward_dir)
+        replay_table(spark, awkward_dir, "payments")
+        assert len(left_over() - before) == 2
+    assert left_over() == before
+
+
+def test_export_replaces_an_earlier_one_and_nothing_else(spark, tmp_path):
+    bystander = tmp_path / "_notes.txt"
+    bystander.write_text("keep me")
+    storage.export(spark.range(0, 30, 1, 3), str(tmp_path))
+    with pytest.raises(PySparkException):
+        storage.export(spark.range(3).selectExpr("1 / (id - 2) AS id"), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count() == 30
+    storage.export(spark.range(5, 7, 1, 1), str(tmp_path))
+    assert_same_rows(spark.read.parquet(str(tmp_path)), spark.range(5, 7))
+    assert list(tmp_path.glob("_*")) == [bystander]
+
+
 def test_only_a_folders_own_old_writes_are_removed(spark, tmp_path):
     storage.VersionedFolder(spark, str(tmp_path)).write(spark.range(1))
     folder = storage.VersionedFolder(spark, str(tmp_path), keep=2)
@@ -120,6 +171,21 @@ def test_table_is_replaced_whole_and_survives_a_failed_replacement(spark):
     assert_same_rows(warehouse.attach(TABLE), spark.range(3))
 
 
+def test_table_keeps_its_name_while_it_is_replaced(spark, monkeypatch):
+    warehouse, statements, sql = Warehouse.scratch(spark), [], spark.sql
+    warehouse.publish(TABLE, spark.range(9))
+    monkeypatch.setattr(spark, "sql", lambda *query: statements.append(query[0]) or sql(*query))
+    assert warehouse.publish(TABLE, spark.range(3)).count() == 3
+    assert [statement.split()[0] for statement in statements] == ["ALTER"]
+
+
+def test_warehouse_can_expire_its_own_versions_and_lists_the_others(spark, tmp_path):
+    Warehouse(spark, str(tmp_path), "thrifty").publish(TABLE, spark.range(1))
+    warehouse = Warehouse(spark, str(tmp_path), "thrifty", keep=2)
+    assert [warehouse.publish(TABLE, spark.range(n)).count() for n in (2, 3, 4)] == [2, 3, 4]
+    assert [Path(folder).name for folder in warehouse.superseded(TABLE)] == ["v1_0000", "v3_0000"]
+
+
 def test_warehouse_leaves_other_files_in_its_folder_alone(spark, tmp_path):
     bystander = Path(tmp_path, "raw", "things", "notes.txt")
     bystander.parent.mkdir(parents=True)
@@ -156,7 +222,7 @@ def test_keyed_table_is_rewritten_only_for_enough_changes(spark, tmp_path, monke
         return spark.range(count).selectExpr("xxhash64(id) AS key", f"{version} AS version")
 
     def stored(part):
-        return list(storage.VersionedFolder(spark, str(tmp_path / part)).versions())
+        return sorted(int(folder.name[1:-5]) for folder in (tmp_path / part).rglob("v*_0000"))
 
     monkeypatch.setattr(keyed_table, "KEPT_HISTORY", 1)
     schema = schema_of(key=LONG, version=LONG)

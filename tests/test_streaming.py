@@ -9,6 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from armslength import analyze, enrich
+from armslength.operators.arms import rounded
 from armslength.plans import inputs, preparation, streams_sql
 from armslength.sources.replay import replay_table
 from armslength.sources.storage import VersionedFolder
@@ -127,6 +129,22 @@ def test_better_invalid_row_removes_a_borrower_for_good(spark, tmp_path):
     assert job.catch_up(raw.deliver(event(cohort_date="Oct-2019"))).isEmpty()
 
 
+def test_huge_amount_is_added_and_withdrawn_without_a_trace(spark, tmp_path):
+    rows = [event("a", recovery_amount=10.07), event("b", experiment_group="treatment")]
+    job = LiveResultJob(spark, str(tmp_path / "job"), frame(spark, "raw_experiment_events", rows))
+    updates, huge = Inbox(spark, tmp_path, "raw_event_updates"), event("c", recovery_amount=1e30)
+    for number, expected in enumerate([[*rows, huge], rows]):
+        change = {"update_id": number, "changed_at": START, "withdrawn": number == 1}
+        result = rounded(analyze(enrich(frame(spark, "raw_experiment_events", expected))))
+        assert_same_rows(job.catch_up(updates.deliver(huge | change)), result)
+
+
+def test_catch_up_leaves_one_stored_row_per_borrower(spark, awkward_dir, tmp_path):
+    make_job, stream = job_and_stream("staged_events", spark, awkward_dir, str(tmp_path))
+    stored = spark.read.parquet(*make_job().catch_up(stream).inputFiles())
+    assert stored.count() == stored.select("borrower_id").distinct().count()
+
+
 def test_stored_table_without_its_checkpoint_is_refused(spark, tmp_path):
     stream = Inbox(spark, tmp_path, "raw_experiment_events").deliver(event())
     StagedEventsJob(spark, str(tmp_path / "job")).catch_up(stream)
