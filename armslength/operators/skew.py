@@ -83,14 +83,19 @@ class HotKeys:
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts``, which may be skewed, to a ``lookup`` with few rows per key.
 
-    The keys of ``facts`` are read once more to find the heavy ones.
+    The keys of ``facts`` are read once more to find the heavy ones, or those of ``sample``, a
+    table with the same heavy keys that is cheaper to read.
     """
     _require_saltable(facts, lookup, keys, how)
-    hot = HotKeys.find(facts, keys)
+    hot = HotKeys.find(facts if sample is None else sample, keys)
     if not hot:
         return join_large(facts, lookup, keys, how)
     return join_large(hot.scatter(facts), hot.replicate(lookup), [*keys, LANE], how).drop(LANE)

@@ -4,9 +4,12 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from armslength.analysis import enrollment, monitoring, outreach, recovery
+from armslength import workflow
+from armslength.analysis import enrollment, monitoring, outreach, reconciliation, recovery, rollout
+from armslength.analysis.preparation import late_loans
 from armslength.operators.arms import analyze
 from armslength.plans import inputs
+from armslength.sources.storage import materialize
 from armslength.sources.tables import read_table
 from armslength.sources.warehouse import Relation, Warehouse
 from armslength.spec import OUTREACH
@@ -124,6 +127,37 @@ def linked_borrower_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return outreach.households(messages, inputs.enrollments(spark, data_dir))
 
 
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tie the experiments' recovered money to the ledger: what counts once, twice or never.
+
+    One row per day and status. Raises unless the rows add up to the ledger's payments and amount,
+    and to the money of ``window_outcomes``.
+    """
+    payments = read_table(spark, data_dir, "payments")
+    enrollments = materialize(inputs.enrollments(spark, data_dir))
+    reconciled = materialize(reconciliation.reconcile_payments(payments, enrollments))
+    outcomes = enrollment.payment_outcomes(enrollments, payments)
+    if wrong := reconciliation.discrepancies(reconciled, payments, outcomes):
+        raise workflow.DataQualityError(f"Reconciled and expected totals differ: {wrong}")
+    return reconciled
+
+
+def rollout_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export today's late borrowers with the outreach that the stored verdict calls for.
+
+    Each comes with working contacts, their usual payment day and the end of their last experiment.
+    """
+    warehouse = inputs.warehouse_with_views(spark, data_dir)
+    borrowers = rollout.rollout_list(
+        late_loans(read_table(spark, data_dir, "loans")),
+        workflow.publish_result(warehouse).first().verdict,
+        read_table(spark, data_dir, "outreach_messages"),
+        read_table(spark, data_dir, "payments"),
+        inputs.enrollments(spark, data_dir),
+    )
+    return warehouse.export("rollout_list", borrowers)
+
+
 def _contact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return outreach.contact_history(
         inputs.enrollments(spark, data_dir),

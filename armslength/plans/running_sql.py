@@ -4,6 +4,8 @@ from armslength.plans.inputs_sql import (
     CONTROL,
     COUNTED_PAYMENTS,
     ENROLLMENTS,
+    IS_LATE,
+    METRICS,
     TREATED,
     rates,
     results,
@@ -160,3 +162,43 @@ LINKED_BORROWER_CLUSTERS = f"""
             GROUP BY cluster_id, experiment_id HAVING count(DISTINCT experiment_group) = 2
         ) AS mixed_arms
     FROM members"""
+
+PAYMENT_RECONCILIATION = f"""
+    SELECT CAST(paid_at AS DATE) AS paid_date,
+        CASE WHEN amount IS NULL OR amount <= 0 THEN 'no_amount'
+             WHEN borrower_id IS NULL THEN 'no_borrower'
+             WHEN borrower_id NOT IN (SELECT borrower_id FROM ({ENROLLMENTS})) THEN 'not_enrolled'
+             WHEN k IS NULL THEN 'outside_window'
+             WHEN k = 1 THEN 'counted_once' ELSE 'counted_repeatedly' END AS status,
+        count(*) AS n_payments, fsum(coalesce(amount, 0)) AS ledger_amount,
+        fsum(coalesce(amount * k, 0)) AS credited_amount
+    FROM (SELECT DISTINCT * FROM payments)
+    LEFT JOIN (SELECT payment_id, count(*) AS k FROM ({COUNTED_PAYMENTS}) GROUP BY payment_id)
+        USING (payment_id)
+    GROUP BY paid_date, status"""
+
+
+def _latest_contact(channel: str) -> str:
+    return f"""
+    SELECT borrower_id, contact_id AS {channel}_contact_id FROM outreach_messages
+    WHERE delivered AND contact_id IS NOT NULL AND channel = '{channel}'
+    QUALIFY row_number() OVER (PARTITION BY borrower_id ORDER BY sent_at DESC, message_id DESC) = 1
+    """
+
+
+ROLLOUT_LIST = f"""
+    SELECT borrower_id,
+        (SELECT if(verdict = 'SHIP IT', 'treatment', 'control') FROM ({results(METRICS)}))
+            AS outreach,
+        email_contact_id, sms_contact_id, pay_day, hold_until
+    FROM (SELECT DISTINCT id AS borrower_id FROM loans WHERE {IS_LATE} AND id IS NOT NULL)
+    LEFT JOIN ({_latest_contact("email")}) USING (borrower_id)
+    LEFT JOIN ({_latest_contact("sms")}) USING (borrower_id)
+    LEFT JOIN (
+        SELECT borrower_id, CAST(day(paid_at) AS INTEGER) AS pay_day
+        FROM (SELECT DISTINCT * FROM payments) WHERE amount > 0 GROUP BY borrower_id, pay_day
+        QUALIFY row_number() OVER (
+            PARTITION BY borrower_id ORDER BY count(*) DESC, max(paid_at) DESC) = 1
+    ) USING (borrower_id)
+    LEFT JOIN (SELECT borrower_id, max(window_end) AS hold_until FROM ({ENROLLMENTS}) GROUP BY 1)
+        USING (borrower_id)"""

@@ -34,6 +34,7 @@ STATED = {
     "layer_build": layers_sql.LAYER_BUILD,
     "staged_upsert": layers_sql.STAGED_UPSERT,
     "results_after_each_batch": layers_sql.RESULTS_AFTER_EACH_BATCH,
+    "borrower_history": layers_sql.BORROWER_HISTORY,
     "arm_summary": reports_sql.ARM_SUMMARY,
     "evidence_report": reports_sql.EVIDENCE_REPORT,
     "economic_impact": reports_sql.ECONOMIC_IMPACT,
@@ -77,6 +78,8 @@ STATED = {
     "reach_adjusted_lift": running_sql.REACH_ADJUSTED_LIFT,
     "last_touch_attribution": running_sql.LAST_TOUCH_ATTRIBUTION,
     "linked_borrower_clusters": running_sql.LINKED_BORROWER_CLUSTERS,
+    "payment_reconciliation": running_sql.PAYMENT_RECONCILIATION,
+    "rollout_list": running_sql.ROLLOUT_LIST,
     "cleaning_sensitivity": robustness_sql.CLEANING_SENSITIVITY,
     "missing_outcome_bounds": robustness_sql.MISSING_OUTCOME_BOUNDS,
     "sample_size_plan": robustness_sql.SAMPLE_SIZE_PLAN,
@@ -136,6 +139,8 @@ SIZE_AWARE = [
     "outreach_funnel",
     "last_touch_attribution",
     "linked_borrower_clusters",
+    "borrower_history",
+    "payment_reconciliation",
     "stream_experiment_results",
     "stream_first_payment",
     "stream_daily_recovery",

@@ -5,6 +5,7 @@ import math
 import pytest
 
 from armslength import Warehouse, analyze, cli, enrich, stage, workflow
+from armslength.analysis import reconciliation, views
 from armslength.analysis.corrections import CorrectedTable
 from armslength.operators.arms import rounded
 from armslength.plans import inputs, layers_sql
@@ -39,7 +40,7 @@ def test_loan_files_lead_to_the_planted_lift_on_every_run(spark, loan_files):
 
 
 def test_failed_data_test_stops_the_run_before_any_result(spark, loan_files, monkeypatch):
-    monkeypatch.setattr(workflow, "stage", lambda raw: raw)
+    monkeypatch.setattr(views, "staging_view", "SELECT * FROM {}".format)
     warehouse = Warehouse.scratch(spark)
     with pytest.raises(workflow.DataQualityError, match="unique_borrower_id.*accepted"):
         workflow.run_experiment(warehouse, loan_files)
@@ -75,8 +76,48 @@ def test_upsert_resumes_and_accepts_batches_in_any_order(spark, awkward_dir, tmp
     assert_same_rows(table.read(), run_sql(layers_sql.STAGED_UPSERT, awkward_dir))
 
 
+def test_batch_delivered_in_two_parts_gives_the_table_of_one_delivery(spark, awkward_dir, tmp_path):
+    updates = read_table(spark, awkward_dir, "raw_event_updates")
+    table = CorrectedTable(spark, str(tmp_path))
+    table.initialize(inputs.staged(spark, awkward_dir))
+    table.merge_deliveries(updates.where("batch_no != 2 OR update_id % 2 = 0"))
+    assert table.merge_deliveries(updates) == [2]
+    assert_same_rows(table.read(), run_sql(layers_sql.STAGED_UPSERT, awkward_dir))
+
+
+def test_views_follow_a_reload_and_are_seen_by_other_sessions(spark, sample_dir, awkward_dir):
+    warehouse, reloaded = Warehouse.scratch(spark), inputs.raw(spark, awkward_dir)
+    first_result = workflow.build_layers(warehouse, inputs.raw(spark, sample_dir)).toArrow()
+    workflow.load_raw(warehouse, reloaded)
+    for session in (spark, spark.newSession()):
+        staged = session.table(f"{warehouse.prefix}_staging.experiment_events")
+        metrics = session.table(f"{warehouse.prefix}_intermediate.borrower_metrics")
+        assert_same_rows(staged, stage(reloaded))
+        assert_same_rows(metrics, enrich(stage(reloaded)))
+    assert_same_rows(warehouse.read(workflow.RESULT), first_result)
+    assert_same_rows(workflow.publish_result(warehouse), rounded(analyze(enrich(stage(reloaded)))))
+
+
+def test_dashboard_folder_holds_only_the_latest_extract(spark, sample_dir, awkward_dir, tmp_path):
+    for data_dir in (sample_dir, awkward_dir):
+        workflow.publish_dashboard(inputs.warehouse_with_views(spark, data_dir), str(tmp_path))
+    expected = QUERIES["dashboard_extract"](spark, awkward_dir)
+    assert_same_rows(spark.read.parquet(str(tmp_path)), expected)
+
+
+def test_reconciliation_that_loses_money_is_refused(spark, awkward_dir, monkeypatch):
+    reconcile = reconciliation.reconcile_payments
+
+    def lossy(payments, enrollments):
+        return reconcile(payments, enrollments).where("status != 'counted_once'")
+
+    monkeypatch.setattr(reconciliation, "reconcile_payments", lossy)
+    with pytest.raises(workflow.DataQualityError, match="n_payments.*ledger.*credited"):
+        QUERIES["payment_reconciliation"](spark, awkward_dir)
+
+
 def test_commands_need_only_the_warehouse_folder(spark, loan_files, tmp_path, capsys):
-    ad_hoc = "SELECT DISTINCT balance_tier FROM cli_sql_intermediate_borrower_metrics"
+    ad_hoc = "SELECT DISTINCT balance_tier FROM cli_sql_intermediate.borrower_metrics"
     for step in (["prepare", loan_files], ["build"], ["test"], ["report"], ["sql", ad_hoc]):
         assert cli.main([*step, "--warehouse", str(tmp_path), "--prefix", f"cli_{step[0]}"]) == 0
     printed = capsys.readouterr().out
@@ -89,7 +130,7 @@ def test_missing_layer_or_failed_test_fails_the_command(spark, awkward_dir, tmp_
     events = table_path(awkward_dir, "raw_experiment_events")
     assert cli.main(["build", *where]) == 1
     assert cli.main(["build", "--events", events, *where]) == 0
-    monkeypatch.setattr(workflow, "stage", lambda raw: raw)
+    monkeypatch.setattr(views, "staging_view", "SELECT * FROM {}".format)
     assert cli.main(["test", *where]) == 1
 
 
