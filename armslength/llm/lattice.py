@@ -1,14 +1,18 @@
 """The lattice of all ways to spell words with subword pieces, for a block of words at a time."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from armslength.llm.batches import blocks
 from armslength.llm.words import as_bytes
 
+_LATTICE_BYTES = 1 << 18
+_RUN_BYTES, _LEAD_IN_BYTES = 8_192, 1_024
+
 
 class TrieLevel(NamedTuple):
     """The prefixes of one length: ``keys`` of 256 * parent + last byte, and ``pieces`` or -1."""
@@ -29,12 +33,50 @@ def build_trie(pieces: Sequence[bytes]) -> list[TrieLevel]:
     return levels
 
 
-class Lattice:
-    """A node between any two bytes of each word and its leading space, and an edge per piece."""
-
-    def __init__(self, words: pa.Array, trie: list[TrieLevel]) -> None:
-        # The line feed after each word is its last node, and ends every walk down the trie.
-        spelled = np.frombuffer(b" " + b"\n ".join(as_bytes(words)) + b"\n", np.uint8)
+def log_marginals(words: pa.Array, trie: list[TrieLevel], log_p: np.ndarray) -> np.ndarray:
+    """For each word after a space, the log of the total probability of all its segmentations."""
+    total = np.zeros(len(words))
+    for word, sign, lattice in _lattices(words, trie):
+        np.add.at(total, word, sign * lattice.log_marginals(log_p))
+    return total
+
+
+def expected_uses(
+    words: pa.Array, occurrences: np.ndarray, trie: list[TrieLevel], log_p: np.ndarray
+) -> np.ndarray:
+    """How often each piece is expected to be used when each word has its ``occurrences``."""
+    lattices = _lattices(words, trie)
+    uses = sum(own.expected_uses(log_p, sign * occurrences[word]) for word, sign, own in lattices)
+    return np.maximum(uses, 0)
+
+
+def _lattices(
+    words: pa.Array, trie: list[TrieLevel]
+) -> Iterator[tuple[np.ndarray, np.ndarray, "_Lattice"]]:
+    """Lattices of bounded size, with the word that each spelling in them counts for, and its sign.
+
+    A very long word is cut into runs. The recursion forgets its start at a geometric rate, so what
+    a run adds is the value of a lead-in and the run together, less that of the lead-in. Pieces that
+    straddle a cut thus count like any other.
+    """
+    spellings = [b" " + word for word in as_bytes(words)]
+    word, sign = list(range(len(words))), [1] * len(words)
+    for long in np.flatnonzero(pc.binary_length(words).to_numpy() >= _RUN_BYTES):
+        whole, spellings[long] = spellings[long], spellings[long][:_RUN_BYTES]
+        for cut in range(_RUN_BYTES, len(whole), _RUN_BYTES):
+            spellings += [whole[cut - _LEAD_IN_BYTES : end] for end in (cut + _RUN_BYTES, cut)]
+            word += [long, long]
+            sign += [1, -1]
+    for rows in blocks(pa.array(spellings, pa.large_binary()), _LATTICE_BYTES):
+        yield np.array(word[rows]), np.array(sign[rows]), _Lattice(spellings[rows], trie)
+
+
+class _Lattice:
+    """A node between any two bytes of each spelling, and an edge for each piece that fits."""
+
+    def __init__(self, spellings: list[bytes], trie: list[TrieLevel]) -> None:
+        # The line feed after a spelling is its last node, and ends every walk down the trie.
+        spelled = np.frombuffer(b"\n".join(spellings) + b"\n", np.uint8)
         self._last = np.flatnonzero(spelled == ord("\n"))
         self._first = np.append(0, self._last[:-1] + 1)
         depth = np.arange(len(spelled)) - np.repeat(self._first, self._last - self._first + 1)
@@ -52,22 +94,20 @@ class Lattice:
         self._start, self._end, self._piece = map(np.concatenate, zip(*edges))
 
     def log_marginals(self, log_p: np.ndarray) -> np.ndarray:
-        """For each word, the logarithm of the total probability of all its segmentations."""
         return self._sweep(log_p[self._piece], forward=True)[self._last]
 
     def expected_uses(self, log_p: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
-        """How often each piece is expected to be used when each word has its ``occurrences``."""
         weight = log_p[self._piece]
         before, after = self._sweep(weight, forward=True), self._sweep(weight, forward=False)
-        scale = np.repeat(np.log(occurrences) - before[self._last], self._last - self._first + 1)
-        uses = np.exp((before + scale)[self._start] + weight + after[self._end])
-        return np.bincount(self._piece, uses, len(log_p))
+        owner = np.repeat(np.arange(len(occurrences)), self._last - self._first + 1)[self._start]
+        chance = np.exp(before[self._start] + weight + after[self._end] - before[self._last][owner])
+        return np.bincount(self._piece, chance * occurrences[owner], len(log_p))
 
     def _sweep(self, weight: np.ndarray, forward: bool) -> np.ndarray:
-        """The log of the summed weight of all paths between each node and its word's start or end.
+        """The log of the summed weight of all paths between each node and its first or last one.
 
-        All words advance together, one depth at a time. The edges that leave one depth arrive at
-        different nodes, so they can be added at once.
+        All spellings advance together, one depth at a time. The edges that leave one depth arrive
+        at different nodes, so they can be added at once.
         """
         source, target = (self._start, self._end) if forward else (self._end, self._start)
         total = np.full(len(self._depth), -np.inf)

@@ -23,8 +23,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from armslength.llm.batches import blocks, per_text, share, sum_batches, whole_text
-from armslength.llm.lattice import Lattice, build_trie
+from armslength.llm.batches import blocks, bound_batches, per_text, share, sum_batches, whole_text
+from armslength.llm.lattice import build_trie, expected_uses, log_marginals
 from armslength.llm.vocabularies import Vocabulary
 from armslength.llm.words import split_words
 from armslength.operators.skew import join_large, salted_join
@@ -33,8 +33,6 @@ from armslength.sources.storage import materialize
 FREQUENT_WORDS = 500_000
 
 _FREQUENT_WORD_BYTES = 64
-_LATTICE_BYTES = 1 << 18
-_COUNTED_BYTES = 16 << 20
 _PIECE_OF_A_WORD = re.compile(rb" ?[^\s]*")
 _FALLBACK_PROBABILITY = 1e-7
 
@@ -89,6 +87,7 @@ def score_likelihood(
 
 def count_words(texts: DataFrame) -> DataFrame:
     """A stored table of each ``word``, its ``n`` occurrences, and the ``n_train`` not held out."""
+    bound_batches(texts.sparkSession)
     partial_counts = texts.select(whole_text().alias("text"), "held_out").mapInArrow(
         _block_counts, "word STRING, n BIGINT, n_train BIGINT"
     )
@@ -125,12 +124,7 @@ def fit_subword_model(
 def word_log_probability(words: DataFrame, model: SubwordModel) -> Column:
     """The natural logarithm of the marginal probability of each ``word``."""
     trie, log_p = share(words.sparkSession, build_trie(model.pieces)), model.log_p
-
-    def marginals(block: pa.Array) -> Iterator[float]:
-        for rows in blocks(block, _LATTICE_BYTES):
-            yield from Lattice(block[rows], trie.value).log_marginals(log_p).tolist()
-
-    return per_text(marginals, "DOUBLE", "word")
+    return per_text(lambda own: log_marginals(own, trie.value, log_p).tolist(), "DOUBLE", "word")
 
 
 def _sum_over_words(texts: DataFrame, words: DataFrame, frequent_words: int) -> DataFrame:
@@ -171,7 +165,7 @@ def _normalized(pieces: tuple[bytes, ...], uses: np.ndarray, ends: int) -> Subwo
 
 
 def _block_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in (own[rows] for own in batches for rows in blocks(own["text"], _COUNTED_BYTES)):
+    for block in (batch[rows] for batch in batches for rows in blocks(batch["text"])):
         words = split_words(pc.ascii_lower(block["text"]))
         ids = np.concatenate(words.by_text)
         held_out = np.repeat(block["held_out"].to_pylist(), [len(own) for own in words.by_text])
@@ -180,10 +174,7 @@ def _block_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _expected_uses(trie: Broadcast, log_p: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-    return sum(
-        Lattice(block["word"], trie.value).expected_uses(log_p, block["n_train"].to_numpy())
-        for block in (batch[rows] for rows in blocks(batch["word"], _LATTICE_BYTES))
-    )
+    return expected_uses(batch["word"], batch["n_train"].to_numpy(), trie.value, log_p)
 
 
 def _sum_frequent(frequent: pa.Table, texts: pa.Array) -> Iterator[tuple]:

@@ -1,6 +1,7 @@
 """The subword lattice and the document scores, against listing every segmentation."""
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -10,13 +11,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from armslength.llm import likelihood
-from armslength.llm.lattice import Lattice, build_trie
+from armslength.llm import lattice, likelihood
 from tests.comparing import assert_same_rows
 from tests.llm import corpora
 
 PIECES = [b" ", b"a", b"b", b"\xc3", b"\xa9", "é".encode(), b" a", b"ab", b"aba", b" abab", b"bb"]
 LOG_P = np.log(np.arange(1, len(PIECES) + 1) / 70)
+TRIE = lattice.build_trie(PIECES)
 
 
 def segmentations(data, pieces):
@@ -42,17 +43,29 @@ def test_lattice_sums_over_all_segmentations(words):
         for way, p in ways:
             for piece in way:
                 uses[piece] += occurrences * p / marginals[-1]
-    lattice = Lattice(pa.array(words), build_trie(PIECES))
-    assert lattice.log_marginals(LOG_P) == pytest.approx(np.log(marginals))
-    expected = lattice.expected_uses(LOG_P, np.arange(1, len(words) + 1))
+    assert lattice.log_marginals(pa.array(words), TRIE, LOG_P) == pytest.approx(np.log(marginals))
+    expected = lattice.expected_uses(pa.array(words), np.arange(1, len(words) + 1), TRIE, LOG_P)
     assert expected == pytest.approx([uses[piece] for piece in PIECES])
 
 
 def test_a_very_long_word_does_not_underflow():
-    (found,) = Lattice(pa.array(["a" * 70_000]), build_trie(PIECES)).log_marginals(LOG_P)
+    (found,) = lattice.log_marginals(pa.array(["a" * 70_000]), TRIE, LOG_P)
     assert found == pytest.approx(np.logaddexp(LOG_P[0] + LOG_P[1], LOG_P[6]) + 69_999 * LOG_P[1])
 
 
+def test_cutting_a_long_word_into_runs_loses_no_segmentation(monkeypatch):
+    mixed = "".join(random.Random(0).choices("abé", k=15_000))
+    words, occurrences = pa.array(["ab", mixed, "ab" * 9_000, "b" * 8_192]), np.arange(1, 5)
+
+    def results():
+        uses = lattice.expected_uses(words, occurrences, TRIE, LOG_P)
+        return [*lattice.log_marginals(words, TRIE, LOG_P), *uses]
+
+    in_runs = results()
+    monkeypatch.setattr(lattice, "_RUN_BYTES", 10**6)
+    assert in_runs == pytest.approx(results(), rel=1e-7)
+
+
 def test_a_score_is_the_sum_over_the_words_and_the_end(spark, pieces):
     texts = ["The cat SAT", "the hat", "née ꙮ", None]
     docs = corpora.documents(spark, texts)
