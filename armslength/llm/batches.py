@@ -22,7 +22,7 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 def whole_text(column: Column | str = "text") -> Column:
     """The text as valid UTF-8, and empty where it is null."""
-    return F.make_valid_utf8(F.coalesce(column, F.lit("")))
+    return F.make_valid_utf8(F.concat_ws("", column))
 
 
 def bound_batches(spark: SparkSession) -> None:

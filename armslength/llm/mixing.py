@@ -10,8 +10,10 @@ Each step is one pass over the token counts and posteriors. Tasks replay a docum
 earlier steps' residuals, a few numbers each, so no state per document is written or can be lost.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +22,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armslength.functions.randomness import uniform
-from armslength.llm.batches import blocks, matrix, per_text, sum_batches
+from armslength.llm.batches import blocks, bound_batches, matrix, per_text, sum_batches
 from armslength.llm.examples import labelled_texts
 from armslength.llm.rows import ROW, pack, unpack
 from armslength.llm.words import hashes, split_words
 from armslength.sources.storage import materialize
 
 MAX_DOMAINS = 100
-UNKNOWN_DOMAIN = "unknown"
+OTHER_DOMAIN = "other"
+
+# Domains that together hold at most this share of the tokens may run out without shrinking the mix.
+SCARCE_SHARE = 0.05
 
 _BUCKETS = 1 << 16
 _SMOOTHING = 0.1
@@ -53,8 +58,8 @@ class DomainClassifier:
         """The ``membership`` of each text of a block."""
         for buckets in _hashed_words(texts):
             # Words are far from independent. Undamped, even a mixed text would seem certain.
-            evidence = self.log_odds[buckets].sum(axis=0) / max(len(buckets), 1) ** 0.5
-            logits = self.log_prior + evidence
+            distinct, counts = np.unique(buckets, return_counts=True)
+            logits = self.log_prior + counts @ self.log_odds[distinct] / max(len(buckets), 1) ** 0.5
             odds = np.exp(logits - logits.max())
             yield len(buckets), odds / odds.sum()
 
@@ -111,25 +116,22 @@ def fit_domains(
 ) -> DomainClassifier:
     """Learn the domain in ``label`` from the texts of at most ``max_examples`` labelled documents.
 
-    Without any example, there is the one domain ``UNKNOWN_DOMAIN``.
+    The ``MAX_DOMAINS`` domains of most examples keep their names, and any others are pooled as
+    ``OTHER_DOMAIN``. Without any example, that is the only domain.
     """
     texts = labelled_texts(docs, labels, label, max_examples)
     examples = materialize(texts.withColumn("label", F.col("label").cast("string")))
-    sizes = dict(sorted(examples.groupBy("label").count().take(MAX_DOMAINS + 1)))
-    if len(sizes) > MAX_DOMAINS:
-        raise ValueError(f"{label!r} names more than {MAX_DOMAINS} domains.")
-    sizes = sizes or {UNKNOWN_DOMAIN: 1}
-    number = {domain: position for position, domain in enumerate(sizes)}
-
-    def word_counts(batch: pa.RecordBatch) -> np.ndarray:
-        counts = np.zeros((len(number), _BUCKETS))
-        for block in (batch[rows] for rows in blocks(batch["text"])):
-            for buckets, domain in zip(_hashed_words(block["text"]), block["label"].to_pylist()):
-                np.add.at(counts[number[domain]], buckets, 1.0)
-        return counts
-
-    counts = sum_batches(examples, word_counts, (len(number), _BUCKETS)).T + _SMOOTHING
-    log_odds = np.ascontiguousarray(np.log(counts / counts.sum(axis=0)))
+    largest = examples.groupBy("label").count().orderBy(F.desc("count"), "label").take(MAX_DOMAINS)
+    sizes = Counter(dict(sorted(largest)))
+    if (pooled := examples.count() - sizes.total()) or not sizes:
+        sizes[OTHER_DOMAIN] += max(pooled, 1)
+
+    bound_batches(docs.sparkSession)
+    cells = examples.mapInArrow(partial(_word_counts, tuple(sizes)), "cell BIGINT, n BIGINT")
+    cell, n = cells.groupBy("cell").sum("n").toArrow().columns
+    counts = np.full((_BUCKETS, len(sizes)), _SMOOTHING)
+    counts.flat[cell.to_numpy()] += n.to_numpy()
+    log_odds = np.log(counts / counts.sum(axis=0))
     return DomainClassifier(tuple(sizes), np.log(list(sizes.values())), log_odds)
 
 
@@ -147,8 +149,9 @@ def fit_mixture(
     """Fit rates from 0 to ``max_rate`` that divide ``tokens`` among the domains by ``weights``.
 
     A domain that ``weights`` omits gets none. By default a domain's weight is its size to the power
-    1 / ``temperature``, and ``tokens`` is the corpus's size, or as much of it as the scarcest
-    domain allows. Targets that no rates can meet give the nearest totals, which ``expected`` shows.
+    1 / ``temperature``, and ``tokens`` is the corpus's size, or as much of it as the domains can
+    supply; only a ``SCARCE_SHARE`` of them may fall short, and gives all it can. Targets that no
+    rates can meet give the nearest totals, which ``expected`` shows.
 
     The descent ends when a step moves the rates by less than ``tolerance`` of their starting
     value. It raises if that takes more than ``max_steps``.
@@ -159,11 +162,9 @@ def fit_mixture(
     supply = np.array([total or 0.0 for total in members.agg(*sums).first()])
 
     shares = _target_shares(classifier.domains, supply, weights, temperature)
-    if tokens is None:
-        tokens = min([supply.sum(), *(max_rate * supply[shares > 0] / shares[shares > 0])])
-    target = shares * tokens
+    target = _largest_mix(shares, supply, max_rate) if tokens is None else shares * tokens
     corpus = max(supply.sum(), 1.0)
-    descent = Descent(min(tokens / corpus, max_rate), max_rate, np.zeros((0, size)))
+    descent = Descent(min(target.sum() / corpus, max_rate), max_rate, np.zeros((0, size)))
 
     totals_ahead = descent.start_rate * supply
     for _ in range(max_steps):
@@ -218,6 +219,29 @@ def _target_shares(
     return wanted / wanted.sum()
 
 
+def _largest_mix(shares: np.ndarray, supply: np.ndarray, max_rate: float) -> np.ndarray:
+    """The targets at the size, up to the corpus's own, at which a major domain runs out."""
+    wanted = np.flatnonzero(shares)
+    exhausted_at = max_rate * supply[wanted] / shares[wanted]
+    order = np.argsort(exhausted_at)
+    is_major = np.cumsum(supply[wanted][order]) > SCARCE_SHARE * supply[wanted].sum()
+    tokens = exhausted_at[order][is_major].min(initial=supply.sum())
+    return np.minimum(shares * tokens, max_rate * supply)
+
+
+def _word_counts(
+    domains: tuple[str, ...], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A partition's counts in the table of hashed words by domains, without its empty cells."""
+    number = {domain: position for position, domain in enumerate(domains)}
+    counts = np.zeros(_BUCKETS * len(domains), np.int64)
+    for block in (batch[rows] for batch in batches for rows in blocks(batch["text"])):
+        for buckets, label in zip(_hashed_words(block["text"]), block["label"].to_pylist()):
+            domain = number[label if label in number else OTHER_DOMAIN]
+            np.add.at(counts, buckets * len(domains) + domain, 1)
+    yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+
 def _hashed_words(texts: pa.Array) -> Iterator[np.ndarray]:
     words = split_words(pc.ascii_lower(texts))
     buckets = (hashes(words.distinct) % _BUCKETS).astype(np.int64)

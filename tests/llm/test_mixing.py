@@ -68,8 +68,22 @@ def test_a_descent_that_does_not_settle_is_an_error(docs, classifier):
         mixing.fit_mixture(docs, classifier, max_steps=1)
 
 
-def test_unknown_and_countless_domains_are_refused(docs, classifier):
+def test_a_rare_domain_gives_all_it_has_without_shrinking_the_mix(docs, classifier):
+    few_spanish = docs.where("domain IN ('de', 'en') OR doc_id = 9")
+    mixture = mixing.fit_mixture(few_spanish, classifier, max_rate=1)
+    german, english, spanish = mixture.expected.values()
+    assert (german, english) == pytest.approx((11_100, (11_100 * 19_500) ** 0.5), rel=0.01)
+    assert spanish == pytest.approx(29, abs=2)
+
+
+def test_a_weight_for_an_unknown_domain_is_refused(docs, classifier):
     with pytest.raises(ValueError, match="fr"):
         mixing.fit_mixture(docs, classifier, {"fr": 1})
-    with pytest.raises(ValueError, match="more than"):
-        mixing.fit_domains(docs, docs.selectExpr("doc_id", "doc_id AS domain"))
+
+
+def test_the_smallest_of_too_many_domains_are_pooled(docs, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_DOMAINS", 1)
+    pooling = mixing.fit_domains(docs, docs)
+    assert pooling.domains == ("en", "other")
+    rows = docs.where("doc_id < 10").select("domain", pooling.membership().alias("own")).collect()
+    assert all((row.own.posterior[0] > 0.5) == (row.domain == "en") for row in rows)
