@@ -5,15 +5,19 @@ tables. All but the last return rows of their input unchanged, extra columns inc
 is an empty one, and no documents give no documents.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from armslength.llm import corpus
 from armslength.llm.decontamination import drop_contaminated
 from armslength.llm.mixing import fit_mixture, resample
 from armslength.llm.quality import drop_low_quality, fit_quality
-from armslength.llm.sharding import assign_shards
+from armslength.llm.sharding import assign_shards, write_shards
 from armslength.llm.simhash import drop_near_duplicates
-from armslength.sources.storage import materialize
+from armslength.session import build_session
+from armslength.sources.storage import temporary_folder, temporary_steps
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,6 +60,22 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
     docs = corpus.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = temporary_folder(spark, name)
+        with temporary_steps():
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline on a corpus folder, and write one Parquet folder per shard."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the shards")
+    args = parser.parse_args(argv)
+    write_shards(run(SparkSession.getActiveSession() or build_session(), args.corpus), args.output)
+
+
+if __name__ == "__main__":
+    main()
