@@ -62,3 +62,11 @@ def test_no_documents_give_no_shards(spark, empty_corpus_dir):
     result = corpus_pipeline.run(spark, empty_corpus_dir)
     assert result.columns == [*corpora.SCHEMAS["documents"], "shard", "slot"]
     assert result.isEmpty()
+
+
+def test_the_command_writes_shards_of_even_size(spark, planted_dir, tmp_path):
+    corpus_pipeline.main([planted_dir, str(tmp_path / "shards")])
+    rows = spark.read.parquet(str(tmp_path / "shards")).collect()
+    sizes = Counter(row.shard for row in rows)
+    assert len(sizes) == 40 and max(sizes.values()) - min(sizes.values()) <= 1
+    assert set(kinds(rows)) == {0, 1, 6}
