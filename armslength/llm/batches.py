@@ -1,4 +1,4 @@
-"""The two ways in which operators run NumPy code in tasks: per text, and as a sum over rows."""
+"""The ways in which operators run NumPy code in tasks: per text, per block, and as a sum."""
 
 import math
 import pickle
@@ -12,7 +12,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 BLOCK_BYTES = 4 << 20
 FAN_IN = 32
@@ -59,6 +59,20 @@ def per_text(
     return F.arrow_udf(over_blocks, kind).asNondeterministic()(whole_text(text))
 
 
+def map_blocks(
+    df: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """``mapInArrow`` over ``blocks`` of the column ``text``, which must not be null."""
+    bound_batches(df.sparkSession)
+
+    def over_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return compute(batch[rows] for batch in batches for rows in blocks(batch["text"]))
+
+    return df.mapInArrow(over_blocks, schema)
+
+
 def sum_batches(
     df: DataFrame, summarize: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:

@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from armslength.llm.batches import blocks, bound_batches, per_text, share, sum_batches, whole_text
+from armslength.llm.batches import map_blocks, per_text, share, sum_batches, whole_text
 from armslength.llm.lattice import build_trie, expected_uses, log_marginals
 from armslength.llm.vocabularies import Vocabulary
 from armslength.llm.words import split_words
@@ -87,10 +87,8 @@ def score_likelihood(
 
 def count_words(texts: DataFrame) -> DataFrame:
     """A stored table of each ``word``, its ``n`` occurrences, and the ``n_train`` not held out."""
-    bound_batches(texts.sparkSession)
-    partial_counts = texts.select(whole_text().alias("text"), "held_out").mapInArrow(
-        _block_counts, "word STRING, n BIGINT, n_train BIGINT"
-    )
+    whole = texts.select(whole_text().alias("text"), "held_out")
+    partial_counts = map_blocks(whole, _block_counts, "word STRING, n BIGINT, n_train BIGINT")
     totals = [F.sum(name).alias(name) for name in ("n", "n_train")]
     return materialize(partial_counts.groupBy("word").agg(*totals))
 
@@ -164,8 +162,8 @@ def _normalized(pieces: tuple[bytes, ...], uses: np.ndarray, ends: int) -> Subwo
     return SubwordModel(pieces, np.log(uses / total), math.log(ends / total))
 
 
-def _block_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in (batch[rows] for batch in batches for rows in blocks(batch["text"])):
+def _block_counts(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in blocks:
         words = split_words(pc.ascii_lower(block["text"]))
         ids = np.concatenate(words.by_text)
         held_out = np.repeat(block["held_out"].to_pylist(), [len(own) for own in words.by_text])

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armslength.functions.randomness import uniform
-from armslength.llm.batches import blocks, bound_batches, matrix, per_text, sum_batches
+from armslength.llm.batches import map_blocks, matrix, per_text, sum_batches
 from armslength.llm.examples import labelled_texts
 from armslength.llm.rows import ROW, pack, unpack
 from armslength.llm.words import hashes, split_words
@@ -126,8 +126,7 @@ def fit_domains(
     if (pooled := examples.count() - sizes.total()) or not sizes:
         sizes[OTHER_DOMAIN] += max(pooled, 1)
 
-    bound_batches(docs.sparkSession)
-    cells = examples.mapInArrow(partial(_word_counts, tuple(sizes)), "cell BIGINT, n BIGINT")
+    cells = map_blocks(examples, partial(_word_counts, tuple(sizes)), "cell BIGINT, n BIGINT")
     cell, n = cells.groupBy("cell").sum("n").toArrow().columns
     counts = np.full((_BUCKETS, len(sizes)), _SMOOTHING)
     counts.flat[cell.to_numpy()] += n.to_numpy()
@@ -230,12 +229,12 @@ def _largest_mix(shares: np.ndarray, supply: np.ndarray, max_rate: float) -> np.
 
 
 def _word_counts(
-    domains: tuple[str, ...], batches: Iterator[pa.RecordBatch]
+    domains: tuple[str, ...], blocks: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A partition's counts in the table of hashed words by domains, without its empty cells."""
     number = {domain: position for position, domain in enumerate(domains)}
     counts = np.zeros(_BUCKETS * len(domains), np.int64)
-    for block in (batch[rows] for batch in batches for rows in blocks(batch["text"])):
+    for block in blocks:
         for buckets, label in zip(_hashed_words(block["text"]), block["label"].to_pylist()):
             domain = number[label if label in number else OTHER_DOMAIN]
             np.add.at(counts, buckets * len(domains) + domain, 1)

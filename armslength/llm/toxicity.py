@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from armslength.llm.batches import blocks, per_text
+from armslength.llm.batches import map_blocks, per_text
 from armslength.llm.examples import labelled_texts
 from armslength.llm.words import as_bytes, hashes, split_words
 from armslength.sources.storage import materialize
@@ -129,7 +129,7 @@ def fit_toxicity(
         standardization=False,
         maxIter=_MAX_ITERATIONS,
         tol=1e-5,
-    ).fit(materialize(rows.mapInArrow(partial(_training_rows, features), schema)))
+    ).fit(materialize(map_blocks(rows, partial(_training_rows, features), schema)))
     if fitted.summary.totalIterations >= _MAX_ITERATIONS:
         raise RuntimeError(f"The toxicity model did not converge in {_MAX_ITERATIONS} iterations.")
     weights = fitted.coefficients.toArray() * np.append(features.values, _INTERCEPT)
@@ -166,7 +166,7 @@ def _select_terms(examples: DataFrame, toxic: int, clean: int, limit: int) -> Te
 
     Such values make the penalty lighter on a telling term (Wang and Manning, 2012).
     """
-    counts = examples.mapInArrow(_block_counts, "term BIGINT, n BIGINT, n_toxic BIGINT")
+    counts = map_blocks(examples, _block_counts, "term BIGINT, n BIGINT, n_toxic BIGINT")
     counts = counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
     n, n_toxic, size = F.col("n"), F.col("n_toxic"), toxic + clean
     chi_square = (n_toxic - n * toxic / size) ** 2 / (n * (size - n + 1))
@@ -176,9 +176,9 @@ def _select_terms(examples: DataFrame, toxic: int, clean: int, limit: int) -> Te
     return TermFeatures(*(column.to_numpy() for column in chosen.columns))
 
 
-def _block_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _block_counts(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts of a block, and in how many toxic ones, each term occurs."""
-    for block in (batch[rows] for batch in batches for rows in blocks(batch["text"])):
+    for block in blocks:
         terms, by_text = _terms(block["text"])
         encoded = pa.array(terms.ravel()).dictionary_encode()
         counts = np.zeros((2, len(encoded.dictionary)), np.int64)
@@ -189,11 +189,11 @@ def _block_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _training_rows(
-    features: TermFeatures, batches: Iterator[pa.RecordBatch]
+    features: TermFeatures, blocks: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Sparse vectors of a text's features and the intercept, or of its features less its twin's."""
     values, sparse = np.append(features.values, _INTERCEPT), 0
-    for block in (batch[rows] for batch in batches for rows in blocks(batch["text"])):
+    for block in blocks:
         present = map(features.present, (block["text"], block["twin"].fill_null("")))
         vectors = []
         for own, other, has_twin in zip(*present, block["twin"].is_valid().to_pylist()):

@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armslength.llm.batches import BLOCK_BYTES
+from armslength.llm.batches import BLOCK_BYTES, bound_batches
 from armslength.llm.warc_format import (
     GZIP_MAGIC,
     PLAIN_MAGIC,
@@ -79,6 +79,7 @@ def write_warc(
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_file, create_folder(pages.sparkSession, folder), compressed, date)
     planned = join_lookup(rows, materialize(shared), ["digest"], "left")
+    bound_batches(pages.sparkSession)
     planned.mapInArrow(write, "file STRING").write.format("noop").mode("append").save()
 
 
