@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 FEMALE, MALE = "female", "male"
 
-# The kinds whose value is their digits, however these are grouped.
-NUMBER_KINDS = ["card", "ssn", "phone"]
+# The kinds whose value ignores how their characters are grouped, and those that ignore case.
+GROUPED_KINDS = ["card", "iban", "ssn", "phone"]
+CASELESS_KINDS = ["email", "ipv6", "mac"]
 
 # Common given names, by script and gender.
 GIVEN_NAMES = {
@@ -53,6 +54,7 @@ class Rule(NamedTuple):
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_HEXTET = "[0-9A-Fa-f]{1,4}+"
 _SECRET_NAME = r"(?i:(?:[a-z]{1,20}+_){0,3}(?:token|secret|password|passwd|apikey|(?<=_)key))"
 
 RULES = (
@@ -61,6 +63,9 @@ RULES = (
     Rule("secret", _SECRET_NAME + r" ?[=:] ?", r"(?=[\w+/-]{0,64}\d)[\w+/-]{8,}+"),
     Rule("secret", r"AKIA|gh[pousr]_|sk-", r"[A-Za-z0-9]{16,}+"),
     Rule("ip", "", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
+    Rule("ipv6", "", rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}"),
+    Rule("mac", "", r"(?:[0-9A-Fa-f]{2}:){5}[0-9A-Fa-f]{2}"),
+    Rule("iban", "", r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d[A-Z\d]{3}){2,6}(?: ?\d{1,3})?"),
     Rule("card", "", r"(?<!\d\.)\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"),
     Rule("ssn", "", r"\d{3}-\d{2}-\d{4}"),
     Rule("phone", r"(?:\+\d{1,3}[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"),
@@ -118,8 +123,8 @@ def parse_mentions(mentions: DataFrame) -> DataFrame:
     parsed = F.coalesce(*map(by_rule, RULES), F.lit(["name", ""]))
     kind, written = F.col("kind"), F.col("written")
     value = (
-        F.when(kind.isin(NUMBER_KINDS), F.regexp_replace(written, r"\D", ""))
-        .when(kind == "email", F.lower(written))
+        F.when(kind.isin(GROUPED_KINDS), F.regexp_replace(written, r"\W", ""))
+        .when(kind.isin(CASELESS_KINDS), F.lower(written))
         .otherwise(written)
     )
     return (

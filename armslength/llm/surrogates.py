@@ -1,7 +1,7 @@
 """Replacing personal data by keyed look-alikes, with DataFrame operations alone.
 
 A surrogate is drawn from a hash of a secret key and the entity. It has the entity's kind and form:
-a name keeps its script and gender, a number its grouping, a card number its network and Luhn sum.
+a name keeps its script and gender, a number its grouping, a card or account number its checksum.
 Throughout the corpus one entity has one surrogate, so coreference survives. A collision check
 redraws any surrogate that two entities claim or that is itself a real entity, so distinctness does.
 
@@ -41,7 +41,7 @@ _SCRIPTS = {
     "Cyrillic": Script("бвгдзклмнпрстфхш", "аеиоу", ("на", "н"), ("лова", "лов")),
     "Greek": Script("βγδζθκλμνπρστφχ", "αεηιο", ("νία", "ρος"), ("λάκη", "λάκης")),
 }
-_FEMALE_SURNAME = "[аяαηυ]$"
+_FEMALE_SURNAME = "[аяαάηήυύ]$"
 
 # Letters to draw from in the other scripts of e-mail addresses and passwords.
 _OTHER_LETTERS = {
@@ -160,12 +160,14 @@ def _with_candidate(waiting: DataFrame, key: str, attempt: int) -> DataFrame:
     top_level = F.regexp_extract(value, r"\.[^.]*$", 0)
     # All addresses at one host get the same new host.
     domain = F.concat(_scramble(host, _drawing_from("host_seed")), top_level)
+    is_hexadecimal = kind.isin("ipv6", "mac") | value.rlike("^(?=.*[a-f])[0-9a-f]{16,}$")
     candidate = (
         F.when(kind == "name", _name(value, F.col("gender"), draw, growth))
         .when(kind == "ip", _ip_address(value, draw, any_width=growth > 0))
         .when(kind == "card", _card_number(grown, draw))
+        .when(kind == "iban", _account_number(grown, draw))
         .when(kind == "email", F.concat(_scramble(grown, draw), domain))
-        .when(value.rlike("^(?=.*[a-f])[0-9a-f]{16,}$"), _scramble(grown, draw, _HEXADECIMAL))
+        .when(is_hexadecimal, _scramble(grown, draw, _HEXADECIMAL))
         .otherwise(_scramble(grown, draw))
     )
     return waiting.withColumns(seeds).withColumn("surrogate", candidate).drop(*seeds)
@@ -241,14 +243,30 @@ def _luhn_sum(number: Column) -> Column:
     return F.aggregate(terms, F.lit(0), lambda total, term: total + term)
 
 
+def _account_number(iban: Column, draw: Draw) -> Column:
+    """A valid IBAN of the same country and layout."""
+    country, account = F.left(iban, F.lit(2)), _scramble(F.substr(iban, F.lit(5)), draw)
+    remainder = F.aggregate(
+        F.split(F.concat(account, country, F.lit("00")), ""),
+        F.lit(0),
+        lambda rest, symbol: F.concat_ws("", rest, F.conv(symbol, 36, 10)).cast("int") % 97,
+    )
+    return F.concat(country, F.lpad(98 - remainder, 2, "0"), account)
+
+
 def _as_written() -> Column:
     """A mention's surrogate with the mention's own lead, digit grouping and capitals."""
     kind, written, surrogate = F.col("kind"), F.col("written"), F.col("surrogate")
     characters = F.split(surrogate, "")
-    grouped = F.zip_with(F.split(written, r"\d"), characters, lambda a, b: F.concat_ws("", a, b))
+    grouped = F.zip_with(F.split(written, r"\w"), characters, lambda a, b: F.concat_ws("", a, b))
     cased = F.zip_with(F.split(written, ""), characters, _in_case_of)
-    restyled = F.when(kind.isin(entities.NUMBER_KINDS), grouped).when(kind == "email", cased)
-    return F.concat("lead", F.coalesce(F.array_join(restyled, ""), surrogate))
+    restyled = (
+        F.when(kind.isin(entities.GROUPED_KINDS), F.array_join(grouped, ""))
+        .when(~kind.isin(entities.CASELESS_KINDS), surrogate)
+        .when(written.rlike(r"^\P{Ll}*$") & (written != F.lower(written)), F.upper(surrogate))
+        .otherwise(F.array_join(cased, ""))
+    )
+    return F.concat("lead", restyled)
 
 
 def _in_case_of(model: Column, character: Column) -> Column:

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from armslength.llm import simhash
+from armslength.llm import queries, simhash
 from tests.llm import corpora
 
 
@@ -49,6 +49,12 @@ def test_groups_match_brute_force(spark, at_any_size):
     assert [row.component_id for row in rows] == components
 
 
+def test_the_query_spells_fingerprints_with_sixteen_digits(spark, tmp_path):
+    folder = corpora.write_corpus(tmp_path, documents=enumerate(corpora.ODD_TEXTS))
+    found = [row.fingerprint for row in sorted(queries.simhash_groups(spark, folder).collect())]
+    assert found == [f"{plain_fingerprint(text):016x}" for text in corpora.ODD_TEXTS]
+
+
 def test_votes_of_a_long_text_are_counted_in_parts(spark, monkeypatch):
     monkeypatch.setattr(simhash, "_SHINGLES_AT_ONCE", 7)
     text = corpora.prose("long", 500)
