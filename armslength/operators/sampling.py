@@ -49,13 +49,12 @@ def sample_keys(df: DataFrame, key: Sequence[str], size: int, seed: int) -> Data
 def sample_rows(df: DataFrame, sizes_by_seed: Mapping[int, int]) -> DataFrame:
     """One independent sample without replacement per seed, from a table that needs no key.
 
-    Exact copies are separate candidates. Only row identities are shuffled; the values of the
-    drawn rows are fetched by a second scan.
+    Exact copies are separate candidates. Only row identities are shuffled, once for all seeds;
+    the values of the drawn rows are fetched by a second scan.
     """
     labelled = df.withColumn("_content", content_id(*df.columns))
-    candidates = materialize(
-        identify_rows(labelled.select("_content.*")).select("high", "low", f"{ROW_ID}.copy")
-    )
+    identities = identify_rows(labelled.select("_content.*"))
+    candidates = identities.select("high", "low", f"{ROW_ID}.copy")
     samples = [
         sample_keys(candidates, candidates.columns, size, seed).withColumn("seed", F.lit(seed))
         for seed, size in sizes_by_seed.items()

@@ -8,6 +8,7 @@ import pytest
 
 from armslength import analyze
 from armslength.analysis.corrections import CorrectedTable
+from armslength.operators import sampling
 from armslength.operators.sampling import sample_keys
 from armslength.operators.skew import join_lookup
 from armslength.plans import inputs
@@ -89,6 +90,16 @@ def test_sample_does_not_sort_the_table(spark, sample_dir):
     assert "TakeOrderedAndProject" in tree and "Exchange" not in tree
 
 
+def test_samples_of_all_seeds_share_one_shuffle(spark, sample_dir, monkeypatch):
+    drawn = []
+    monkeypatch.setattr(sampling, "materialize", lambda df: drawn.append(df) or df)
+    sampling.sample_rows(inputs.raw(spark, sample_dir), {1: 4, 2: 3, 3: 2})
+    (picks,) = drawn
+    picks.collect()
+    final = operators_of(picks).partition("Initial Plan")[0]
+    assert final.count("Scan parquet") <= 1 and final.count("ReusedExchange") >= 2
+
+
 def test_lookup_is_broadcast_only_while_it_is_small(spark, request):
     facts, lookup = spark.range(10**7), spark.range(5)
     assert "BroadcastHashJoin" in operators_of(join_lookup(facts, lookup, ["id"]))
