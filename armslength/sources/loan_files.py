@@ -42,12 +42,11 @@ def read_loan_files(
 ) -> Delivery:
     """Read ``columns``, as text, from the CSV files at or under ``paths``.
 
-    Empty fields and the fields that a short line lacks are null. A line that has only spaces in its
-    first field and nothing else to read is blank, and is skipped. Lines end in LF or CR LF, and a
-    quoted field may hold such line breaks too.
+    Empty fields and the fields that a short line lacks are null; blank lines are skipped. Lines end
+    in LF or CR LF, and a quoted field may hold such line breaks too.
 
-    Only the headers are fetched beforehand. The files are then parsed in one scan that skips the
-    unwanted columns, each by one task, since neither gzip nor quoted line breaks allow a split.
+    Only the headers are fetched beforehand. The files are then parsed in one scan that keeps only
+    the wanted columns, each by one task, since neither gzip nor quoted line breaks allow a split.
     """
     files = spark.read.text(paths, recursiveFileLookup=True).inputFiles()
     with ThreadPoolExecutor(_HEADER_READERS) as readers:
@@ -56,7 +55,8 @@ def read_loan_files(
     places = {uri: list(map(headers[uri].index, columns)) for uri in files if not missing[uri]}
     rejected = sorted({(_file_name(uri), lacking) for uri, lacking in missing.items() if lacking})
     listing = pa.Table.from_pylist([dict(zip(_REJECTED.names, row)) for row in rejected], _REJECTED)
-    return Delivery(_scan(spark, places, columns), spark.createDataFrame(listing))
+    width = max(map(len, headers.values()), default=0)
+    return Delivery(_scan(spark, places, width, columns), spark.createDataFrame(listing))
 
 
 def write_loan_files(lines: DataFrame, folder: str, lines_per_piece: int | None = None) -> None:
@@ -87,23 +87,26 @@ def write_loan_files(lines: DataFrame, folder: str, lines_per_piece: int | None
     )
 
 
-def _scan(spark: SparkSession, places: dict[str, list[int]], columns: Sequence[str]) -> DataFrame:
+def _scan(
+    spark: SparkSession, places: dict[str, list[int]], width: int, columns: Sequence[str]
+) -> DataFrame:
     """The rows of some files, given the ``places`` that each file's header gives to ``columns``."""
     if not places:
         return empty_table(spark, schema_of(file_name=TEXT, **dict.fromkeys(columns, TEXT)))
     used = [sorted(set(own)) for own in zip(*places.values())]
-    fields = [f"_{place}" for place in range(max(map(max, used)) + 1)]
+    fields = [f"_{place}" for place in range(max(width, 2))]
     records = spark.read.csv(
         [re.sub(r"[][*?{}\\]", r"\\\g<0>", unquote(uri)) for uri in places],
-        schema_of(**dict.fromkeys(fields, TEXT)),
+        schema_of(**dict.fromkeys(fields, TEXT), _ragged=TEXT),
+        columnNameOfCorruptRecord="_ragged",
         header=True,
         multiLine=True,
         lineSep="\n",
         escape='"',
         recursiveFileLookup=True,
     )
-    others = F.coalesce(F.lit(None), *[fields[place] for place in set().union(*used) - {0}])
-    is_blank = F.btrim(fields[0], F.lit(" \r")).eqNullSafe("") & others.isNull()
+    # Spark gives the text of each record that has more or fewer fields than the schema.
+    blank = [F.btrim(text, F.lit(" \r\n")).eqNullSafe("") for text in (fields[0], "_ragged")]
     path = F.regexp_replace("_metadata.file_path", _SCHEME, "")
 
     layouts = {
@@ -112,7 +115,7 @@ def _scan(spark: SparkSession, places: dict[str, list[int]], columns: Sequence[s
         "_places": list(places.values()),
     }
     placed = join_lookup(
-        records.withColumn("_path", path).where(~is_blank),
+        records.withColumn("_path", path).where(~(blank[0] & blank[1])),
         spark.createDataFrame(pa.table(layouts)),
         ["_path"],
         "left",

@@ -53,12 +53,19 @@ def test_quoted_line_breaks_stay_in_their_field(spark, tmp_path):
     assert [row.file_name for row in delivery.rejected_files.collect()] == ["old.csv"]
 
 
+def test_only_lines_of_nothing_but_spaces_are_blank(spark, tmp_path):
+    (tmp_path / "sparse.csv").write_text('id,a,b\n  \n\n ,,\n ,\n" "\n,,\n   ')
+    ids = [row.id for row in read_loan_files(spark, str(tmp_path), ["id"]).loans.collect()]
+    assert ids == [" ", " ", " ", None]
+
+
 def test_loans_come_from_one_pruned_scan_of_the_delivery(spark, tmp_path):
     (tmp_path / "wide.csv").write_text("id,a,b,dti,c\n1,2,3,4,5\n")
     loans = read_loan_files(spark, str(tmp_path), ["id", "dti"]).loans
     assert loans.inputFiles() == [(tmp_path / "wide.csv").as_uri()]
     plan = loans._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("FileScan") == 1 and "ReadSchema: struct<_0:string,_3:string>" in plan
+    assert plan.count("FileScan") == 1
+    assert "ReadSchema: struct<_0:string,_3:string,_ragged" in plan
 
 
 def test_plain_file_larger_than_a_partition_has_one_header(spark, tmp_path):
