@@ -41,19 +41,14 @@ def _local_folder(context: SparkContext) -> str:
     return folder
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, grouped by application for easy expiry."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark).rstrip('/')}/armslength-{application}/{label}-{uuid.uuid4().hex}"
-
-
 def temporary_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder for intermediate data.
 
     It is removed when the enclosing ``temporary_steps`` block ends, or else when the application
     does.
     """
-    parent = new_folder(spark, label)
+    own = f"{shared_folder(spark).rstrip('/')}/armslength-{spark.sparkContext.applicationId}"
+    parent = f"{own}/{label}-{uuid.uuid4().hex}"
     files, path = locate(spark, parent)
     files.mkdirs(path)
     scope = _scoped_steps.get(None)

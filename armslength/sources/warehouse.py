@@ -12,11 +12,10 @@ from armslength.sources.storage import VersionedFolder, export, full_path, tempo
 
 @dataclass(frozen=True)
 class Relation:
-    """A named object in a layer. ``materialization`` is 'table' or 'view'."""
+    """A table or view in a layer."""
 
     layer: str
     name: str
-    materialization: str = "table"
 
 
 @dataclass(frozen=True)
@@ -35,7 +34,7 @@ class Warehouse:
     root: str
     prefix: str = "outreach"
     keep: int | None = None
-    _folders: dict[Relation, VersionedFolder] = field(default_factory=dict, init=False, repr=False)
+    _folders: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", self.prefix):

@@ -25,8 +25,8 @@ LANDED = Relation("landing", "loans")
 REJECTED_FILES = Relation("landing", "rejected_files")
 RAW = Relation("raw", "experiment_events")
 STAGE_COUNTS = Relation("raw", "stage_counts")
-STAGING = Relation("staging", "experiment_events", "view")
-INTERMEDIATE = Relation("intermediate", "borrower_metrics", "view")
+STAGING = Relation("staging", "experiment_events")
+INTERMEDIATE = Relation("intermediate", "borrower_metrics")
 RESULT = Relation("marts", "experiment_results")
 TEST_OUTCOMES = Relation("audit", "data_tests")
 KEPT = Relation("audit", "staged_events")
