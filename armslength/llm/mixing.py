@@ -128,9 +128,12 @@ def fit_domains(
 
     cells = map_blocks(examples, partial(_word_counts, tuple(sizes)), "cell BIGINT, n BIGINT")
     cell, n = cells.groupBy("cell").sum("n").toArrow().columns
-    counts = np.full((_BUCKETS, len(sizes)), _SMOOTHING)
-    counts.flat[cell.to_numpy()] += n.to_numpy()
-    log_odds = np.log(counts / counts.sum(axis=0))
+    counts = np.zeros((_BUCKETS, len(sizes)))
+    counts.flat[cell.to_numpy()] = n.to_numpy()
+    # Smoothing towards all domains together keeps unseen words from speaking for the smallest.
+    overall = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + _BUCKETS)
+    own = counts / np.maximum(counts.sum(axis=0), 1)
+    log_odds = np.log((1 - _SMOOTHING) * own + _SMOOTHING * overall)
     return DomainClassifier(tuple(sizes), np.log(list(sizes.values())), log_odds)
 
 

@@ -76,6 +76,13 @@ def test_a_rare_domain_gives_all_it_has_without_shrinking_the_mix(docs, classifi
     assert spanish == pytest.approx(29, abs=2)
 
 
+def test_unseen_words_leave_the_prior_unless_their_hash_is_taken(spark, classifier):
+    texts = [None, *[f"unseen{i}" for i in range(200)]]
+    rows = corpora.documents(spark, texts).select(classifier.membership()["posterior"]).collect()
+    is_prior = [posterior == pytest.approx([0.3, 0.6, 0.1]) for (posterior,) in rows]
+    assert is_prior[0] and sum(is_prior) > 150
+
+
 def test_a_weight_for_an_unknown_domain_is_refused(docs, classifier):
     with pytest.raises(ValueError, match="fr"):
         mixing.fit_mixture(docs, classifier, {"fr": 1})
