@@ -78,9 +78,9 @@ WITH items AS (
 ), split AS (
     SELECT doc_id, regexp_extract_all({_LOWER}, {_PLAIN_WORD}) AS words FROM documents
 ), placed AS (
-    SELECT doc_id, generate_subscripts(words, 1) AS first,
-           unnest(list_transform(words, lambda word, i: words[i : i + 12])) AS ahead
-    FROM split
+    SELECT doc_id, first, list(word) OVER (
+        PARTITION BY doc_id ORDER BY first ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS ahead
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS first FROM split)
 ), runs AS (
     SELECT doc_id, first, ahead[1 : size] AS run FROM placed, (SELECT DISTINCT size FROM windows)
 ), hits AS (
