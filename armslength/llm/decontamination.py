@@ -3,78 +3,106 @@
 Both sides are normalized: A to Z are lower-cased, and every other ASCII character but letters and
 digits separates words. A window is a run of 13 words of an item, or the whole of a shorter item.
 
-An automaton of all windows would hold each word 13 times. This one holds it once: it knows the
-items' back-to-back runs of 7 words, of which every window contains one, and a match is confirmed
-by looking up the windows around it. The result is exactly that of searching for every window.
+An automaton of all windows would hold each byte 13 times. This one holds one letter per word, once:
+it knows the items' back-to-back runs of 7 words, of which every window contains one. A match is
+confirmed by looking up the windows around it, word for word, in a suffix array of the benchmark.
+The result is exactly that of searching for every window.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armslength.llm.batches import per_text, share, whole_text
 from armslength.llm.rows import ROW, pack, unpack
-from armslength.llm.words import as_bytes
+from armslength.llm.words import Words, as_bytes, split_words
 from armslength.operators.skew import join_lookup
 from armslength.sources.storage import materialize
 
 WINDOW_WORDS = 13
 WORDS_PER_HIT = 20
 
-# An automaton takes about 150 times the size of its text in every Python worker.
-AUTOMATON_TEXT_BYTES = 2 << 20
+# An automaton takes about 15 times the size of its text in every Python worker.
+AUTOMATON_TEXT_BYTES = 20 << 20
+
+# A shorter passage takes as much room as one of this size, since it is filled up to a window.
+_MIN_PASSAGE_BYTES = 64
 
 _NORMAL_FORM = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 _SPANS = "ARRAY<STRUCT<first_word: BIGINT, end_word: BIGINT, start: BIGINT, end: BIGINT>>"
 _GATHERED = ("spans", "item_ids")
 
+# Words share this many letters, because the automaton tries a state's edges one by one.
+_LETTERS = 61
+
+# The numbers for a word that no item has, for what fills up a short item, and for an item's end.
+_UNKNOWN, _FILLER, _ITEM_END = -1, -2, -3
+
 
 class WindowMatcher:
     """An automaton that finds the windows of some ``(item_id, text)`` passages."""
 
-    def __init__(self, passages: Iterable[tuple[str | None, str]], window_words: int) -> None:
-        anchor_words = (window_words + 1) // 2
-        items, placements = defaultdict(set), defaultdict(set)
-        for item, text in passages:
-            words = text.encode().translate(_NORMAL_FORM).split()
-            size = min(window_words, len(words))
-            for first in range(len(words) - size + 1 if words else 0):
-                window, lead = words[first : first + size], -first % anchor_words
-                items[b" ".join(window)].add(item)
-                placements[_spaced(window[lead : lead + anchor_words])].add((lead, size))
-
-        self._items = {window: tuple(own - {None}) for window, own in items.items()}
-        self._automaton = ahocorasick.Automaton()
-        for anchor, own in placements.items():
-            self._automaton.add_word(anchor, (anchor.count(" "), tuple(own)))
+    def __init__(self, passages: Sequence[tuple[str | None, str]], window_words: int) -> None:
+        self._width, self._anchor_words = window_words, (window_words + 1) // 2
+        self._item_ids, texts = zip((None, ""), *passages)
+        self._vocabulary, by_item = _normal_words([text.encode() for text in texts])
+        self._sizes = {min(len(own), window_words) for own in by_item} - {0}
+
+        self._starts = np.cumsum([0] + [max(len(own), window_words) + 1 for own in by_item])
+        self._words = np.full(self._starts[-1], _FILLER, np.int32)
+        self._words[self._starts[1:] - 1] = _ITEM_END
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for start, own in zip(self._starts, by_item):
+            self._words[start : start + len(own)] = own
+            letters, last = _letters(own), max(len(own) - self._anchor_words, 0)
+            for first in range(0, last + 1, self._anchor_words):
+                self._automaton.add_word(letters[first : first + self._anchor_words])
         self._automaton.make_automaton()
-
-    def scan(self, text: bytes) -> tuple[int, list[tuple[int, int, int, int]], list[str]]:
-        """The text's number of words, its spans that windows cover, and those windows' items."""
-        normal = text.translate(_NORMAL_FORM)
-        words = normal.split()
-        hit, found = np.zeros(len(words), bool), set()
-        for first, end in self._candidates(_spaced(words)):
-            if first >= 0 and (window := b" ".join(words[first:end])) in self._items:
-                hit[first:end] = True
-                found.add(window)
-        items = {item for window in found for item in self._items[window]}
-        return len(words), _spans(normal, hit) if found else [], sorted(items)
-
-    def _candidates(self, spaced: str) -> Iterator[tuple[int, int]]:
-        """The range of words that each window would cover around each match of its anchor."""
-        scanned = spaces = 0
-        for last, (own_spaces, placements) in self._automaton.iter(spaced) if self._items else ():
-            spaces, scanned = spaces + spaced.count(" ", scanned, last + 1), last + 1
-            for lead, size in placements:
-                first = spaces - own_spaces - lead
-                yield first, first + size
+        self._order = np.argsort(_keys(sliding_window_view(self._words, window_words)))
+
+    def scan(self, texts: Sequence[bytes]) -> Iterator[tuple[int, list[tuple], list[str]]]:
+        """Each text's number of words, its spans that windows cover, and those windows' items."""
+        distinct, by_text = _normal_words(texts)
+        numbers = pc.index_in(distinct, self._vocabulary).fill_null(_UNKNOWN).to_numpy()
+        for text, own in zip(texts, by_text):
+            hit, items = np.zeros(len(own), bool), set()
+            for size, firsts, sources in self._occurrences(numbers[own]):
+                for step in range(size):
+                    hit[firsts + step] = True
+                items.update(self._item_ids[source] for source in sources)
+            yield len(own), _spans(text, hit) if items else [], sorted(items - {None})
+
+    def _occurrences(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each size of window that occurs: where in ``words``, and from which passages."""
+        for size, firsts in self._candidates(words):
+            padded = np.pad(words, (0, self._width), constant_values=_UNKNOWN)
+            windows = sliding_window_view(padded, self._width)[firsts]
+            windows[:, size:] = _FILLER
+            known = _keys(sliding_window_view(self._words, self._width))
+            low = known.searchsorted(_keys(windows), "left", self._order)
+            high = known.searchsorted(_keys(windows), "right", self._order)
+            if (found := low < high).any():
+                places = [self._order[a:b] for a, b in set(zip(low[found], high[found]))]
+                sources = self._starts.searchsorted(np.concatenate(places), "right") - 1
+                yield size, firsts[found], np.unique(sources)
+
+    def _candidates(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """For each size of window, where one would begin that holds a match of the automaton."""
+        matches = self._automaton.iter(_letters(words)) if self._sizes else ()
+        last, length = np.fromiter(matches, np.dtype((np.int32, 2))).T
+        for size in self._sizes if len(last) else ():
+            anchors = (last + 1 - length)[length == min(size, self._anchor_words)]
+            leads = np.arange(self._anchor_words if size == self._width else 1)
+            if len(anchors):
+                yield size, np.unique((anchors[:, None] - leads).clip(0))
 
 
 def find_contamination(
@@ -140,7 +168,7 @@ def _search(
 
 def _parts(passages: DataFrame, max_bytes: int) -> list[DataFrame]:
     """Deal the passages into parts that exceed ``max_bytes`` by at most one passage."""
-    size, count = F.octet_length("text"), 1
+    size, count = F.greatest(F.octet_length("text"), F.lit(_MIN_PASSAGE_BYTES)), 1
     while True:
         part = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
         sizes = passages.groupBy(part).agg((F.sum(size) - F.max(size)).alias("size"))
@@ -153,7 +181,7 @@ def _parts(passages: DataFrame, max_bytes: int) -> list[DataFrame]:
 def _scan(part: DataFrame, window_words: int) -> Column:
     matcher = share(part.sparkSession, WindowMatcher(part.collect(), window_words))
     return per_text(
-        lambda texts: map(matcher.value.scan, as_bytes(texts)),
+        lambda texts: matcher.value.scan(as_bytes(texts)),
         f"n_words BIGINT, spans {_SPANS}, item_ids ARRAY<STRING>",
     )
 
@@ -187,14 +215,24 @@ def _merged(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), F.array().cast(_SPANS), extend)
 
 
-def _spaced(words: list[bytes]) -> str:
-    """Words with one space around each, so that a match begins and ends with a whole word."""
-    return b" ".join([b"", *words, b""]).decode("latin-1")
+def _normal_words(texts: Sequence[bytes]) -> Words:
+    return split_words(pa.array([own.translate(_NORMAL_FORM) for own in texts], pa.large_string()))
+
+
+def _letters(words: np.ndarray) -> str:
+    """A letter for each word of the benchmark, and a space for any other."""
+    letters = np.where(words == _UNKNOWN, 0, 1 + words % _LETTERS) + ord(" ")
+    return letters.astype(np.uint8).tobytes().decode()
+
+
+def _keys(windows: np.ndarray) -> np.ndarray:
+    """Each row of word numbers as one value that can be sorted, without copying it."""
+    return windows.view(f"S{windows.shape[1] * windows.itemsize}")[:, 0]
 
 
-def _spans(normal: bytes, hit: np.ndarray) -> list[tuple[int, int, int, int]]:
+def _spans(text: bytes, hit: np.ndarray) -> list[tuple[int, int, int, int]]:
     """The runs of ``hit`` words, by word and by code point. Normalizing moves no byte."""
-    data = np.frombuffer(normal, np.uint8)
+    data = np.frombuffer(text.translate(_NORMAL_FORM), np.uint8)
     first_word, end_word = _runs(hit)
     word_start, word_end = _runs(data != ord(" "))
     continuation_bytes = np.flatnonzero(data >> 6 == 2)

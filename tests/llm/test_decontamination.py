@@ -38,7 +38,7 @@ def test_matcher_agrees_with_brute_force(items, before, after, size):
             found.add(str(item))
 
     matcher = WindowMatcher([(str(i), item) for i, item in enumerate(items)], size)
-    n_words, spans, item_ids = matcher.scan(text.encode())
+    ((n_words, spans, item_ids),) = matcher.scan([text.encode()])
     assert (n_words, item_ids) == (len(words), sorted(found))
     assert [i for first, end, _, _ in spans for i in range(first, end)] == sorted(hit)
     places = list(WORD.finditer(text))
@@ -48,6 +48,30 @@ def test_matcher_agrees_with_brute_force(items, before, after, size):
     )
 
 
+def test_words_that_share_a_letter_of_the_automaton_are_told_apart():
+    matcher = WindowMatcher([("long", numbered(0, 300)), ("short", "w0")], 13)
+    words = numbered(14, 13).split()
+    swaps = [(place, f"w{other}") for place in range(13) for other in range(1, 300)]
+    texts = [" ".join([*words[:at], word, *words[at + 1 :]]).encode() for at, word in swaps]
+    found = [item_ids for _, _, item_ids in matcher.scan(texts)]
+    assert found == [["long"] if word == words[at] else [] for at, word in swaps]
+
+
+def test_a_window_that_many_items_share_names_them_all():
+    matcher = WindowMatcher([(f"{i:04}", f"{numbered(0, 13)} q{i}") for i in range(3_000)], 13)
+    ((n_words, spans, item_ids),) = matcher.scan([f"{numbered(0, 13)} ".encode() * 5_000])
+    assert item_ids == [f"{i:04}" for i in range(3_000)]
+    assert [span[:2] for span in spans] == [(0, n_words)]
+
+
+def test_a_benchmark_of_several_megabytes_takes_one_scan(spark):
+    items = [(i, numbered(100 * i, 100)) for i in range(5_000)]
+    docs = corpora.documents(spark, [numbered(499_987, 13), numbered(88, 24)])
+    found = find_contamination(docs, benchmark_of(spark, items))
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [row.item_ids for row in sorted(found.collect())] == [["4999"], []]
+
+
 def test_the_rule_at_its_edges(spark):
     benchmark = benchmark_of(
         spark, [(10, numbered(0, 20)), (9, "Où est"), (9, "où EST"), (8, "..."), (None, "no id")]
