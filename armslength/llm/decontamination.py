@@ -54,7 +54,8 @@ class WindowMatcher:
         self._width, self._anchor_words = window_words, (window_words + 1) // 2
         self._item_ids, texts = zip((None, ""), *passages)
         self._vocabulary, by_item = _normal_words([text.encode() for text in texts])
-        self._sizes = {min(len(own), window_words) for own in by_item} - {0}
+        sizes = {min(len(own), window_words) for own in by_item} - {0}
+        self._opens_anchor = {size: np.zeros(len(self._vocabulary), bool) for size in sizes}
 
         self._starts = np.cumsum([0] + [max(len(own), window_words) + 1 for own in by_item])
         self._words = np.full(self._starts[-1], _FILLER, np.int32)
@@ -63,8 +64,9 @@ class WindowMatcher:
         for start, own in zip(self._starts, by_item):
             self._words[start : start + len(own)] = own
             letters, last = _letters(own), max(len(own) - self._anchor_words, 0)
-            for first in range(0, last + 1, self._anchor_words):
+            for first in range(0, last + 1, self._anchor_words) if letters else ():
                 self._automaton.add_word(letters[first : first + self._anchor_words])
+                self._opens_anchor[min(len(own), window_words)][own[first]] = True
         self._automaton.make_automaton()
         self._order = np.argsort(_keys(sliding_window_view(self._words, window_words)))
 
@@ -96,10 +98,12 @@ class WindowMatcher:
 
     def _candidates(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """For each size of window, where one would begin that holds a match of the automaton."""
-        matches = self._automaton.iter(_letters(words)) if self._sizes else ()
+        matches = self._automaton.iter(_letters(words)) if self._opens_anchor else ()
         last, length = np.fromiter(matches, np.dtype((np.int32, 2))).T
-        for size in self._sizes if len(last) else ():
+        for size, opens_anchor in self._opens_anchor.items() if len(last) else ():
             anchors = (last + 1 - length)[length == min(size, self._anchor_words)]
+            # The one or two letters of a short answer often match by chance.
+            anchors = anchors[opens_anchor[words[anchors]]]
             leads = np.arange(self._anchor_words if size == self._width else 1)
             if len(anchors):
                 yield size, np.unique((anchors[:, None] - leads).clip(0))
