@@ -5,7 +5,8 @@ followed by the ``written`` form of an entity. Different written forms of one en
 number with and without spaces, have the same ``kind`` and ``value``.
 
 A person's name is recognized after a title or a common given name. Each of its words is an entity
-of its own, and is then found throughout that text, so that a later bare surname is caught too.
+of its own, and is then found throughout that text, also in capitals, so that a later bare surname
+is caught too. Initials and particles such as "van" are part of a name's format, and stay.
 """
 
 from typing import NamedTuple
@@ -44,6 +45,17 @@ TITLES = {
     None: "Dr Prof Professor".split(),
 }
 
+# The small words inside the names of people and streets.
+_PARTICLES = "al bin da de del della den der des di dos du la las le los van von zu".split()
+
+# Words for a street, by language. The German ones end a compound.
+_STREET_WORDS = {
+    "en": "Avenue Ave Boulevard Blvd Drive Lane Road Rd Street St".split(),
+    "de": "allee gasse platz strasse straße weg".split(),
+    "fr": "allée avenue boulevard chemin impasse quai rue".split(),
+    "es": "Avenida Calle Paseo Plaza".split(),
+}
+
 
 class Rule(NamedTuple):
     """The patterns of the lead and of the written form of one ``kind`` of entity."""
@@ -56,6 +68,17 @@ class Rule(NamedTuple):
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}+"
 _SECRET_NAME = r"(?i:(?:[a-z]{1,20}+_){0,3}(?:token|secret|password|passwd|apikey|(?<=_)key))"
+_NAME = r"\p{Lu}\p{Ll}{1,30}+(?:\p{Lu}\p{Ll}{1,30}+)?"
+_PARTICLE = f"(?:{'|'.join(_PARTICLES)})"
+_SURNAME = rf"(?:{_PARTICLE}[ -]){{0,2}}(?:[ODdLl]['’])?{_NAME}(?:-{_NAME})?"
+_STREET = {language: f"(?:{'|'.join(words)})" for language, words in _STREET_WORDS.items()}
+_HOUSE = r"[1-9]\d{0,4}+[A-Fa-f]?"
+
+# What makes an address look like one, without telling which it is.
+STREET_FRAME = (
+    rf"(?:(?<!\p{{L}})(?:{_PARTICLE}|[ODdLl](?=['’]))|{'|'.join(_STREET.values())}|(?<=\d)\p{{L}})"
+    r"(?!\p{L})"
+)
 
 RULES = (
     Rule("email", "", r"[\p{L}\d_][\p{L}\d._%+-]{0,127}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}"),
@@ -70,21 +93,24 @@ RULES = (
     Rule("ssn", "", r"\d{3}-\d{2}-\d{4}"),
     Rule("phone", r"(?:\+\d{1,3}[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"),
     Rule("phone", r"\+(?:\d{1,3}[ .-]|[17]|\d\d)", r"\d(?:[ -]?\d){6,11}"),
+    Rule("street", "", rf"{_HOUSE} (?:{_SURNAME} ){{1,3}}{_STREET['en']}"),
+    Rule("street", "", rf"\p{{Lu}}\p{{Ll}}{{6,40}}+ (?=\d)(?<={_STREET['de']} ){_HOUSE}"),
+    Rule("street", "", rf"{_HOUSE},? {_STREET['fr']}(?: {_SURNAME}){{1,2}}"),
+    Rule("street", "", rf"{_STREET['es']}(?: {_SURNAME}){{1,3}},? {_HOUSE}"),
 )
 
 _START, _END = r"(?<![\p{L}\d_])", r"(?![\p{L}\d_])"
-_NAME = r"\p{Lu}\p{Ll}{1,30}+(?:\p{Lu}\p{Ll}{1,30}+)?"
 _TITLES = [title for own in TITLES.values() for title in own]
 _GIVEN = [name for own in GIVEN_NAMES.values() for name in own]
 _ANY_TITLE, _ANY_GIVEN = rf"(?:{'|'.join(_TITLES)})\.? ", f"(?:{'|'.join(_GIVEN)}) "
-_SURNAME = f"{_NAME}(?:-{_NAME})?"
+_REST_OF_NAME = rf"(?:\p{{Lu}}\. ?){{0,3}}+{_SURNAME}(?: (?!{_ANY_TITLE}){_SURNAME})?"
 _INITIAL = r"[\p{Lu}" + "".join(title[0] for title in _TITLES if title.islower()) + "]"
 
 # The two look-aheads only spare most places in a text the long lists of words.
 _FULL_NAME = (
-    rf"(?={_INITIAL})(?=\p{{L}}{{2,12}}+\.? \p{{Lu}}){_START}"
-    f"(?:(?:{_ANY_TITLE}){{1,3}}+((?:{_NAME} )?{_SURNAME})"
-    f"|((?:{_ANY_GIVEN}){{1,2}}{_SURNAME})){_END}"
+    rf"(?={_INITIAL})(?=\p{{L}}{{2,12}}+\.? (?:{_PARTICLE}[ -]|[dl]['’]){{0,3}}\p{{Lu}}){_START}"
+    f"(?:(?:{_ANY_TITLE}){{1,3}}+((?:{_NAME} )?{_REST_OF_NAME})"
+    f"|((?:{_ANY_GIVEN}){{1,2}}{_REST_OF_NAME})){_END}"
 )
 _BY_RULE = "|".join(f"(?:{rule.lead})(?:{rule.written})" for rule in RULES)
 
@@ -97,18 +123,26 @@ def has_mention(text: Column) -> Column:
     return F.coalesce(by_rule | text.rlike(_FULL_NAME), F.lit(False))
 
 
-def mention_pattern(text: Column) -> Column:
-    """A pattern that matches every mention in this text, the words of its own names included."""
+def name_words(text: Column) -> Column:
+    """The words of the names in this text, as they are written and in capitals."""
     full_name = F.lit(_FULL_NAME)
     names = F.concat(*[F.regexp_extract_all(text, full_name, group) for group in (1, 2)])
-    words = F.array_except(F.split(F.array_join(names, " "), "[ -]"), F.lit([""]))
-    return F.concat(F.concat_ws("|", F.lit(f"{_START}(?:{_BY_RULE}"), words), F.lit(f"){_END}"))
+    words = F.array_distinct(F.regexp_extract_all(F.array_join(names, " "), F.lit(_NAME), 0))
+    # In capitals, a short name cannot be told from an abbreviation.
+    capitals = F.transform(F.filter(words, lambda word: F.length(word) > 3), lambda w: F.upper(w))
+    return F.concat(words, capitals)
+
+
+def mention_pattern(names: Column) -> Column:
+    """A pattern that matches every mention in a text that has these ``name_words``."""
+    return F.concat(F.concat_ws("|", F.lit(f"{_START}(?:{_BY_RULE}"), names), F.lit(f"){_END}"))
 
 
 def titled_given_names(text: Column, gender: str) -> Column:
     """The words that stand between a title of ``gender`` and a surname."""
     title = "(?:" + "|".join(TITLES[gender]) + rf")\.? (?:{_ANY_TITLE})?+"
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"{_START}{title}({_NAME}) {_NAME}")))
+    pattern = f"{_START}{title}({_NAME}) {_REST_OF_NAME}"
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern)))
 
 
 def parse_mentions(mentions: DataFrame) -> DataFrame:
@@ -125,6 +159,7 @@ def parse_mentions(mentions: DataFrame) -> DataFrame:
     value = (
         F.when(kind.isin(GROUPED_KINDS), F.regexp_replace(written, r"\W", ""))
         .when(kind.isin(CASELESS_KINDS), F.lower(written))
+        .when(kind == "name", F.initcap(written))
         .otherwise(written)
     )
     return (

@@ -1,7 +1,9 @@
 """Replacing personal data by keyed look-alikes, with DataFrame operations alone.
 
 A surrogate is drawn from a hash of a secret key and the entity. It has the entity's kind and form:
-a name keeps its script and gender, a number its grouping, a card or account number its checksum.
+a name keeps its script and gender, a number its grouping, a card or account number its checksum,
+and an address its word for a street.
+
 Throughout the corpus one entity has one surrogate, so coreference survives. A collision check
 redraws any surrogate that two entities claim or that is itself a real entity, so distinctness does.
 
@@ -64,6 +66,7 @@ _CHARACTER_CLASSES = [
     *[(rf"\p{{Is{name}}}", letters) for name, letters in _OTHER_LETTERS.items()],
     (r"\p{L}", _SCRIPTS["Latin"].consonants),
 ]
+_STREET_CLASSES = [("[0-9]", "123456789"), *_CHARACTER_CLASSES]
 
 Draw = Callable[[Column | int, Column | int], Column]
 
@@ -79,15 +82,16 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     untouched = pack(docs.where(~entities.has_mention(text)), text=text, n_mentions=F.lit(0))
     touched = pack(docs.where(entities.has_mention(text)), number=F.monotonically_increasing_id())
     text = F.col(ROW)["text"]
-    touched = materialize(touched.withColumn("pattern", entities.mention_pattern(text)))
+    touched = materialize(touched.withColumn("names", entities.name_words(text)))
+    pattern = entities.mention_pattern(F.col("names"))
 
-    mentions = materialize(_mentions(touched, text))
+    mentions = materialize(_mentions(touched, text, pattern))
     found = mentions.groupBy("kind", "value").agg(F.min("gender").alias("gender"))
     replaced = salted_join(mentions, assign_surrogates(found, key), ["kind", "value"])
     in_order = F.sort_array(F.collect_list(F.struct("position", _as_written().alias("new"))))
     replacements = replaced.groupBy("number").agg(in_order["new"].alias("new"))
 
-    gaps = F.split(text, F.col("pattern"))
+    gaps = F.split(text, pattern)
     spliced = F.zip_with(gaps, "new", lambda gap, new: F.concat_ws("", gap, new))
     rewritten = join_large(touched, replacements, ["number"]).select(
         ROW, F.array_join(spliced, "").alias("text"), F.size("new").alias("n_mentions")
@@ -121,11 +125,11 @@ def assign_surrogates(found: DataFrame, key: str) -> DataFrame:
     raise RuntimeError(f"Some entities found no free surrogate in {MAX_ATTEMPTS} attempts.")
 
 
-def _mentions(touched: DataFrame, text: Column) -> DataFrame:
+def _mentions(touched: DataFrame, text: Column, pattern: Column) -> DataFrame:
     """Each mention's row ``number`` and ``position``, its entity, and its title's gender."""
     listed = touched.select(
         "number",
-        F.regexp_extract_all(text, F.col("pattern"), 0).alias("mentions"),
+        F.regexp_extract_all(text, pattern, 0).alias("mentions"),
         *[entities.titled_given_names(text, gender).alias(gender) for gender in (FEMALE, MALE)],
     )
 
@@ -166,6 +170,7 @@ def _with_candidate(waiting: DataFrame, key: str, attempt: int) -> DataFrame:
         .when(kind == "ip", _ip_address(value, draw, any_width=growth > 0))
         .when(kind == "card", _card_number(grown, draw))
         .when(kind == "iban", _account_number(grown, draw))
+        .when(kind == "street", _street_address(value, draw, growth))
         .when(kind == "email", F.concat(_scramble(grown, draw), domain))
         .when(is_hexadecimal, _scramble(grown, draw, _HEXADECIMAL))
         .otherwise(_scramble(grown, draw))
@@ -217,6 +222,20 @@ def _name(name: Column, gender: Column, draw: Draw, growth: int) -> Column:
     return F.coalesce(*options, spelt_in(_SCRIPTS["Latin"]))
 
 
+def _street_address(address: Column, draw: Draw, growth: int) -> Column:
+    """A new name and house number inside the address's own frame. Only the number grows."""
+    address = F.regexp_replace(address, r"\d+", "$0" + r"\0" * growth)
+    frame = F.regexp_extract_all(address, F.lit(entities.STREET_FRAME), 0)
+
+    def redrawn(part: Column, place: Column) -> Column:
+        def own_draw(number: Column, size: int) -> Column:
+            return draw(F.xxhash64(place, number), size)
+
+        return F.concat_ws("", _scramble(part, own_draw, _STREET_CLASSES), F.get(frame, place))
+
+    return F.array_join(F.transform(F.split(address, entities.STREET_FRAME), redrawn), "")
+
+
 def _ip_address(address: Column, draw: Draw, any_width: bool) -> Column:
     """New octets, each of as many digits as the old one unless ``any_width``."""
 
@@ -262,8 +281,9 @@ def _as_written() -> Column:
     cased = F.zip_with(F.split(written, ""), characters, _in_case_of)
     restyled = (
         F.when(kind.isin(entities.GROUPED_KINDS), F.array_join(grouped, ""))
-        .when(~kind.isin(entities.CASELESS_KINDS), surrogate)
+        .when(~kind.isin("name", *entities.CASELESS_KINDS), surrogate)
         .when(written.rlike(r"^\P{Ll}*$") & (written != F.lower(written)), F.upper(surrogate))
+        .when(kind == "name", surrogate)
         .otherwise(F.array_join(cased, ""))
     )
     return F.concat("lead", restyled)
