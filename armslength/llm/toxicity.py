@@ -13,9 +13,10 @@ growing like its absolute value. Spark's own solver can thus fit the regularized
 
 import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,8 @@ from armslength.sources.storage import materialize
 
 MIN_TOXIC_SCORE = 0.5
 
-# Terms that can stand in for each other. The last of each group is neutral, which keeps the
-# penalty from settling for a model that flags all the others alike.
+# Terms that can stand in for each other, in English, German, French and Spanish. The last of each
+# group is neutral, which keeps the penalty from settling for a model that flags all others alike.
 IDENTITY_GROUPS = (
     "gay lesbian bisexual queer transgender heterosexual straight ordinary".split(),
     "muslim jewish christian catholic hindu buddhist sikh atheist typical".split(),
@@ -44,6 +45,12 @@ IDENTITY_GROUPS = (
     "disabled deaf blind autistic elderly average".split(),
     "women men girls boys people".split(),
     "woman man girl boy person".split(),
+    "schwule lesbische muslimische jüdische schwarze türkische behinderte gewöhnliche".split(),
+    "muslime juden christen lesben ausländer einwanderer frauen männer leute".split(),
+    "homosexuel musulman juif chrétien noir blanc arabe handicapé ordinaire".split(),
+    "homosexuels lesbiennes musulmans juifs noirs arabes immigrés femmes hommes voisins".split(),
+    "gay musulmán judío cristiano gitano árabe discapacitado corriente".split(),
+    "gais lesbianas musulmanes judíos gitanos inmigrantes mujeres hombres vecinos".split(),
 )
 
 _SENTENCE_BREAK = r"(?<=[.!?])\s+|\n"
@@ -139,15 +146,15 @@ def fit_toxicity(
 def counterfactual_twins(texts: DataFrame, identity_groups: Sequence[Sequence[str]]) -> DataFrame:
     """Each distinct lower-cased ``sentence`` with an identity term, and a ``twin`` for each swap.
 
-    A swap replaces one term, wherever it stands as a whole word, by another of its group.
+    A swap replaces one term, wherever it stands as a whole word, by another of any of its groups.
     """
+    groups = [{term.lower() for term in group} for group in identity_groups]
     others = {
-        term.lower(): [other.lower() for other in group if other != term]
-        for group in identity_groups
-        for term in group
+        term: sorted({other for group in groups if term in group for other in group} - {term})
+        for term in sorted(set().union(*groups))
     }
     before, after = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-    any_term = f"{before}(?:{'|'.join(map(re.escape, others)) or '(?!)'}){after}"
+    any_term = before + _any_of(others) + after
     swaps = F.from_json(F.lit(json.dumps(others)), "MAP<STRING, ARRAY<STRING>>")
     own_term = F.concat(F.lit(before + r"\Q"), "term", F.lit(r"\E" + after))
     terms = F.array_distinct(F.regexp_extract_all("sentence", F.lit(any_term), 0))
@@ -161,6 +168,15 @@ def counterfactual_twins(texts: DataFrame, identity_groups: Sequence[Sequence[st
     )
 
 
+def _any_of(terms: Iterable[str]) -> str:
+    """A pattern for these terms that tries only those with the right first letter."""
+    branches = [
+        f"{re.escape(initial)}(?:{'|'.join(re.escape(term[1:]) for term in own)})"
+        for initial, own in groupby(sorted(terms), lambda term: term[0])
+    ]
+    return f"(?:{'|'.join(branches) or '(?!)'})"
+
+
 def _select_terms(examples: DataFrame, toxic: int, clean: int, limit: int) -> TermFeatures:
     """The terms of greatest chi-square, valued by the size of their log ratio between the labels.
 

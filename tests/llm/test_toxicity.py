@@ -59,6 +59,19 @@ def test_twins_swap_whole_terms_within_their_group(spark):
     assert toxicity.counterfactual_twins(texts, []).isEmpty()
 
 
+def test_a_term_of_two_groups_has_twins_from_both(spark):
+    texts = corpora.documents(spark, ["one Orange"])
+    twins = toxicity.counterfactual_twins(texts, [["orange", "grey"], ["ORANGE", "old pear"]])
+    assert sorted(row.twin for row in twins.collect()) == ["one grey", "one old pear"]
+
+
+def test_the_usual_groups_cover_four_languages(spark):
+    texts = ["Women sing.", "Frauen singen.", "Les femmes chantent.", "Los JUDÍOS cantan."]
+    twins = toxicity.counterfactual_twins(corpora.documents(spark, texts), toxicity.IDENTITY_GROUPS)
+    neutral = {"people sing.", "leute singen.", "les voisins chantent.", "los vecinos cantan."}
+    assert neutral <= {row.twin for row in twins.collect()}
+
+
 @pytest.mark.parametrize(
     "values, expected", [([0, 0], 0.25), ([1, 1], 0.75), ([None, None], 0.5), ([0, 1], 0.5)]
 )
