@@ -43,7 +43,8 @@ def read_loan_files(
     """Read ``columns``, as text, from the CSV files at or under ``paths``.
 
     Empty fields and the fields that a short line lacks are null; blank lines are skipped. Lines end
-    in LF or CR LF, and a quoted field may hold such line breaks too.
+    in LF or CR LF, and a quoted field may hold such line breaks too. A quoted CR at the very end of
+    a line's last field may be taken for part of the line's end.
 
     Only the headers are fetched beforehand. The files are then parsed in one scan that keeps only
     the wanted columns, each by one task, since neither gzip nor quoted line breaks allow a split.
@@ -121,19 +122,22 @@ def _scan(
         "left",
         max_rows=len(places),
     )
+    cleaned = {p: _without_line_end(fields[p], p == len(fields) - 1) for own in used for p in own}
     values = [
-        F.coalesce(*[F.when(F.col("_places")[i] == place, F.col(fields[place])) for place in own])
+        F.coalesce(*[F.when(F.col("_places")[i] == place, cleaned[place]) for place in own])
         for i, own in enumerate(used)
     ]
     file_name = F.coalesce("_name", F.raise_error(F.concat(F.lit("No header read for "), "_path")))
-    rows = placed.select(file_name, *values).toDF("file_name", *columns)
-    return rows.withColumns({name: _without_line_end(F.col(f"`{name}`")) for name in columns})
+    return placed.select(file_name, *values).toDF("file_name", *columns)
 
 
-def _without_line_end(value: Column) -> Column:
-    """Drop the carriage return that a CR LF leaves on the last field of its line."""
+def _without_line_end(field: str, ends_full_line: bool) -> Column:
+    """Drop the carriage return that a CR LF leaves on the last field of its line, and no other."""
+    value = F.col(field)
+    ragged_line, own_text = (F.rtrim(text, F.lit("\r\n")) for text in ("_ragged", field))
+    is_last = F.coalesce(ragged_line.endswith(own_text), F.lit(ends_full_line))
     shortened = F.when(value != "\r", F.left(value, F.length(value) - 1))
-    return F.when(value.endswith("\r"), shortened).otherwise(value)
+    return F.when(value.endswith("\r") & is_last, shortened).otherwise(value)
 
 
 def _header(spark: SparkSession, uri: str) -> list[str]:

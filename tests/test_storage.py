@@ -53,6 +53,16 @@ def test_quoted_line_breaks_stay_in_their_field(spark, tmp_path):
     assert [row.file_name for row in delivery.rejected_files.collect()] == ["old.csv"]
 
 
+def test_a_carriage_return_is_dropped_only_at_the_end_of_a_line(spark, tmp_path):
+    # Made-up files. The narrow one is longer than the parser's buffer.
+    lines = "".join(f'{i},"note\r",{i}.5\r\n' for i in range(60_000))
+    (tmp_path / "narrow.csv").write_bytes(f"id,note,dti\r\n{lines}".encode())
+    (tmp_path / "wide.csv").write_bytes(b'id,other,note,dti\r\n7,,"note\r",7.5\r\n')
+    loans = read_loan_files(spark, str(tmp_path), ["id", "note", "dti"]).loans
+    kinds = loans.selectExpr("note", "dti = id || '.5' AS clean").groupBy("note", "clean").count()
+    assert kinds.collect() == [("note\r", True, 60_001)]
+
+
 def test_only_lines_of_nothing_but_spaces_are_blank(spark, tmp_path):
     (tmp_path / "sparse.csv").write_text('id,a,b\n  \n\n ,,\n ,\n" "\n,,\n   ')
     ids = [row.id for row in read_loan_files(spark, str(tmp_path), ["id"]).loans.collect()]
