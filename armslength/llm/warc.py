@@ -86,14 +86,16 @@ def write_warc(
 def read_warc(
     spark: SparkSession, path: str, *, range_bytes: int = RANGE_BYTES, strict: bool = True
 ) -> DataFrame:
-    """Every record of the ``.warc`` and ``.warc.gz`` files at ``path``.
+    """Every record of the ``.warc`` and ``.warc.gz`` files at or under ``path``.
 
     The columns are ``file``, ``offset``, ``headers`` by lower-case name, and ``payload``. A
     compressed file must hold one record per gzip member. If a file's chain breaks before its end,
     reading fails and names the place; without ``strict``, it gives the records up to there.
     """
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
-    files = listing.load(path).selectExpr("path AS file", "length AS size").where("size > 0")
+    listing = spark.read.load(
+        path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
+    )
+    files = listing.selectExpr("path AS file", "length AS size").where("size > 0")
     total, largest = files.agg(F.sum("size"), F.max("size")).first()
     tasks = max(spark.sparkContext.defaultParallelism, (total or 0) // _TASK_BYTES)
 

@@ -14,6 +14,11 @@ _FIELD = re.compile(rb"([\w!#$%&'*+.^`|~-]+):(.*)\r\n")
 _END = b"\r\n\r\n"
 _INFLATE_BYTES = 1 << 12
 
+# HTTP framing (RFC 9112). Some servers end their lines with a bare line feed.
+_HTTP_HEADER_END = re.compile(rb"\n\r?\n")
+_CHUNKED = re.compile(rb"(?im)^transfer-encoding:.*\bchunked\s*$")
+_CHUNK_START = re.compile(rb"(?:\A|\r?\n)([0-9A-Fa-f]{1,15})[ \t]*(?:;.*)?\r?\n")
+
 
 class Record(NamedTuple):
     """The header ``fields`` of a record, by lower-case name, and its content ``block``."""
@@ -22,9 +27,14 @@ class Record(NamedTuple):
     block: bytes
 
     def payload(self) -> bytes:
-        """The block without its HTTP header, if it has one."""
-        is_http = self.fields.get("content-type", "").startswith("application/http")
-        return self.block.partition(_END)[2] if is_http else self.block
+        """The block, or the body of an HTTP block, with its chunks joined if they are whole."""
+        if not self.fields.get("content-type", "").startswith("application/http"):
+            return self.block
+        header_end = _HTTP_HEADER_END.search(self.block)
+        if header_end is None:
+            return b""
+        header, body = self.block[: header_end.start()], self.block[header_end.end() :]
+        return _join_chunks(body) if _CHUNKED.search(header) else body
 
 
 def format_record(fields: Mapping[str, str], block: bytes, compressed: bool) -> bytes:
@@ -81,12 +91,26 @@ def _read_frame(stream: BinaryIO, size: int) -> dict[str, str] | None:
 
 
 def _inflate(stream: BinaryIO) -> bytes:
-    """The content of one gzip member, or nothing if it is not a sound one."""
-    inflater, parts = zlib.decompressobj(wbits=31), []
+    """The content of one gzip member, or nothing unless it is sound and begins like a record."""
+    inflater, content = zlib.decompressobj(wbits=31), bytearray()
     try:
         while not inflater.eof and (chunk := stream.read(_INFLATE_BYTES)):
-            parts.append(inflater.decompress(chunk))
+            content += inflater.decompress(chunk)
+            # A gzip file inside a payload can unpack to a thousand times its size.
+            if not PLAIN_MAGIC.startswith(content[: len(PLAIN_MAGIC)]):
+                return b""
     except zlib.error:
         return b""
     stream.seek(-len(inflater.unused_data), io.SEEK_CUR)
-    return b"".join(parts) if inflater.eof else b""
+    return bytes(content) if inflater.eof else b""
+
+
+def _join_chunks(body: bytes) -> bytes:
+    """The data of a chunked body. One that is cut off, or already joined, stays as it is."""
+    chunks, position = [], 0
+    while start := _CHUNK_START.match(body, position):
+        if not (size := int(start[1], 16)):
+            return b"".join(chunks)
+        position = start.end() + size
+        chunks.append(body[start.end() : position])
+    return body

@@ -2,6 +2,8 @@
 
 import gzip
 import hashlib
+import io
+import tracemalloc
 from collections import Counter
 from datetime import datetime, timezone
 
@@ -12,10 +14,11 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from armslength.llm import warc
-from armslength.llm.warc_format import format_record
+from armslength.llm.warc_format import Record, format_record, read_record, skip_record
 from tests.llm import corpora
 
 FORGED = format_record({"WARC-Type": "response", "Page-ID": "666"}, b"forged", compressed=False)
+CHUNKED = b"\r\ntransfer-encoding: Chunked\r\nServer: a\r\n\r\n"
 
 
 def pages_of(spark, rows):
@@ -83,6 +86,48 @@ def test_records_quoted_in_payloads_are_rejected(spark, tmp_path):
     assert payloads(spark, tmp_path, range_bytes=131) == contents + quoted
 
 
+def test_a_quoted_gzip_file_is_rejected_without_being_unpacked():
+    download = gzip.compress(bytes(64 << 20))
+    tracemalloc.start()
+    try:
+        assert not skip_record(io.BytesIO(download), len(download), compressed=True)
+        assert tracemalloc.get_traced_memory()[1] < 32 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_member_with_a_very_long_gzip_header_is_a_record():
+    with gzip.GzipFile("n" * 10_000, "wb", fileobj=(stream := io.BytesIO())) as member:
+        member.write(resource(b"kept"))
+    stream.seek(0)
+    assert read_record(stream, len(stream.getvalue()), compressed=True).block == b"kept"
+
+
+@pytest.mark.parametrize(
+    "message, payload",
+    [
+        (b"\r\nServer: a\r\n\r\n\n\nbody", b"\n\nbody"),
+        (b"\nServer: a\n\none\r\n\r\ntwo", b"one\r\n\r\ntwo"),
+        (b"\r\nServer: a", b""),
+        (CHUNKED + b"3;note=1\r\none\r\nA\r\n\r\n0\r\n\r\ntwo\r\n0\r\n\r\n", b"one\r\n0\r\n\r\ntwo"),
+        (CHUNKED + b"0\r\nExpires: never\r\n\r\n", b""),
+        (CHUNKED + b"<p>joined by the crawler</p>", b"<p>joined by the crawler</p>"),
+        (CHUNKED + b"3\r\none\r\nff\r\ncut", b"3\r\none\r\nff\r\ncut"),
+        (b"\r\n\r\n3\r\none\r\n0\r\n\r\n", b"3\r\none\r\n0\r\n\r\n"),
+    ],
+)
+def test_the_payload_is_the_body_however_the_server_framed_it(message, payload):
+    record = Record({"content-type": "application/http"}, b"HTTP/1.1 200 OK" + message)
+    assert record.payload() == payload
+
+
+def test_archives_in_nested_folders_are_read(spark, tmp_path):
+    (tmp_path / "segment" / "warc").mkdir(parents=True)
+    (tmp_path / "a.warc").write_bytes(resource(b"top"))
+    (tmp_path / "segment" / "warc" / "a.warc").write_bytes(resource(b"nested"))
+    assert payloads(spark, tmp_path) == [b"top", b"nested"]
+
+
 def test_a_broken_chain_is_reported(spark, tmp_path):
     folded = b"WARC/1.0\r\nNote: two\r\n lines\r\ncontent-length: 2\r\n\r\nok\r\n\r\n"
     (tmp_path / "cut.warc").write_bytes(folded + resource(FORGED + b"tail")[:-6])
