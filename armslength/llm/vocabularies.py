@@ -46,8 +46,9 @@ class Vocabulary(NamedTuple):
     def piece_probabilities(self) -> dict[bytes, float]:
         """A unigram distribution over the pieces of a SentencePiece model, as the bytes they spell.
 
-        A unigram model's scores are log probabilities. A BPE model's are whole numbers that only
-        rank its pieces, so these get the probabilities of Zipf's law.
+        A unigram model's scores are log probabilities, except the 0 of a marker that was added by
+        hand, which counts as the rarest piece. A BPE model's are whole numbers that only rank its
+        pieces, so these get the probabilities of Zipf's law.
         """
         model = sentencepiece.SentencePieceProcessor(model_proto=self.content)
         special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
@@ -55,6 +56,8 @@ class Vocabulary(NamedTuple):
         scores = np.array([model.get_score(i) for i in ids])
         if (scores == scores.round()).all():
             scores = -np.log1p(np.argsort(np.argsort(-scores, kind="stable")))
+        else:
+            scores[scores == 0] = scores.min()
         pieces = (model.id_to_piece(i).replace("▁", " ").encode() for i in ids)
         return dict(zip(pieces, np.exp(scores - np.logaddexp.reduce(scores)).tolist()))
 
