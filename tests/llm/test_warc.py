@@ -109,7 +109,10 @@ def test_a_member_with_a_very_long_gzip_header_is_a_record():
         (b"\r\nServer: a\r\n\r\n\n\nbody", b"\n\nbody"),
         (b"\nServer: a\n\none\r\n\r\ntwo", b"one\r\n\r\ntwo"),
         (b"\r\nServer: a", b""),
-        (CHUNKED + b"3;note=1\r\none\r\nA\r\n\r\n0\r\n\r\ntwo\r\n0\r\n\r\n", b"one\r\n0\r\n\r\ntwo"),
+        (
+            CHUNKED + b"3;note=1\r\none\r\nA\r\n\r\n0\r\n\r\ntwo\r\n0\r\n\r\n",
+            b"one\r\n0\r\n\r\ntwo",
+        ),
         (CHUNKED + b"0\r\nExpires: never\r\n\r\n", b""),
         (CHUNKED + b"<p>joined by the crawler</p>", b"<p>joined by the crawler</p>"),
         (CHUNKED + b"3\r\none\r\nff\r\ncut", b"3\r\none\r\nff\r\ncut"),
