@@ -10,7 +10,7 @@ from armslength.llm.fertility import apply_bands, fit_bands, profile_texts
 from armslength.llm.likelihood import score_likelihood
 from armslength.llm.mixing import draw_copies, fit_mixture
 from armslength.llm.quality import MIN_SCORE, fit_quality
-from armslength.llm.sharding import assign_shards
+from armslength.llm.sharding import assign_shards, write_shards
 from armslength.llm.simhash import near_duplicate_groups
 from armslength.llm.surrogates import replace_personal_data
 from armslength.llm.toxicity import MIN_TOXIC_SCORE, fit_toxicity
@@ -22,6 +22,9 @@ SURROGATE_KEY_SETTING = "spark.armslength.surrogate.secret"
 
 _RECORD_OVERHEAD_BYTES = 16
 
+# While shards are written, two shuffles of the same texts lie on disk beside them.
+_SHARD_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "6"}
+
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's calibrated chance of being of good quality, and whether it would be kept."""
@@ -117,13 +120,24 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in a uniform shuffle into shards of equal row counts."""
+    """Each document as it is found again in uniformly shuffled shards of equal row counts.
+
+    Its size and checksum are those of the text that its shard holds.
+    """
+    folder = temporary_folder(spark, "shards")
+    sharded = assign_shards(corpus.read(spark, data_dir, "documents"), corpus.SHARDS)
+    write_shards(sharded, folder, **_SHARD_COMPRESSION)
+    stored = spark.read.schema(sharded.schema).parquet(folder)
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     size = F.length(data).cast("long") + _RECORD_OVERHEAD_BYTES
-    docs = corpus.read(spark, data_dir, "documents")
-    records = docs.select("doc_id", size.alias("size"), F.crc32(data).alias("text_crc32"))
-    return assign_shards(materialize(records), corpus.SHARDS).selectExpr(
-        *records.columns, "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    return stored.select(
+        "doc_id",
+        size.alias("size"),
+        F.crc32(data).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 

@@ -53,10 +53,13 @@ def assign_shards(df: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     return unpack(placed.withColumn(ROW, F.coalesce(ROW, changed)), "shard", "slot")
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a new Parquet folder per shard, whose files in name order hold its slots in order."""
+def write_shards(sharded: DataFrame, path: str, **options: str) -> None:
+    """Write a new Parquet folder per shard, whose files in name order hold its slots in order.
+
+    ``options``, such as ``compression``, go to Spark's Parquet writer.
+    """
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path)
+    ordered.write.options(**options).partitionBy("shard").parquet(path)
 
 
 def communication_matrix(

@@ -1,6 +1,7 @@
 """The ready-made queries: their columns, their SQL, and their accuracy on held-out documents."""
 
 import zlib
+from collections import Counter
 
 import duckdb
 import pytest
@@ -97,6 +98,25 @@ def test_shard_records_describe_their_texts(spark, planted_dir):
     assert {row.shard for row in rows} == set(range(40))
 
 
+def test_shard_records_are_read_from_shards_of_whole_documents(spark, tmp_path):
+    # The texts are made up for the test.
+    texts = [*corpora.ODD_TEXTS, *map(corpora.prose, range(80))]
+    docs = [(i, text, "en", f"src{i % 3}") for i, text in enumerate(texts)]
+    docs += [docs[9], (99, *docs[9][1:]), (None, None, None, None)]
+    result = queries.shard_slots(spark, corpora.write_corpus(tmp_path, documents=docs))
+
+    files = result.inputFiles()
+    assert files and all("/shard=" in file for file in files)
+    stored = spark.read.parquet(files[0].rpartition("/shard=")[0]).collect()
+    assert Counter((row.doc_id, row.text, row.lang, row.source) for row in stored) == Counter(docs)
+    assert sorted(row.slot * 40 + row.shard for row in stored) == list(range(len(docs)))
+    data = [(row.text or "").encode() for row in stored]
+    assert Counter(map(tuple, result.collect())) == Counter(
+        (row.doc_id, len(own) + 16, zlib.crc32(own), "rows", row.shard, row.slot, None)
+        for row, own in zip(stored, data)
+    )
+
+
 @pytest.mark.parametrize("query", [queries.surrogate_texts, queries.shard_slots])
 def test_query_runs_no_python_in_tasks(spark, planted_dir, monkeypatch, query):
     plans, write = [], type(spark.range(0).write).parquet
